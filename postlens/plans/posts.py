@@ -8,15 +8,21 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.platform import classify_platform
 from postlens.functions.timekeys import HOUR_US, floor_ts
-from postlens.operators import reports
+from postlens.operators import cooccurrence, dedup, langid, reports
 from postlens.operators.topk import top_n, top_with_ties
+from postlens.session import run_dir
+from postlens.sinks.files import write_partitioned
 from postlens.sources import tables
 
+log = logging.getLogger(__name__)
+
 # DuckDB form of the platform rule, shared by the SQL below.
 PLATFORM_CASE_SQL = """CASE
   WHEN contains(lower(source), 'ios') OR contains(lower(source), 'ipad')
@@ -272,3 +278,87 @@ SELECT date_trunc('hour', created_at) AS hour,
        CASE WHEN source IS NULL THEN NULL ELSE {PLATFORM_CASE_SQL} END AS platform,
        lang, count(*) AS n
 FROM posts GROUP BY 1, 2, 3"""
+
+
+def hashtag_cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts carrying both tags, for every pair of distinct entity hashtags (tag_a < tag_b)."""
+    return cooccurrence.pair_counts(tables.posts(spark, folder))
+
+
+HASHTAG_COOCCURRENCE_PAIRS_SQL = """
+WITH s AS (SELECT row_number() OVER () AS rid,
+                  list_sort(list_distinct(list_filter(list_transform(entities.hashtags, lambda h: h.text),
+                                                      lambda t: t IS NOT NULL))) AS tags
+           FROM posts WHERE entities.hashtags IS NOT NULL),
+e AS (SELECT rid, unnest(tags) AS t, generate_subscripts(tags, 1) AS i FROM s)
+SELECT a.t AS tag_a, b.t AS tag_b, count(*) AS n
+FROM e a JOIN e b ON a.rid = b.rid AND a.i < b.i GROUP BY 1, 2"""
+
+
+def hashtag_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of entity hashtags linked by shared posts, named by their smallest tag."""
+    return cooccurrence.cooccurrence_components(tables.posts(spark, folder))
+
+
+def duplicate_post_cleanup(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """One row per post id (the copy with the most followers), written as the cleaned table.
+
+    The table is partitioned by the post's UTC date; ``merge_post_batch`` folds
+    later batches into it without creating duplicates.
+    """
+    path = table_path or run_dir(spark, "clean_posts")
+    clean = dedup.reduce_copies(dedup.flatten_posts(tables.posts(spark, folder)))
+    write_partitioned(dedup.with_post_date(clean), path, ["post_date"])
+    return spark.read.parquet(path).select(*dedup.CLEAN_COLUMNS)
+
+
+def merge_post_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
+    """Fold a batch of raw posts into the cleaned table at ``table_path`` by post id.
+
+    Only the dates the batch touches are read and rewritten.  The merged rows
+    are checkpointed before the overwrite, since a job may not overwrite the
+    files it reads.
+    """
+    new = dedup.with_post_date(dedup.flatten_posts(batch))
+    dates = [r.post_date for r in new.select("post_date").distinct().collect()]
+    existing = spark.read.parquet(table_path).where(F.col("post_date").isin(dates))
+    merged = dedup.reduce_copies(existing.select(*dedup.CLEAN_COLUMNS).unionByName(new.select(*dedup.CLEAN_COLUMNS)))
+    merged = dedup.with_post_date(merged).checkpoint()
+    write_partitioned(merged, table_path, ["post_date"])
+    return spark.read.parquet(table_path).select(*dedup.CLEAN_COLUMNS)
+
+
+DUPLICATE_POST_CLEANUP_SQL = """
+SELECT post_id, b.created_at, b.source, b.text, b.user_id, b.verified, b.followers_count, b.lang, n_copies
+FROM (SELECT post_id, count(*) AS n_copies,
+             arg_max({'created_at': created_at, 'source': source, 'text': text, 'user_id': "user".user_id,
+                      'verified': "user".verified, 'followers_count': "user".followers_count, 'lang': lang},
+                     coalesce("user".followers_count, -1)) AS b
+      FROM posts GROUP BY post_id)"""
+
+
+def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of text length (code points) per language."""
+    posts = tables.posts(spark, folder).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    q = posts.groupBy("lang").agg(
+        F.percentile_approx(F.length("text"), [0.5, 0.9, 0.99], 10_000).alias("q"))
+    return q.select("lang", *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
+
+
+def language_identifier_model(spark: SparkSession, folder: str):
+    """Train on labelled posts outside the held-out fifth; return (model, held-out accuracy, targets)."""
+    posts = tables.posts(spark, folder).where(F.col("text").isNotNull())
+    labelled = posts.where(F.col("lang").isin(*langid.LANGUAGES)).select("post_id", "text", "lang")
+    held_out = F.pmod(F.col("post_id"), F.lit(5)) == 0
+    model = langid.fit(labelled.where(~held_out))
+    score = model.accuracy(labelled.where(held_out))
+    targets = (posts.where(F.col("lang").isNull() | (F.col("lang") == "und"))
+               .dropDuplicates(["post_id"]).select("post_id", "text"))
+    return model, score, targets
+
+
+def language_identifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language code for every post whose language is null or undetermined."""
+    model, score, targets = language_identifier_model(spark, folder)
+    log.info("language identifier held-out accuracy %.4f", score)
+    return model.predict(targets)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlens.functions import timekeys
 from postlens.functions.platform import classify_platform
 from postlens.functions.tokens import space_pieces
-from postlens.operators import windows
+from postlens.operators import authors, forecast, windows
 from postlens.operators.leaderboard import letter_leaderboard
 from postlens.operators.ordering import prefix_max_before
 from postlens.operators.sketches import heavy_hitters, window_distinct_estimates
@@ -299,3 +299,27 @@ def approx_distinct_authors_by_platform(spark: SparkSession, folder: str) -> Dat
 APPROX_DISTINCT_AUTHORS_EXACT_SQL = f"""SELECT {PLATFORM_CASE_SQL} AS platform, lang,
   count(DISTINCT user_id) AS n_authors_est
 FROM post_arrivals WHERE source IS NOT NULL GROUP BY 1, 2"""
+
+
+def bot_like_author_flags(spark: SparkSession, folder: str, min_posts: int = 20, rate_factor: float = 10.0,
+                          min_tag_share: float = 0.5) -> DataFrame:
+    """Authors whose posting rate and repeated hashtag use look automated.
+
+    One row per author: posts, posts per active hour, busiest 10-minute pane,
+    most repeated hashtag and its share of the author's posts, the rate
+    relative to the median active author, and the flag.
+    """
+    activity = authors.author_activity(tables.post_arrivals(spark, folder))
+    return authors.flag_bot_like(activity, min_posts, rate_factor, min_tag_share)
+
+
+def hashtag_trend_forecast(spark: SparkSession, folder: str, history_panes: int = 144) -> DataFrame:
+    """Forecast each trending tag's count in the next 12-hour window from its recent panes.
+
+    The moment of the forecast is the end of the last pane holding a token;
+    the trending tags are those with tokens in the 12 hours before it.
+    """
+    panes = arrival_panes(spark, folder)
+    last_end = F.timestamp_micros(F.unix_micros(panes.agg(F.max("pane_start")).scalar())
+                                  + F.lit(timekeys.PANE_US))
+    return forecast.linear_forecast(panes, last_end, history_panes=history_panes)
