@@ -27,6 +27,10 @@ def build_session(master: str = "local[*]", app_name: str = "postlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # A file stream hands each micro-batch its new files as explicit paths;
+        # checking thousands of known files in a separate Spark job costs more
+        # than it saves, so list them directly.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     }
     settings.update(conf or {})
     for key, value in settings.items():

@@ -10,9 +10,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes re-running a date/hour (or a label)
-    replace exactly that partition and leave the others alone.
+    replace exactly that partition and leave the others alone.  Rows are
+    rebalanced by the partition columns first, so each partition is written by
+    few tasks instead of every task writing a small file into every
+    partition; adaptive execution splits a skewed partition (a spike hour)
+    across several tasks and merges small ones.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .format(fmt)

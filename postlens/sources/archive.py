@@ -45,14 +45,15 @@ def path_filter(dates=None, hours=None, minutes=None) -> Column | None:
     return cond
 
 
-def read_capture_files(spark: SparkSession, root: str, glob: str = "*/*/*/*/*.json") -> DataFrame:
+def read_capture_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """Raw minute files under ``root`` as ``(file_path, line_no, value)``.
 
     Each file is read whole and split into its lines, so ``line_no`` is the
     1-based position in the file; ``file_path`` is relative to ``root``.
     A minute file must fit in a task's memory.
     """
-    files = spark.read.text(f"{root.rstrip('/')}/{glob}", wholetext=True)
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .text(root, wholetext=True))
     return lines_of_files(files.select(F.col("_metadata.file_path").alias("full_path"), "value"), root)
 
 

@@ -26,7 +26,8 @@ def start_arrival_ingest(stream: DataFrame, table_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Append every arrival, unchanged, with its UTC date and hour, partitioned by both."""
     out = stream.select("*", utc_date(F.col("ts")).alias("date"), utc_hour(F.col("ts")).alias("hour"))
-    return (out.writeStream.format("parquet").partitionBy("date", "hour")
+    # One task per (date, hour) in each micro-batch keeps the file count per partition small.
+    return (out.repartition("date", "hour").writeStream.format("parquet").partitionBy("date", "hour")
             .option("path", table_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
@@ -48,13 +49,13 @@ def start_archive_compaction(spark: SparkSession, capture_root: str, table_path:
     """
     lines = capture_file_stream(spark, capture_root, max_files_per_trigger=max_files_per_trigger)
     kept = with_path_keys(lines.where(capture.is_kept(F.col("value"))))
-    return (kept.select(*COMPACTED_COLUMNS).writeStream.format("parquet").partitionBy("date", "hour")
+    return (kept.select(*COMPACTED_COLUMNS).repartition("date", "hour").writeStream.format("parquet").partitionBy("date", "hour")
             .option("path", table_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
 def compact_capture_folder(spark: SparkSession, capture_root: str, root: str | None = None,
-                           max_files_per_trigger: int | None = 500) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Compact every minute file now under ``capture_root``; return the compacted table."""
     root = root or run_dir(spark, "stream_compaction")
     run_to_end(start_archive_compaction(spark, capture_root, f"{root}/table", f"{root}/checkpoint",

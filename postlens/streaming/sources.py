@@ -24,14 +24,15 @@ def arrival_stream(spark: SparkSession, folder: str, glob: str | None = "post_ar
     return reader.parquet(folder)
 
 
-def capture_file_stream(spark: SparkSession, root: str, glob: str = "*/*/*/*/*.json",
+def capture_file_stream(spark: SparkSession, root: str, glob: str = "*.json",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Minute files landing under ``root`` as ``(file_path, line_no, value)`` rows.
+    """Minute files landing anywhere under ``root`` as ``(file_path, line_no, value)`` rows.
 
     Each file is read whole, so its lines keep their 1-based positions.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{root.rstrip('/')}/{glob}")
+    files = reader.load(root)
     return lines_of_files(files.select(F.col("_metadata.file_path").alias("full_path"), "value"), root)

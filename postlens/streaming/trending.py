@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import snapshot_text
-from postlens.functions.timekeys import HALF_DAY_US, HOUR_US, PANE_US
+from postlens.functions.timekeys import HALF_DAY_US, HOUR_US, PANE_US, floor_ts
 from postlens.operators import windows
 from postlens.session import run_dir
 from postlens.streaming import partials
@@ -41,19 +41,33 @@ DEFAULT_LATENESS_US = 24 * HOUR_US
 
 
 def pane_partial(batch: DataFrame) -> DataFrame:
-    return windows.pane_counts(windows.token_rows(batch))
+    """Token counts per (pane, tag) of one batch, plus a marker row for its latest pane.
+
+    The marker (tag null, n 0) records how far arrival time has reached even
+    when the newest rows carry no hashtag.
+    """
+    counts = windows.pane_counts(windows.token_rows(batch))
+    marker = (batch.agg(F.max("ts").alias("ts")).where(F.col("ts").isNotNull())
+              .select(floor_ts(F.col("ts"), PANE_US).alias("pane_start"),
+                      F.lit(None).cast("string").alias("tag"), F.lit(0).cast("long").alias("n")))
+    return counts.unionByName(marker)
 
 
 def current_panes(spark: SparkSession, panes_path: str) -> DataFrame:
     """``(pane_start, tag, n)`` summed over all batches so far."""
-    return partials.totals(spark, panes_path, PANES, ["pane_start", "tag"], ["n"])
+    parts = partials.read_partials(spark, panes_path, PANES).where(F.col("tag").isNotNull())
+    return parts.groupBy("pane_start", "tag").agg(F.sum("n").cast("long").alias("n"))
+
+
+def latest_pane_end(spark: SparkSession, panes_path: str):
+    """End of the pane holding the largest arrival time seen (a scalar subquery column)."""
+    latest = partials.read_partials(spark, panes_path, PANES).agg(F.max("pane_start")).scalar()
+    return F.timestamp_micros(F.unix_micros(latest) + F.lit(PANE_US))
 
 
 def current_trending(spark: SparkSession, panes_path: str) -> DataFrame:
-    """``(tag, n, rank)`` over the 12 hours up to the end of the latest pane."""
-    panes = current_panes(spark, panes_path)
-    last_end = F.timestamp_micros(F.unix_micros(panes.agg(F.max("pane_start")).scalar()) + F.lit(PANE_US))
-    return windows.totals_as_of(panes, last_end)
+    """``(tag, n, rank)`` over the 12 hours up to the end of the pane holding the largest ts."""
+    return windows.totals_as_of(current_panes(spark, panes_path), latest_pane_end(spark, panes_path))
 
 
 def publish_snapshot(spark: SparkSession, panes_path: str, destinations) -> None:
@@ -89,11 +103,12 @@ def emit_closed_windows(spark: SparkSession, panes_path: str, history_path: str,
     writes its own partition, so repeating it adds nothing.
     """
     panes = current_panes(spark, panes_path)
+    marks = partials.read_partials(spark, panes_path, PANES)
     history = partials.read_partials(spark, history_path, HISTORY)
     if final:
         history = spark.read.schema(T.StructType([*HISTORY.fields, T.StructField("batch_id", T.LongType())])) \
             .parquet(history_path).where(F.col("batch_id") != FLUSH_BATCH).drop("batch_id")
-    last_pane = panes.agg(F.max("pane_start").alias("p")).first().p
+    last_pane = marks.agg(F.max("pane_start").alias("p")).first().p
     emitted = history.agg(F.max("window_end").alias("e")).first().e
     if last_pane is None:
         return
@@ -191,10 +206,10 @@ def start_late_tolerant_counts(stream: DataFrame, sink_path: str, checkpoint: st
             .trigger(**(trigger or REFRESH)).start())
 
 
-# DuckDB: the final trending list, as of the end of the last pane holding a token.
+# DuckDB: the final trending list, as of the end of the pane holding the largest ts.
 TRENDING_HASHTAG_STREAM_SQL = """
 WITH t AS (SELECT ts, tag FROM (SELECT ts, unnest(string_split(text, ' ')) AS tag FROM post_arrivals
                                 WHERE text IS NOT NULL) WHERE starts_with(tag, '#')),
-a AS (SELECT (max(epoch_us(ts)) // 600000000 + 1) * 600000000 AS e FROM t)
+a AS (SELECT (max(epoch_us(ts)) // 600000000 + 1) * 600000000 AS e FROM post_arrivals)
 SELECT tag, count(*) AS n, CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INT) AS rank
 FROM t, a WHERE epoch_us(ts) >= a.e - 43200000000 AND epoch_us(ts) < a.e GROUP BY tag"""
