@@ -40,23 +40,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     Each round takes the smallest label among a node and its neighbours, then
     jumps each label to its own label (pointer jumping), which shortens long
-    chains quickly.  Labels are checkpointed every round to cut lineage; the
-    loop stops when no label changes.
+    chains quickly.  A round is one checkpointed pass that also marks changed
+    labels; the loop stops when a round changes none.  A node with many
+    edges (a very common tag) is one join key on the edge side only, so
+    adaptive skew handling can split it.
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        offered = both.join(labels, both["src"] == labels["node"]).select(
+            F.col("dst").alias("node"), F.col("label").alias("cand"), F.lit(None).cast("string").alias("old"))
+        own = labels.select("node", F.col("label").alias("cand"), F.col("label").alias("old"))
+        spread = own.unionByName(offered).groupBy("node").agg(
+            F.min("cand").alias("label"), F.max("old").alias("old"))
         target = spread.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
         jumped = (spread.join(target, spread["label"] == target["t_node"], "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label")))
-                          .alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
+                          "old")
+                  .withColumn("changed", F.col("label") != F.col("old"))
+                  .checkpoint())
+        labels = jumped.select("node", "label")
+        if jumped.where("changed").limit(1).count() == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
 

@@ -97,3 +97,40 @@ def half_day_windows(token_df: DataFrame, ts_col: str = "ts") -> DataFrame:
     micros = F.unix_micros(F.col(ts_col)) - F.lit(six_h)
     end = F.timestamp_micros(micros - F.pmod(micros, F.lit(HALF_DAY_US)) + F.lit(HALF_DAY_US + six_h))
     return token_df.groupBy(end.alias("snapshot_end"), "tag").agg(F.count(F.lit(1)).alias("n"))
+
+
+def distinct_per_window(panes: DataFrame, window_panes: int = WINDOW_PANES, pane_us: int = PANE_US) -> DataFrame:
+    """``(window_end, n_tags, n_tokens)`` for every sliding window holding a token, without window copies.
+
+    A tag is in window s (panes s .. s+71) when one of its panes p has
+    s <= p <= s + 71.  Each tag's panes are merged into runs whose windows
+    overlap; a run from p1 to p2 covers windows p1-71 .. p2, so +1/-1 events at
+    the run's ends, summed along the window grid, count the distinct tags.
+    Tokens per window are a 72-pane range sum of per-pane totals.  Work grows
+    with the pane rows, not 72 times them; the per-tag ordering is bounded by
+    the time span, and so is the grid.
+    """
+    idx = F.floor(F.unix_micros("pane_start") / F.lit(pane_us)).cast("long")
+    indexed = panes.select("tag", idx.alias("p"), "n")
+    by_tag = Window.partitionBy("tag").orderBy("p")
+    gap = F.col("p") - F.lag("p").over(by_tag)
+    starts_run = F.when(gap.isNull() | (gap > F.lit(window_panes)), 1).otherwise(0)
+    runs = (indexed.withColumn("run", F.sum(starts_run).over(by_tag))
+            .groupBy("tag", "run").agg(F.min("p").alias("first"), F.max("p").alias("last")))
+    events = (runs.select((F.col("first") - F.lit(window_panes - 1)).alias("s"), F.lit(1).alias("d"))
+              .unionByName(runs.select((F.col("last") + 1).alias("s"), F.lit(-1).alias("d")))
+              .groupBy("s").agg(F.sum("d").alias("d")))
+    pane_totals = indexed.groupBy("p").agg(F.sum("n").alias("t"))
+    bounds = pane_totals.agg(F.min("p").alias("lo"), F.max("p").alias("hi"))
+    grid = bounds.select(F.explode(F.sequence(F.col("lo") - F.lit(window_panes - 1), F.col("hi"))).alias("s"))
+    along = Window.orderBy("s")
+    # One row per window start on the time grid: bounded by the time span, not by the data.
+    counted = (grid.join(events, "s", "left").join(pane_totals.withColumnRenamed("p", "s"), "s", "left")
+               .select("s",
+                       F.sum(F.coalesce(F.col("d"), F.lit(0))).over(along.rowsBetween(Window.unboundedPreceding, 0))
+                       .alias("n_tags"),
+                       F.sum(F.coalesce(F.col("t"), F.lit(0)))
+                       .over(along.rangeBetween(0, window_panes - 1)).alias("n_tokens")))
+    return counted.where(F.col("n_tags") > 0).select(
+        F.timestamp_micros((F.col("s") + F.lit(window_panes)) * F.lit(pane_us)).alias("window_end"),
+        F.col("n_tags").cast("long").alias("n_tags"), F.col("n_tokens").cast("long").alias("n_tokens"))

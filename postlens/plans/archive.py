@@ -170,11 +170,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def archive_line_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """Classify every line as post, delete, limit, other or malformed; quarantine malformed ones."""
+    """Classify every line as post, delete, limit, other or malformed; quarantine malformed ones.
+
+    Lines are parsed once: the classification is checkpointed (keeping the
+    text only for malformed lines), and both the quarantine table and the
+    returned rows are read from that copy.
+    """
     classified = classify_lines(tables.archive_lines(spark, folder))
-    (classified.where(F.col("kind") == "malformed").select("line_id", "file_path", "value")
+    kept = classified.select("line_id", "file_path", "kind", "is_repeat",
+                             F.when(F.col("kind") == "malformed", F.col("value")).alias("value")).checkpoint()
+    (kept.where(F.col("kind") == "malformed").select("line_id", "file_path", "value")
      .write.mode("overwrite").parquet(quarantine_path or run_dir(spark, "line_quarantine")))
-    return classified.select("line_id", "file_path", "kind", "is_repeat")
+    return kept.select("line_id", "file_path", "kind", "is_repeat")
 
 
 def parsed_posts(lines: DataFrame, keep=("line_id",)) -> DataFrame:
@@ -187,12 +194,21 @@ def parsed_posts(lines: DataFrame, keep=("line_id",)) -> DataFrame:
 
 
 def typed_post_parse(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """Kept lines that are JSON objects as typed posts; the rest go to a quarantine table."""
+    """Kept lines that are JSON objects as typed posts; the rest go to a quarantine table.
+
+    Each line is parsed once into a checkpointed copy from which both the
+    quarantine and the typed rows are read.
+    """
     kept = tables.archive_lines(spark, folder).where(capture.is_kept(F.col("value")))
     valid = capture.object_keys(F.col("value")).isNotNull()
-    (kept.where(~valid).select("line_id", "value")
+    parsed = kept.select("line_id", valid.alias("valid"), F.when(~valid, F.col("value")).alias("bad"),
+                         capture.parse_post(F.col("value")).alias("p")).checkpoint()
+    (parsed.where(~F.col("valid")).select("line_id", F.col("bad").alias("value"))
      .write.mode("overwrite").parquet(quarantine_path or run_dir(spark, "parse_quarantine")))
-    return parsed_posts(kept.where(valid))
+    return parsed.where("valid").select(
+        "line_id", F.col("p.source").alias("source"), F.col("p.text").alias("text"),
+        F.col("p.user.verified").alias("verified"), F.col("p.entities.hashtags.text").alias("hashtags"),
+        F.col("p.lang").alias("lang"))
 
 
 def json_array_roundtrip(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:

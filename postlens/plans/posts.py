@@ -12,7 +12,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from postlens.functions import tokens
 from postlens.functions.platform import classify_platform
 from postlens.functions.timekeys import HOUR_US, floor_ts
 from postlens.operators import cooccurrence, dedup, langid, reports
@@ -206,15 +208,20 @@ def hashtag_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 def entity_vs_text_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Per tag string, the entity count (as ``#`` + text) and the text-token count.
 
-    Both sides are tagged and unioned before a single aggregation, so no join
-    is needed to line them up.
+    Both definitions come from one scan: each post yields an array of
+    ``(tag, entity, text)`` indicators, exploded and summed in one aggregation.
     """
-    posts = tables.posts(spark, folder)
-    entity = (reports.entity_tag_rows(posts).where(F.col("tag").isNotNull())
-              .select(F.concat(F.lit("#"), F.col("tag")).alias("tag"), F.lit(1).alias("e"), F.lit(0).alias("t")))
-    text = reports.text_tag_rows(posts).select("tag", F.lit(0).alias("e"), F.lit(1).alias("t"))
-    return entity.unionByName(text).groupBy("tag").agg(
-        F.sum("e").cast("long").alias("n_entity"), F.sum("t").cast("long").alias("n_text"))
+    item = T.StructType([T.StructField("tag", T.StringType()), T.StructField("e", T.IntegerType()),
+                         T.StructField("t", T.IntegerType())])
+    none = F.array().cast(T.ArrayType(item))
+    entity = F.transform(F.filter(tokens.entity_tags(F.col("entities")), lambda t: t.isNotNull()),
+                         lambda t: F.struct(F.concat(F.lit("#"), t).alias("tag"), F.lit(1).alias("e"),
+                                            F.lit(0).alias("t")))
+    text = F.transform(tokens.hashtag_tokens(F.col("text")),
+                       lambda t: F.struct(t.alias("tag"), F.lit(0).alias("e"), F.lit(1).alias("t")))
+    both = F.concat(F.coalesce(entity, none), F.coalesce(text, none))
+    rows = tables.posts(spark, folder).select(F.explode(both).alias("x")).select("x.*")
+    return rows.groupBy("tag").agg(F.sum("e").cast("long").alias("n_entity"), F.sum("t").cast("long").alias("n_text"))
 
 
 ENTITY_VS_TEXT_HASHTAGS_SQL = """

@@ -47,8 +47,12 @@ def parse(lines: DataFrame) -> DataFrame:
 
 
 def snapshot_line_validation(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """Every snapshot line with its first failed rule; invalid lines go to a quarantine table."""
-    checked = validate(tables.snapshot_lines(spark, folder))
+    """Every snapshot line with its first failed rule; invalid lines go to a quarantine table.
+
+    The checked lines are checkpointed once; the quarantine and the returned
+    rows both read that copy.
+    """
+    checked = validate(tables.snapshot_lines(spark, folder)).checkpoint()
     (checked.where(F.col("reason").isNotNull()).select("line_id", "snapshot_name", "value", "reason")
      .write.mode("overwrite").parquet(quarantine_path or run_dir(spark, "snapshot_quarantine")))
     return checked.select("line_id", "snapshot_name", "tag", "count", "reason")

@@ -116,9 +116,8 @@ FROM r a LEFT JOIN r b ON b.tag = a.tag AND b.window_end = a.window_end - INTERV
 
 
 def distinct_tags_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct tags and tokens in each 12-hour window."""
-    return sliding_hashtag_counts(spark, folder).groupBy("window_end").agg(
-        F.count(F.lit(1)).alias("n_tags"), F.sum("n").cast("long").alias("n_tokens"))
+    """Distinct tags and tokens in each 12-hour window, from pane rows (no per-window copies)."""
+    return windows.distinct_per_window(arrival_panes(spark, folder))
 
 
 DISTINCT_TAGS_PER_WINDOW_SQL = f"""SELECT window_end, count(*) AS n_tags, sum(n) AS n_tokens
