@@ -210,6 +210,7 @@ def stream_leaderboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     ends = bounds.select(F.explode(F.sequence(
         F.unix_micros("lo") + F.lit(pane), F.unix_micros("hi") + F.lit(pane), F.lit(pane))).alias("e"))
     ends = ends.select(F.timestamp_micros("e").alias("refresh_end"))
+    # One row per 10 minutes of time span: small and bounded by time, so it is broadcast.
     in_range = sliding.join(ends.hint("broadcast"), sliding["window_end"] == ends["refresh_end"], "left_semi")
     counts = in_range.select(F.col("window_end").alias("refresh_end"),
                              F.substring(F.col("tag"), 2, 1 << 30).alias("tag"), "n")

@@ -23,20 +23,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
        .save(path))
 
 
-def write_lines(lines: DataFrame, path: str, partition_cols=(), single_file: bool = False) -> None:
-    """Write a one-string-column DataFrame as text lines (replacing ``path``).
-
-    ``single_file`` gathers small outputs (a 26-line leaderboard, a snapshot)
-    into one part file, in the DataFrame's sort order.
-    """
-    if single_file:
-        lines = lines.coalesce(1)
-    writer = lines.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.text(path)
-
-
 def write_json_arrays(lines: DataFrame, path: str, value_col: str = "value",
                       shard_cols=(), order_col: str = "line_id", max_elements: int = 10_000) -> None:
     """Write JSON object lines as files that each hold one valid JSON array.

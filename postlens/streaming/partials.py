@@ -21,9 +21,14 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
-def write_batch(partial: DataFrame, batch_id: int, path: str) -> None:
-    """Write one batch's partial aggregate into its own ``batch_id`` partition, replacing it."""
-    write_partitioned(partial.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), path, ["batch_id"])
+def write_batch(partial: DataFrame, batch_id: int, path: str, partition_cols=()) -> None:
+    """Write one batch's partial aggregate into its own ``batch_id`` partitions, replacing them.
+
+    ``partition_cols`` (such as a date) come before ``batch_id``, so readers
+    can prune by them.
+    """
+    with_batch = partial.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    write_partitioned(with_batch, path, [*partition_cols, "batch_id"])
 
 
 def read_partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

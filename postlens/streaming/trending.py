@@ -11,14 +11,15 @@ stream is drained.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import snapshot_text
-from postlens.functions.timekeys import HALF_DAY_US, HOUR_US, PANE_US, floor_ts
+from postlens.functions.timekeys import HALF_DAY_US, HOUR_US, PANE_US, floor_ts, utc_date
 from postlens.operators import windows
+from postlens.operators.leaderboard import letter_leaderboard
 from postlens.session import run_dir
 from postlens.streaming import partials
 from postlens.streaming.sources import arrival_stream
@@ -27,6 +28,7 @@ PANES = T.StructType([
     T.StructField("pane_start", T.TimestampType()),
     T.StructField("tag", T.StringType()),
     T.StructField("n", T.LongType()),
+    T.StructField("pane_date", T.DateType()),
 ])
 HISTORY = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -34,6 +36,7 @@ HISTORY = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("n", T.LongType()),
 ])
+RANKED = "tag string, n bigint, rank int"
 REFRESH = {"processingTime": "10 minutes"}
 DRAIN = {"availableNow": True}
 FLUSH_BATCH = -1
@@ -44,39 +47,65 @@ def pane_partial(batch: DataFrame) -> DataFrame:
     """Token counts per (pane, tag) of one batch, plus a marker row for its latest pane.
 
     The marker (tag null, n 0) records how far arrival time has reached even
-    when the newest rows carry no hashtag.
+    when the newest rows carry no hashtag.  Rows carry the pane's UTC date,
+    the table's first partition column, so a refresh reads recent dates only.
     """
     counts = windows.pane_counts(windows.token_rows(batch))
     marker = (batch.agg(F.max("ts").alias("ts")).where(F.col("ts").isNotNull())
               .select(floor_ts(F.col("ts"), PANE_US).alias("pane_start"),
                       F.lit(None).cast("string").alias("tag"), F.lit(0).cast("long").alias("n")))
-    return counts.unionByName(marker)
+    return counts.unionByName(marker).withColumn("pane_date", utc_date(F.col("pane_start")))
 
 
-def current_panes(spark: SparkSession, panes_path: str) -> DataFrame:
+def _micros(value: int) -> Column:
+    return F.timestamp_micros(F.lit(int(value)))
+
+
+def pane_rows(spark: SparkSession, panes_path: str, since_us: int | None = None) -> DataFrame:
+    """Pane rows of all batches, from ``since_us`` on (pruned by date partition) when given."""
+    parts = partials.read_partials(spark, panes_path, PANES)
+    if since_us is not None:
+        since = _micros(since_us)
+        parts = parts.where((F.col("pane_date") >= utc_date(since)) & (F.col("pane_start") >= since))
+    return parts
+
+
+def current_panes(spark: SparkSession, panes_path: str, since_us: int | None = None) -> DataFrame:
     """``(pane_start, tag, n)`` summed over all batches so far."""
-    parts = partials.read_partials(spark, panes_path, PANES).where(F.col("tag").isNotNull())
+    parts = pane_rows(spark, panes_path, since_us).where(F.col("tag").isNotNull())
     return parts.groupBy("pane_start", "tag").agg(F.sum("n").cast("long").alias("n"))
 
 
-def latest_pane_end(spark: SparkSession, panes_path: str):
-    """End of the pane holding the largest arrival time seen (a scalar subquery column)."""
-    latest = partials.read_partials(spark, panes_path, PANES).agg(F.max("pane_start")).scalar()
-    return F.timestamp_micros(F.unix_micros(latest) + F.lit(PANE_US))
+def latest_pane_us(spark: SparkSession, panes_path: str, batch_id: int | None = None) -> int | None:
+    """Start (epoch microseconds) of the latest pane seen, overall or in one batch."""
+    with_batch = T.StructType([*PANES.fields, T.StructField("batch_id", T.LongType())])
+    parts = spark.read.schema(with_batch).parquet(panes_path)
+    if batch_id is not None:
+        parts = parts.where(F.col("batch_id") == F.lit(int(batch_id)))
+    return parts.agg(F.max(F.unix_micros("pane_start"))).first()[0]
+
+
+def trending_at(spark: SparkSession, panes_path: str, end_us: int | None) -> DataFrame:
+    """``(tag, n, rank)`` over the 12 hours before ``end_us``, reading only those panes."""
+    if end_us is None:
+        return spark.createDataFrame([], RANKED)
+    panes = current_panes(spark, panes_path, since_us=end_us - HALF_DAY_US)
+    return windows.totals_as_of(panes, _micros(end_us))
 
 
 def current_trending(spark: SparkSession, panes_path: str) -> DataFrame:
     """``(tag, n, rank)`` over the 12 hours up to the end of the pane holding the largest ts."""
-    return windows.totals_as_of(current_panes(spark, panes_path), latest_pane_end(spark, panes_path))
+    latest = latest_pane_us(spark, panes_path)
+    return trending_at(spark, panes_path, None if latest is None else latest + PANE_US)
 
 
-def publish_snapshot(spark: SparkSession, panes_path: str, destinations) -> None:
-    """Replace the snapshot text in every destination with the current sorted list.
+def publish_snapshot(spark: SparkSession, panes_path: str, destinations, end_us: int | None) -> None:
+    """Replace the snapshot text in every destination with the list as of ``end_us``.
 
     The list is computed once and cached for all destinations; an empty list
     writes an empty snapshot.
     """
-    lines = current_trending(spark, panes_path).select(
+    lines = trending_at(spark, panes_path, end_us).select(
         "rank", snapshot_text.render_line(F.col("tag"), F.col("n")).alias("value")).persist()
     try:
         for dest in destinations:
@@ -95,56 +124,85 @@ def read_snapshot(spark: SparkSession, dest: str) -> DataFrame:
             .select((F.col("p") + 1).cast("int").alias("line_no"), "line"))
 
 
+def emitted_until_us(spark: SparkSession, history_path: str, include_flush: bool = True) -> int | None:
+    """End (epoch microseconds) of the last window appended to the history."""
+    with_batch = T.StructType([*HISTORY.fields, T.StructField("batch_id", T.LongType())])
+    history = spark.read.schema(with_batch).parquet(history_path)
+    if not include_flush:
+        history = history.where(F.col("batch_id") != F.lit(FLUSH_BATCH))
+    return history.agg(F.max(F.unix_micros("window_end"))).first()[0]
+
+
 def emit_closed_windows(spark: SparkSession, panes_path: str, history_path: str, batch_id: int,
-                        lateness_us: int = DEFAULT_LATENESS_US, final: bool = False) -> None:
-    """Append every 12-hour window that closed since the last emission to the history table.
+                        latest_us: int | None, emitted_us: int | None,
+                        lateness_us: int = DEFAULT_LATENESS_US, final: bool = False) -> int | None:
+    """Append the 12-hour windows closed since ``emitted_us``; return the new emitted end.
 
-    ``final`` closes all remaining windows (when the stream is drained); it
-    writes its own partition, so repeating it adds nothing.
+    A window is closed when the latest pane end is ``lateness_us`` past its
+    end; ``final`` closes all remaining windows into its own partition, so
+    repeating it adds nothing.  Only panes that can reach the new windows are read.
     """
-    panes = current_panes(spark, panes_path)
-    marks = partials.read_partials(spark, panes_path, PANES)
-    history = partials.read_partials(spark, history_path, HISTORY)
-    if final:
-        history = spark.read.schema(T.StructType([*HISTORY.fields, T.StructField("batch_id", T.LongType())])) \
-            .parquet(history_path).where(F.col("batch_id") != FLUSH_BATCH).drop("batch_id")
-    last_pane = marks.agg(F.max("pane_start").alias("p")).first().p
-    emitted = history.agg(F.max("window_end").alias("e")).first().e
-    if last_pane is None:
-        return
+    if latest_us is None:
+        return emitted_us
     cond = F.lit(True)
+    upper = latest_us + PANE_US - lateness_us
     if not final:
-        watermark = F.timestamp_micros(F.unix_micros(F.lit(last_pane)) + F.lit(PANE_US - lateness_us))
-        cond = F.col("window_end") <= watermark
-    if emitted is not None:
-        lo = F.timestamp_micros(F.unix_micros(F.lit(emitted)) - F.lit(HALF_DAY_US))
-        panes = panes.where(F.col("pane_start") >= lo)
-        cond = cond & (F.col("window_end") > F.lit(emitted))
-    closed = windows.sliding_counts(panes).where(cond)
+        cond = F.unix_micros("window_end") <= F.lit(upper)
+    since = None
+    if emitted_us is not None:
+        since = emitted_us - HALF_DAY_US
+        cond = cond & (F.unix_micros("window_end") > F.lit(int(emitted_us)))
+    closed = windows.sliding_counts(current_panes(spark, panes_path, since_us=since)).where(cond)
     partials.write_batch(closed, FLUSH_BATCH if final else batch_id, history_path)
+    if final:
+        return emitted_us
+    return upper if emitted_us is None else max(emitted_us, upper)
+
+
+def refresh_leaderboard(spark: SparkSession, panes_path: str, end_us: int | None) -> DataFrame:
+    """``(refresh_end, letter, hits, tags)``: the A-Z leaderboard of the list as of ``end_us``."""
+    if end_us is None:
+        return spark.createDataFrame([], "refresh_end timestamp, letter string, hits bigint, tags array<string>")
+    listed = trending_at(spark, panes_path, end_us).where(F.col("tag").rlike("^#[A-Za-z]"))
+    counts = listed.select(_micros(end_us).alias("refresh_end"), F.substring("tag", 2, 1 << 30).alias("tag"), "n")
+    groups = spark.range(1).select(_micros(end_us).alias("refresh_end"))
+    return letter_leaderboard(counts, ["refresh_end"], groups=groups)
 
 
 def start_trending_stream(stream: DataFrame, root: str, destinations=(), history: bool = False,
-                          lateness_us: int = DEFAULT_LATENESS_US, trigger: dict | None = None) -> StreamingQuery:
+                          leaderboard: bool = False, lateness_us: int = DEFAULT_LATENESS_US,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Start the trending job over an arrivals stream; state lives under ``root``.
 
-    ``root/panes`` holds the pane counts, ``root/history`` the closed windows
-    and ``root/checkpoint`` the stream's progress.  Restarting with the same
-    ``root`` resumes where the last run committed.
+    ``root/panes`` holds the pane counts, ``root/history`` the closed windows,
+    ``root/leaderboards`` the A-Z leaderboard of each refresh and
+    ``root/checkpoint`` the stream's progress.  Restarting with the same
+    ``root`` resumes where the last run committed.  The latest pane and the
+    last emitted window are read once at start and then kept by the job, so a
+    refresh reads only the panes of the last 12 hours (plus any late ones).
     """
     spark = stream.sparkSession
     panes_path, history_path = f"{root}/panes", f"{root}/history"
     partials.ensure_table(spark, panes_path, PANES)
     if history:
         partials.ensure_table(spark, history_path, HISTORY)
+    progress = {"latest": latest_pane_us(spark, panes_path),
+                "emitted": emitted_until_us(spark, history_path) if history else None}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        partials.write_batch(pane_partial(batch), batch_id, panes_path)
+        partials.write_batch(pane_partial(batch), batch_id, panes_path, ["pane_date"])
+        newest = latest_pane_us(session, panes_path, batch_id)
+        if newest is not None:
+            progress["latest"] = newest if progress["latest"] is None else max(progress["latest"], newest)
+        end_us = None if progress["latest"] is None else progress["latest"] + PANE_US
         if destinations:
-            publish_snapshot(session, panes_path, destinations)
+            publish_snapshot(session, panes_path, destinations, end_us)
+        if leaderboard:
+            partials.write_batch(refresh_leaderboard(session, panes_path, end_us), batch_id, f"{root}/leaderboards")
         if history:
-            emit_closed_windows(session, panes_path, history_path, batch_id, lateness_us)
+            progress["emitted"] = emit_closed_windows(session, panes_path, history_path, batch_id,
+                                                      progress["latest"], progress["emitted"], lateness_us)
 
     return (stream.select("ts", "text").writeStream
             .foreachBatch(each_batch)
@@ -153,6 +211,13 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
             .start())
 
 
+def close_all_windows(spark: SparkSession, root: str) -> None:
+    """Close every remaining window of the job under ``root`` (when its stream is drained)."""
+    panes_path, history_path = f"{root}/panes", f"{root}/history"
+    emit_closed_windows(spark, panes_path, history_path, FLUSH_BATCH, latest_pane_us(spark, panes_path),
+                        emitted_until_us(spark, history_path, include_flush=False), final=True)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a drain-triggered query to finish, raising its error if it failed."""
     query.awaitTermination()
@@ -186,7 +251,7 @@ def trending_window_history(spark: SparkSession, folder: str, root: str | None =
     """Run the trending stream with window history; close all windows at the end; return the history."""
     root = root or run_dir(spark, "window_history")
     run_to_end(start_trending_stream(arrival_stream(spark, folder), root, history=True, trigger=DRAIN))
-    emit_closed_windows(spark, f"{root}/panes", f"{root}/history", FLUSH_BATCH, final=True)
+    close_all_windows(spark, root)
     return partials.read_partials(spark, f"{root}/history", HISTORY)
 
 

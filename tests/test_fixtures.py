@@ -170,7 +170,7 @@ def test_trending_stream_restarts(spark):
         spark.createDataFrame(arrival_rows(rows), POST_ARRIVALS).coalesce(1).write.parquet(f"{incoming}/d{i}")
         query = stream_trending.start_trending_stream(arrival_stream(spark, f"{incoming}/*", glob="*.parquet"), job,
                                                       destinations=[f"{base}/snap"], history=True,
-                                                      trigger=stream_trending.DRAIN)
+                                                      leaderboard=True, trigger=stream_trending.DRAIN)
         stream_trending.run_to_end(query)
     panes = {(r.pane_start, r.tag): r.n for r in stream_trending.current_panes(spark, f"{job}/panes").collect()}
     assert panes == {(datetime(2024, 1, 1, 0, 0), "#a"): 2, (datetime(2024, 1, 1, 0, 0), "#b"): 1,
@@ -180,8 +180,12 @@ def test_trending_stream_restarts(spark):
     final = [(r.tag, r.n, r.rank) for r in stream_trending.current_trending(spark, f"{job}/panes").collect()]
     assert final == [("#c", 1, 1)]
     assert [r.line for r in stream_trending.read_snapshot(spark, f"{base}/snap").collect()] == ["(#c,1)"]
-    stream_trending.emit_closed_windows(spark, f"{job}/panes", f"{job}/history", stream_trending.FLUSH_BATCH,
-                                        final=True)
+    boards = spark.read.parquet(f"{job}/leaderboards")
+    last = boards.where(F.col("refresh_end") == datetime(2024, 1, 1, 12, 30)).collect()
+    assert len(last) == 26
+    assert {r.letter: (r.hits, r.tags) for r in last if r.hits}["C"] == (1, ["c"])
+    assert sum(1 for r in last if r.hits) == 1
+    stream_trending.close_all_windows(spark, job)
     history = {(r.window_end, r.tag): r.n for r in
                stream_trending.partials.read_partials(spark, f"{job}/history", stream_trending.HISTORY).collect()}
     assert history[(datetime(2024, 1, 1, 0, 10), "#a")] == 2

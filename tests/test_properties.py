@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder, duck
+from support import data_folder, duck
 from postlens.functions.leaderboard_text import LETTERS
 from postlens.operators.ordering import global_row_number, prefix_max_before
 from postlens.plans import archive, posts, reports, snapshots, trending

@@ -1,4 +1,4 @@
-"""Each query equals its DuckDB reference SQL over the same tables.
+"""Each query equals the DuckDB SQL that states its result, over the same tables.
 
 Runs at the smallest scale and on the odd tables (nulls, repeated rows and
 repeated keys).
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_folder, duck, duck_rows, spark_rows
+from support import data_folder, duck, duck_rows, spark_rows
 from postlens.plans import archive, posts, reports, snapshots, trending
 from postlens.streaming import counts as stream_counts
 from postlens.streaming import dedup as stream_dedup
@@ -85,7 +85,7 @@ TIES_DIFFER_ON_ODD = {"duplicate_post_cleanup"}
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     if scale == "odd" and name in TIES_DIFFER_ON_ODD:
         pytest.skip("tied copies differ in other columns")
     func, sql = CASES[name]
