@@ -323,3 +323,19 @@ def hashtag_trend_forecast(spark: SparkSession, folder: str, history_panes: int
     last_end = F.timestamp_micros(F.unix_micros(panes.agg(F.max("pane_start")).scalar())
                                   + F.lit(timekeys.PANE_US))
     return forecast.linear_forecast(panes, last_end, history_panes=history_panes)
+
+
+def trending_without_bots(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The trending list at ``as_of`` with the posts of bot-like authors left out.
+
+    Authors are flagged over the whole stream (``bot_like_author_flags``); their
+    rows are removed with an anti join on the author id before tokenising.
+    """
+    arrivals = tables.post_arrivals(spark, folder)
+    flags = authors.flag_bot_like(authors.author_activity(arrivals))
+    end = timekeys.utc_timestamp(as_of)
+    start = F.timestamp_micros(F.unix_micros(end) - F.lit(timekeys.HALF_DAY_US))
+    recent = arrivals.where((F.col("ts") >= start) & (F.col("ts") < end))
+    kept = authors.without_flagged(recent, flags)
+    totals = windows.token_rows(kept, keep=()).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    return windows.ranked_list(totals)

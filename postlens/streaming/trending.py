@@ -105,11 +105,10 @@ def publish_snapshot(spark: SparkSession, panes_path: str, destinations, end_us:
     The list is computed once and cached for all destinations; an empty list
     writes an empty snapshot.
     """
-    lines = trending_at(spark, panes_path, end_us).select(
-        "rank", snapshot_text.render_line(F.col("tag"), F.col("n")).alias("value")).persist()
+    lines = snapshot_lines(spark, panes_path, end_us).persist()
     try:
         for dest in destinations:
-            (lines.repartition(1).sortWithinPartitions("rank").select("value")
+            (lines.repartition(1).sortWithinPartitions("line_no").select(F.col("line").alias("value"))
              .write.mode("overwrite").text(dest))
     finally:
         lines.unpersist()
@@ -238,13 +237,24 @@ def trending_hashtag_stream(spark: SparkSession, folder: str, root: str | None =
     return current_trending(spark, f"{root}/panes")
 
 
+def snapshot_lines(spark: SparkSession, panes_path: str, end_us: int | None) -> DataFrame:
+    """``(line_no, line)``: the snapshot entries as of ``end_us``, numbered in rank order."""
+    return trending_at(spark, panes_path, end_us).select(
+        F.col("rank").alias("line_no"), snapshot_text.render_line(F.col("tag"), F.col("n")).alias("line"))
+
+
 def latest_snapshot_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the trending stream and return the final published lines of one destination."""
+    """Run the trending stream; return the entries of the final snapshot published to every destination.
+
+    A tag may hold a newline (only spaces split tokens), so an entry is
+    numbered by its rank rather than by physical lines of the text file.
+    """
     root = root or run_dir(spark, "snapshot_publish")
     destinations = [f"{root}/snapshot/primary", f"{root}/snapshot/local"]
     run_to_end(start_trending_stream(arrival_stream(spark, folder), root, destinations=destinations,
                                      trigger=DRAIN))
-    return read_snapshot(spark, destinations[0])
+    latest = latest_pane_us(spark, f"{root}/panes")
+    return snapshot_lines(spark, f"{root}/panes", None if latest is None else latest + PANE_US)
 
 
 def trending_window_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -278,3 +288,14 @@ WITH t AS (SELECT ts, tag FROM (SELECT ts, unnest(string_split(text, ' ')) AS ta
 a AS (SELECT (max(epoch_us(ts)) // 600000000 + 1) * 600000000 AS e FROM post_arrivals)
 SELECT tag, count(*) AS n, CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INT) AS rank
 FROM t, a WHERE epoch_us(ts) >= a.e - 43200000000 AND epoch_us(ts) < a.e GROUP BY tag"""
+
+LATEST_SNAPSHOT_PUBLISH_SQL = f"""SELECT rank AS line_no, '(' || tag || ',' || CAST(n AS VARCHAR) || ')' AS line
+FROM ({TRENDING_HASHTAG_STREAM_SQL})"""
+
+
+def stream_refresh_leaderboards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the trending stream with per-refresh leaderboards; return every refresh's 26 rows."""
+    root = root or run_dir(spark, "refresh_leaderboards")
+    run_to_end(start_trending_stream(arrival_stream(spark, folder), root, leaderboard=True, trigger=DRAIN))
+    schema = "refresh_end timestamp, letter string, hits bigint, tags array<string>, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{root}/leaderboards").drop("batch_id")

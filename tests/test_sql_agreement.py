@@ -69,6 +69,7 @@ CASES = {
     "duplicate_post_cleanup": (posts.duplicate_post_cleanup, posts.DUPLICATE_POST_CLEANUP_SQL),
     "trending_hashtag_stream": (stream_trending.trending_hashtag_stream, stream_trending.TRENDING_HASHTAG_STREAM_SQL),
     "trending_window_history": (stream_trending.trending_window_history, trending.SLIDING_HASHTAG_COUNTS_SQL),
+    "latest_snapshot_publish": (stream_trending.latest_snapshot_publish, stream_trending.LATEST_SNAPSHOT_PUBLISH_SQL),
     "arrival_stream_ingest": (stream_ingest.arrival_stream_ingest, stream_ingest.ARRIVAL_STREAM_INGEST_SQL),
     "stream_platform_counts": (stream_counts.stream_platform_counts, stream_counts.STREAM_PLATFORM_COUNTS_SQL),
     "stream_word_window_counts": (stream_counts.stream_word_window_counts,
