@@ -36,7 +36,11 @@ HISTORY = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("n", T.LongType()),
 ])
-RANKED = "tag string, n bigint, rank int"
+RANKED = T.StructType([
+    T.StructField("tag", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("rank", T.IntegerType()),
+])
 REFRESH = {"processingTime": "10 minutes"}
 DRAIN = {"availableNow": True}
 FLUSH_BATCH = -1
@@ -99,19 +103,30 @@ def current_trending(spark: SparkSession, panes_path: str) -> DataFrame:
     return trending_at(spark, panes_path, None if latest is None else latest + PANE_US)
 
 
-def publish_snapshot(spark: SparkSession, panes_path: str, destinations, end_us: int | None) -> None:
-    """Replace the snapshot text in every destination with the list as of ``end_us``.
+def publish_snapshot(spark: SparkSession, panes_path: str, destinations, end_us: int | None,
+                     list_path: str | None = None) -> None:
+    """Replace the current list and the snapshot text in every destination, as of ``end_us``.
 
-    The list is computed once and cached for all destinations; an empty list
-    writes an empty snapshot.
+    The ranked list is computed once and cached for all outputs: the Parquet
+    table at ``list_path`` (``tag, n, rank``) and one sorted text file per
+    destination.  An empty list writes an empty snapshot.
     """
-    lines = snapshot_lines(spark, panes_path, end_us).persist()
+    ranked = trending_at(spark, panes_path, end_us).persist()
     try:
+        if list_path:
+            ranked.write.mode("overwrite").parquet(list_path)
+        lines = ranked.select(F.col("rank").alias("line_no"),
+                              snapshot_text.render_line(F.col("tag"), F.col("n")).alias("line"))
         for dest in destinations:
             (lines.repartition(1).sortWithinPartitions("line_no").select(F.col("line").alias("value"))
              .write.mode("overwrite").text(dest))
     finally:
-        lines.unpersist()
+        ranked.unpersist()
+
+
+def read_current_list(spark: SparkSession, list_path: str) -> DataFrame:
+    """The list written at the last refresh, as ``(tag, n, rank)``."""
+    return spark.read.schema(RANKED).parquet(list_path)
 
 
 def read_snapshot(spark: SparkSession, dest: str) -> DataFrame:
@@ -173,7 +188,8 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the trending job over an arrivals stream; state lives under ``root``.
 
-    ``root/panes`` holds the pane counts, ``root/history`` the closed windows,
+    ``root/panes`` holds the pane counts, ``root/current`` the list of the
+    last refresh, ``root/history`` the closed windows,
     ``root/leaderboards`` the A-Z leaderboard of each refresh and
     ``root/checkpoint`` the stream's progress.  Restarting with the same
     ``root`` resumes where the last run committed.  The latest pane and the
@@ -183,6 +199,7 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
     spark = stream.sparkSession
     panes_path, history_path = f"{root}/panes", f"{root}/history"
     partials.ensure_table(spark, panes_path, PANES)
+    partials.ensure_table(spark, f"{root}/current", RANKED)
     if history:
         partials.ensure_table(spark, history_path, HISTORY)
     progress = {"latest": latest_pane_us(spark, panes_path),
@@ -195,8 +212,7 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
         if newest is not None:
             progress["latest"] = newest if progress["latest"] is None else max(progress["latest"], newest)
         end_us = None if progress["latest"] is None else progress["latest"] + PANE_US
-        if destinations:
-            publish_snapshot(session, panes_path, destinations, end_us)
+        publish_snapshot(session, panes_path, destinations, end_us, list_path=f"{root}/current")
         if leaderboard:
             partials.write_batch(refresh_leaderboard(session, panes_path, end_us), batch_id, f"{root}/leaderboards")
         if history:
@@ -234,13 +250,7 @@ def trending_hashtag_stream(spark: SparkSession, folder: str, root: str | None =
                                   destinations=[f"{root}/snapshot/primary", f"{root}/snapshot/local"],
                                   trigger=DRAIN)
     run_to_end(query)
-    return current_trending(spark, f"{root}/panes")
-
-
-def snapshot_lines(spark: SparkSession, panes_path: str, end_us: int | None) -> DataFrame:
-    """``(line_no, line)``: the snapshot entries as of ``end_us``, numbered in rank order."""
-    return trending_at(spark, panes_path, end_us).select(
-        F.col("rank").alias("line_no"), snapshot_text.render_line(F.col("tag"), F.col("n")).alias("line"))
+    return read_current_list(spark, f"{root}/current")
 
 
 def latest_snapshot_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -253,8 +263,9 @@ def latest_snapshot_publish(spark: SparkSession, folder: str, root: str | None =
     destinations = [f"{root}/snapshot/primary", f"{root}/snapshot/local"]
     run_to_end(start_trending_stream(arrival_stream(spark, folder), root, destinations=destinations,
                                      trigger=DRAIN))
-    latest = latest_pane_us(spark, f"{root}/panes")
-    return snapshot_lines(spark, f"{root}/panes", None if latest is None else latest + PANE_US)
+    ranked = read_current_list(spark, f"{root}/current")
+    return ranked.select(F.col("rank").alias("line_no"),
+                         snapshot_text.render_line(F.col("tag"), F.col("n")).alias("line"))
 
 
 def trending_window_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
