@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import reports
+from postlens.operators.reports import REPORTS as REPORT_NAMES
 from postlens.operators.topk import ranked_within
 from postlens.plans.posts import PLATFORM_CASE_SQL
 from postlens.session import run_dir
@@ -38,9 +39,18 @@ def ranked_lines(counts: DataFrame) -> DataFrame:
                  F.lit(": "), F.col("n").cast("string")).alias("line"))
 
 
+def write_line_files(lines: DataFrame, root: str) -> None:
+    """Write ``(report, line)`` rows as one text file set per report, ``root/<report>/part-*``.
+
+    ``lines`` should be materialised (checkpointed) since each report reads it.
+    """
+    for report in REPORT_NAMES:
+        lines.where(F.col("report") == report).select("line").write.mode("overwrite").text(f"{root}/{report}")
+
+
 def write_report_files(counts: DataFrame, root: str) -> None:
-    """One set of ``key, count`` text files per report under ``root/report=<name>/``."""
-    report_lines(counts).select("report", "line").write.mode("overwrite").partitionBy("report").text(root)
+    """One set of ``key, count`` text files per report under ``root/<report>/``."""
+    write_line_files(report_lines(counts), root)
 
 
 def print_ranked_lists(counts: DataFrame) -> None:
@@ -55,7 +65,7 @@ def print_ranked_lists(counts: DataFrame) -> None:
 
 
 def post_report_suite(spark: SparkSession, folder: str, out_root: str | None = None,
-                      show: bool = False) -> DataFrame:
+                      show: bool = True) -> DataFrame:
     """The five reports from one read of the posts, written as report files.
 
     The counts are checkpointed once (cutting lineage in the shared folder), so
@@ -110,8 +120,7 @@ def count_report_files(spark: SparkSession, folder: str, out_root: str | None =
     copy, so the files hold exactly the returned lines.
     """
     lines = report_lines(report_table(tables.posts(spark, folder))).checkpoint()
-    lines.select("report", "line").write.mode("overwrite").partitionBy("report").text(
-        out_root or run_dir(spark, "count_reports"))
+    write_line_files(lines, out_root or run_dir(spark, "count_reports"))
     return lines
 
 

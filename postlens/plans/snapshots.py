@@ -84,7 +84,7 @@ def leaderboards(lines: DataFrame) -> DataFrame:
 
 
 def snapshot_letter_leaderboard(spark: SparkSession, folder: str, out_root: str | None = None,
-                                show: bool = False) -> DataFrame:
+                                show: bool = True) -> DataFrame:
     """Per snapshot, the leading tag(s) of each letter; writes the 26-line files.
 
     The leaderboards are checkpointed once, then written as CSV files stamped

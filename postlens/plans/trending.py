@@ -223,14 +223,31 @@ def half_day_snapshot_counts(token_df: DataFrame) -> DataFrame:
     return counts.select(timekeys.half_day_label(F.col("snapshot_end")).alias("snapshot_label"), "tag", "n")
 
 
-def half_day_snapshot_history(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+def label_range(label: str):
+    """``[start, end)`` of the tokens behind a half-day label: 12 hours before 06:00 or 18:00 UTC."""
+    day, part = label[:10], label[11:]
+    end = timekeys.utc_timestamp(f"{day} {'06' if part == 'morning' else '18'}:00:00")
+    return F.timestamp_micros(F.unix_micros(end) - F.lit(timekeys.HALF_DAY_US)), end
+
+
+def half_day_snapshot_history(spark: SparkSession, folder: str, table_path: str | None = None,
+                              labels=None) -> DataFrame:
     """Write one labelled copy of the trending counts per half day; return the table read back.
 
     The table is partitioned by ``snapshot_label`` with dynamic overwrite, so
-    re-running a label replaces only that label.
+    re-running a label replaces only that label.  ``labels`` restricts the run
+    to those labels; their time ranges reach the Parquet scan as filters.
     """
     path = table_path or run_dir(spark, "half_day_snapshots")
-    counts = half_day_snapshot_counts(arrival_tokens(spark, folder))
+    arrivals = tables.post_arrivals(spark, folder)
+    if labels:
+        cond = None
+        for label in labels:
+            start, end = label_range(label)
+            inside = (F.col("ts") >= start) & (F.col("ts") < end)
+            cond = inside if cond is None else (cond | inside)
+        arrivals = arrivals.where(cond)
+    counts = half_day_snapshot_counts(windows.token_rows(arrivals))
     write_partitioned(counts, path, ["snapshot_label"])
     return spark.read.parquet(path).select("snapshot_label", "tag", "n")
 

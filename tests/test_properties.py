@@ -381,10 +381,10 @@ def test_count_report_files_hold_the_lines(spark):
     out = tempfile.mkdtemp(prefix="count-reports-")
     lines = reports.count_report_files(spark, folder, out_root=out).collect()
     on_disk = Counter()
-    for name in glob.glob(f"{out}/report=*/part-*"):
+    for name in glob.glob(f"{out}/*/part-*"):
         if name.endswith(".crc"):
             continue
-        report = re.search(r"report=([a-z]+)/", name).group(1)
+        report = re.search(r"/([a-z]+)/part-", name).group(1)
         with open(name, encoding="utf-8") as handle:
             on_disk.update((report, line) for line in handle.read().split("\n") if line)
     assert sorted(on_disk) == sorted({(r.report, r.line) for r in lines})
@@ -452,3 +452,12 @@ def test_batch_plans_stay_in_the_jvm_and_prune_columns(spark):
     assert "TakeOrderedAndProject" in top
     hour = archive.archive_minute_scan(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in hour
+
+
+def test_half_day_label_rerun_replaces_only_that_label(spark):
+    folder = data_folder(SMALL)
+    table = tempfile.mkdtemp(prefix="half-days-")
+    full = {(r.snapshot_label, r.tag): r.n for r in trending.half_day_snapshot_history(spark, folder, table).collect()}
+    label = sorted({k[0] for k in full})[1]
+    again = trending.half_day_snapshot_history(spark, folder, table, labels=[label]).collect()
+    assert {(r.snapshot_label, r.tag): r.n for r in again} == full
