@@ -65,3 +65,14 @@ DELETE_NOTICE = T.StructType([
         T.StructField("status", T.StructType([T.StructField("id", T.LongType())])),
     ])),
 ])
+
+# A captured post as the live capture writes it: capture time as epoch
+# milliseconds in ``timestamp_ms`` and the author's id under ``user``.
+CAPTURED_STREAM_POST = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("timestamp_ms", T.StringType()),
+    T.StructField("user", T.StructType([T.StructField("id", T.LongType())])),
+])

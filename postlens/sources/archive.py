@@ -64,3 +64,34 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     exploded = files.select(rel.alias("file_path"),
                             F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"))
     return exploded.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+
+
+def hour_glob(date: str, hour: int) -> str:
+    """Minute files 00-59 of one capture hour, relative to the archive root."""
+    return f"{hour_prefix(date, hour)}[0-5][0-9].json"
+
+
+def day_sample_glob(date: str, minutes_per_hour: int = 1) -> str:
+    """The first ``minutes_per_hour`` minute files of every hour of a day (1 = minute 00 only)."""
+    minutes = ",".join(f"{m:02d}" for m in range(minutes_per_hour))
+    return f"{day_prefix(date)}*/*/[0-2][0-9]/{{{minutes}}}.json"
+
+
+def read_capture_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Minute files under ``root`` matching ``pattern`` as ``(file_path, line_no, value)``.
+
+    Minutes without a file are simply absent; each file is read whole so its
+    lines keep their positions.
+    """
+    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
+    return lines_of_files(files.select(F.col("_metadata.file_path").alias("full_path"), "value"), root)
+
+
+def read_capture_hour(spark: SparkSession, root: str, date: str, hour: int) -> DataFrame:
+    """One hour of raw minute files."""
+    return read_capture_glob(spark, root, hour_glob(date, hour))
+
+
+def read_capture_day_sample(spark: SparkSession, root: str, date: str, minutes_per_hour: int = 1) -> DataFrame:
+    """A 1-in-60 (by default) time sample of one day of raw minute files."""
+    return read_capture_glob(spark, root, day_sample_glob(date, minutes_per_hour))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.schemas import POST_ARRIVALS
+from postlens.functions import capture
+from postlens.schemas import CAPTURED_STREAM_POST, POST_ARRIVALS
 from postlens.sources.archive import lines_of_files
 
 
@@ -36,3 +37,25 @@ def capture_file_stream(spark: SparkSession, root: str, glob: str = "*.json",
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(root)
     return lines_of_files(files.select(F.col("_metadata.file_path").alias("full_path"), "value"), root)
+
+
+def capture_post_stream(spark: SparkSession, root: str, glob: str = "*.json",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Posts from capture files landing under ``root``, as ``(ts, post_id, user_id, lang, source, text)``.
+
+    Lines pass the positional delete rule and must be posts (a non-null id);
+    ``ts`` is the capture time from ``timestamp_ms``.  Feeds the trending and
+    counting jobs straight from the capture folder.
+    """
+    reader = (spark.readStream.format("text")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.load(root)
+    parsed = (lines.where(capture.is_kept(F.col("value")))
+              .select(F.from_json("value", CAPTURED_STREAM_POST).alias("p"))
+              .where(F.col("p.id").isNotNull()))
+    return parsed.select(
+        F.timestamp_millis(F.col("p.timestamp_ms").try_cast("long")).alias("ts"),
+        F.col("p.id").alias("post_id"), F.col("p.user.id").alias("user_id"),
+        F.col("p.lang").alias("lang"), F.col("p.source").alias("source"), F.col("p.text").alias("text"))

@@ -193,3 +193,66 @@ def test_trending_stream_restarts(spark):
     assert history[(datetime(2024, 1, 1, 12, 10), "#b")] == 2
     assert history[(datetime(2024, 1, 1, 12, 20), "#c")] == 1
     assert history[(datetime(2024, 1, 1, 0, 10), "#late")] == 1
+
+
+# Made-up capture files of one day: path -> lines (the second file ends with an empty line).
+CAPTURE_FILES = {
+    "archive_2020_03_01/03/01/00/00.json": ['{"delete":{"status":{"id":9}}}', '{"id":1,"text":"a"}'],
+    "archive_2020_03_01/03/01/00/01.json": ['{"id":2,"text":"delete"}', '{"deleted":true}', '{ "delete":{}}', "{}", ""],
+    "archive_2020_03_01/03/01/01/00.json": ['{"id":3,"text":"c"}'],
+    "archive_2020_03_01/03/01/01/59.json": ['{"id":4,"text":"d"}'],
+}
+
+
+def write_capture_files(root):
+    for path, lines in CAPTURE_FILES.items():
+        target = os.path.join(root, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+
+
+def test_raw_hour_and_day_sample_reads(spark):
+    from postlens.sources.archive import read_capture_day_sample, read_capture_hour
+    root = tempfile.mkdtemp(prefix="capture-")
+    write_capture_files(root)
+    hour = read_capture_hour(spark, root, "2020-03-01", 0)
+    assert hour.count() == 7
+    kept = hour.where(capture.is_kept(F.col("value")))
+    assert sorted((r.file_path, r.line_no) for r in kept.collect()) == [
+        ("archive_2020_03_01/03/01/00/00.json", 2), ("archive_2020_03_01/03/01/00/01.json", 1),
+        ("archive_2020_03_01/03/01/00/01.json", 3)]
+    sample = read_capture_day_sample(spark, root, "2020-03-01")
+    assert sample.count() == 3
+    ids = sorted(r.id for r in sample.where(capture.is_kept(F.col("value")))
+                 .select(F.get_json_object("value", "$.id").cast("int").alias("id")).collect())
+    assert ids == [1, 3]
+
+
+def test_snapshot_text_round_trip(spark):
+    from postlens.sources.snapshots import read_snapshot_text
+    folder = tempfile.mkdtemp(prefix="snapshot-text-")
+    lines = spark.createDataFrame([(v,) for v in SNAPSHOT[:12]], "value string")
+    lines.coalesce(1).write.mode("overwrite").text(f"{folder}/snap")
+    back = read_snapshot_text(spark, f"{folder}/snap", "2024-01-01-morning")
+    assert [r.value for r in back.orderBy("line_id").collect()] == SNAPSHOT[:12]
+    boards = {r.letter: (r.hits, r.tags) for r in snapshots.leaderboards(back).collect()}
+    assert boards["A"] == (5, ["Avocado", "apple"]) and boards["C"] == (10, ["cat"])
+
+
+def test_trending_stream_over_capture_files(spark):
+    from postlens.streaming.sources import capture_post_stream
+    root = tempfile.mkdtemp(prefix="capture-stream-")
+    target = os.path.join(root, "archive_2024_01_01/01/01/00/00.json")
+    os.makedirs(os.path.dirname(target))
+    with open(target, "w", encoding="utf-8") as handle:
+        # Made-up capture lines: two posts and a delete notice, times in epoch milliseconds.
+        handle.write('{"id":1,"text":"#a #b","user":{"id":5},"timestamp_ms":"1704067200000"}\n'
+                     '{"delete":{"status":{"id":1}},"timestamp_ms":"1704067260000"}\n'
+                     '{"id":2,"text":"x #a","user":{"id":6},"timestamp_ms":"1704067800000"}\n')
+    job = tempfile.mkdtemp(prefix="capture-job-")
+    query = stream_trending.start_trending_stream(capture_post_stream(spark, root), job,
+                                                  trigger=stream_trending.DRAIN)
+    stream_trending.run_to_end(query)
+    listed = [(r.tag, r.n, r.rank) for r in stream_trending.current_trending(spark, f"{job}/panes").collect()]
+    assert sorted(listed, key=lambda x: x[2]) == [("#a", 2, 1), ("#b", 1, 2)]
