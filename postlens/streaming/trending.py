@@ -184,12 +184,12 @@ def refresh_leaderboard(spark: SparkSession, panes_path: str, end_us: int | None
 
 
 def start_trending_stream(stream: DataFrame, root: str, destinations=(), history: bool = False,
-                          leaderboard: bool = False, lateness_us: int = DEFAULT_LATENESS_US,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          leaderboard: bool = False, current_list: bool = True,
+                          lateness_us: int = DEFAULT_LATENESS_US, trigger: dict | None = None) -> StreamingQuery:
     """Start the trending job over an arrivals stream; state lives under ``root``.
 
     ``root/panes`` holds the pane counts, ``root/current`` the list of the
-    last refresh, ``root/history`` the closed windows,
+    last refresh (unless ``current_list`` is off), ``root/history`` the closed windows,
     ``root/leaderboards`` the A-Z leaderboard of each refresh and
     ``root/checkpoint`` the stream's progress.  Restarting with the same
     ``root`` resumes where the last run committed.  The latest pane and the
@@ -199,7 +199,8 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
     spark = stream.sparkSession
     panes_path, history_path = f"{root}/panes", f"{root}/history"
     partials.ensure_table(spark, panes_path, PANES)
-    partials.ensure_table(spark, f"{root}/current", RANKED)
+    if current_list:
+        partials.ensure_table(spark, f"{root}/current", RANKED)
     if history:
         partials.ensure_table(spark, history_path, HISTORY)
     progress = {"latest": latest_pane_us(spark, panes_path),
@@ -212,7 +213,9 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
         if newest is not None:
             progress["latest"] = newest if progress["latest"] is None else max(progress["latest"], newest)
         end_us = None if progress["latest"] is None else progress["latest"] + PANE_US
-        publish_snapshot(session, panes_path, destinations, end_us, list_path=f"{root}/current")
+        if current_list or destinations:
+            publish_snapshot(session, panes_path, destinations, end_us,
+                             list_path=f"{root}/current" if current_list else None)
         if leaderboard:
             partials.write_batch(refresh_leaderboard(session, panes_path, end_us), batch_id, f"{root}/leaderboards")
         if history:
@@ -271,7 +274,8 @@ def latest_snapshot_publish(spark: SparkSession, folder: str, root: str | None =
 def trending_window_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the trending stream with window history; close all windows at the end; return the history."""
     root = root or run_dir(spark, "window_history")
-    run_to_end(start_trending_stream(arrival_stream(spark, folder), root, history=True, trigger=DRAIN))
+    run_to_end(start_trending_stream(arrival_stream(spark, folder), root, history=True, current_list=False,
+                                     trigger=DRAIN))
     close_all_windows(spark, root)
     return partials.read_partials(spark, f"{root}/history", HISTORY)
 
@@ -307,6 +311,7 @@ FROM ({TRENDING_HASHTAG_STREAM_SQL})"""
 def stream_refresh_leaderboards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the trending stream with per-refresh leaderboards; return every refresh's 26 rows."""
     root = root or run_dir(spark, "refresh_leaderboards")
-    run_to_end(start_trending_stream(arrival_stream(spark, folder), root, leaderboard=True, trigger=DRAIN))
+    run_to_end(start_trending_stream(arrival_stream(spark, folder), root, leaderboard=True, current_list=False,
+                                     trigger=DRAIN))
     schema = "refresh_end timestamp, letter string, hits bigint, tags array<string>, batch_id bigint"
     return spark.read.schema(schema).parquet(f"{root}/leaderboards").drop("batch_id")
