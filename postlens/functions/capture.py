@@ -24,8 +24,14 @@ def is_kept(value: Column) -> Column:
 
 
 def object_keys(value: Column) -> Column:
-    """Top-level keys when ``value`` is a complete JSON object, else null."""
-    return F.json_object_keys(value)
+    """Top-level keys when ``value`` is one complete JSON object, else null.
+
+    The JSON reader stops after the first value, so text after the closing
+    brace (``{"a":1} junk``) is caught by requiring the trimmed line to end
+    with that brace.
+    """
+    ends_as_object = F.rtrim(F.regexp_replace(value, r"[\t\n\r]+$", "")).endswith("}")
+    return F.when(ends_as_object, F.json_object_keys(value))
 
 
 def line_kind(value: Column) -> Column:

@@ -86,6 +86,11 @@ def test_delete_rule(spark):
                    (lines[4], "kept"), (lines[5], "short"), (lines[6], "short")]
     kinds = [r.k for r in df.select(capture.line_kind(F.col("value")).alias("k")).collect()]
     assert kinds == ["delete", "post", "post", "other", "delete", "other", "malformed"]
+    # Made-up broken lines: trailing text, a cut-off object, an array, a bare number, a padded object.
+    odd = ['{"id":5,"text":"x"} junk', '{"id":', '[{"id":6}]', "5", ' {"id":7,"text":"y"}\t']
+    odd_df = spark.createDataFrame([(v,) for v in odd], "value string")
+    odd_kinds = [r.k for r in odd_df.select(capture.line_kind(F.col("value")).alias("k")).collect()]
+    assert odd_kinds == ["malformed", "malformed", "malformed", "malformed", "post"]
 
 
 # Made-up snapshot lines, ending with an empty line.
