@@ -352,9 +352,12 @@ def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return q.select("lang", *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-def language_identifier_model(spark: SparkSession, folder: str):
-    """Train on labelled posts outside the held-out fifth; return (model, held-out accuracy, targets)."""
-    posts = tables.posts(spark, folder).where(F.col("text").isNotNull())
+def language_identifier_model(posts_df: DataFrame):
+    """Train on labelled posts outside the held-out fifth (post_id % 5 = 0).
+
+    Returns ``(model, held-out accuracy or None when nothing is held out, targets)``.
+    """
+    posts = posts_df.where(F.col("text").isNotNull())
     labelled = posts.where(F.col("lang").isin(*langid.LANGUAGES)).select("post_id", "text", "lang")
     held_out = F.pmod(F.col("post_id"), F.lit(5)) == 0
     model = langid.fit(labelled.where(~held_out))
@@ -366,6 +369,9 @@ def language_identifier_model(spark: SparkSession, folder: str):
 
 def language_identifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language code for every post whose language is null or undetermined."""
-    model, score, targets = language_identifier_model(spark, folder)
-    log.info("language identifier held-out accuracy %.4f", score)
+    model, score, targets = language_identifier_model(tables.posts(spark, folder))
+    if score is None:
+        log.info("language identifier: no labelled post held out")
+    else:
+        log.info("language identifier held-out accuracy %.4f", score)
     return model.predict(targets)

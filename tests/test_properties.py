@@ -126,7 +126,7 @@ def test_cooccurrence_components_match_union_find(spark):
 
 def test_language_identifier_held_out_accuracy(spark):
     folder = data_folder("sf0.01")
-    model, score, targets = posts.language_identifier_model(spark, folder)
+    model, score, targets = posts.language_identifier_model(tables.posts(spark, folder))
     assert score >= 0.95
     predicted = posts.language_identifier(spark, folder).collect()
     ids = [r.post_id for r in predicted]
@@ -461,3 +461,17 @@ def test_half_day_label_rerun_replaces_only_that_label(spark):
     label = sorted({k[0] for k in full})[1]
     again = trending.half_day_snapshot_history(spark, folder, table, labels=[label]).collect()
     assert {(r.snapshot_label, r.tag): r.n for r in again} == full
+
+
+def test_language_identifier_predicts_blanked_labels(spark):
+    folder = data_folder("sf0.01")
+    table = tables.posts(spark, folder)
+    held_out = F.pmod(F.col("post_id"), F.lit(5)) == 0
+    truth = table.where(held_out & F.col("lang").isin("en", "es", "pt", "fr", "ja", "ar", "ru", "tr")
+                        & F.col("text").isNotNull()).select("post_id", F.col("lang").alias("truth")).distinct()
+    blanked = table.withColumn("lang", F.when(held_out, F.lit(None)).otherwise(F.col("lang")))
+    model, score, targets = posts.language_identifier_model(blanked)
+    assert score is None
+    scored = model.predict(targets).join(truth, "post_id")
+    accuracy = scored.agg(F.avg((F.col("predicted") == F.col("truth")).cast("double"))).first()[0]
+    assert accuracy >= 0.95
