@@ -281,7 +281,7 @@ def hourly_platform_language_counts(spark: SparkSession, folder: str) -> DataFra
 
 
 HOURLY_PLATFORM_LANGUAGE_COUNTS_SQL = f"""
-SELECT date_trunc('hour', created_at) AS hour,
+SELECT date_trunc('hour', timezone('UTC', created_at)) AS hour,
        CASE WHEN source IS NULL THEN NULL ELSE {PLATFORM_CASE_SQL} END AS platform,
        lang, count(*) AS n
 FROM posts GROUP BY 1, 2, 3"""
@@ -336,7 +336,7 @@ def merge_post_batch(spark: SparkSession, table_path: str, batch: DataFrame) ->
 
 
 DUPLICATE_POST_CLEANUP_SQL = """
-SELECT post_id, b.created_at, b.source, b.text, b.user_id, b.verified, b.followers_count, b.lang, n_copies
+SELECT post_id, timezone('UTC', b.created_at) AS created_at, b.source, b.text, b.user_id, b.verified, b.followers_count, b.lang, n_copies
 FROM (SELECT post_id, count(*) AS n_copies,
              arg_max({'created_at': created_at, 'source': source, 'text': text, 'user_id': "user".user_id,
                       'verified': "user".verified, 'followers_count': "user".followers_count, 'lang': lang},

@@ -26,10 +26,11 @@ from postlens.sources import tables
 DEFAULT_AS_OF = "2024-03-02 00:00:00"
 
 # DuckDB: hashtag tokens of post_arrivals, and their 10-minute panes.
-TOKENS_SQL = """SELECT seq, ts, tag FROM (
+# Timestamps are returned as UTC wall-clock values without a zone, as Spark returns them.
+TOKENS_SQL = """SELECT seq, timezone('UTC', ts) AS ts, tag FROM (
   SELECT seq, ts, unnest(string_split(text, ' ')) AS tag FROM post_arrivals WHERE text IS NOT NULL)
 WHERE starts_with(tag, '#')"""
-PANES_SQL = f"""SELECT to_timestamp((epoch_us(ts) // 600000000) * 600) AS pane_start, tag, count(*) AS n
+PANES_SQL = f"""SELECT make_timestamp((epoch_us(ts) // 600000000) * 600000000) AS pane_start, tag, count(*) AS n
 FROM ({TOKENS_SQL}) GROUP BY 1, 2"""
 SLIDING_SQL = f"""SELECT pane_start - k * INTERVAL 10 MINUTE AS window_start,
        pane_start - k * INTERVAL 10 MINUTE + INTERVAL 12 HOUR AS window_end, tag, sum(n) AS n
@@ -50,7 +51,7 @@ def archive_path_keys(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.select("seq", timekeys.archive_file_path(F.col("ts")).alias("file_path"))
 
 
-ARCHIVE_PATH_KEYS_SQL = """SELECT seq, strftime(ts, 'archive_%Y_%m_%d/%m/%d/%H/%M.json') AS file_path
+ARCHIVE_PATH_KEYS_SQL = """SELECT seq, strftime(timezone('UTC', ts), 'archive_%Y_%m_%d/%m/%d/%H/%M.json') AS file_path
 FROM post_arrivals"""
 
 
@@ -60,7 +61,7 @@ def half_day_label(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.select("seq", timekeys.half_day_label(F.col("ts")).alias("label"))
 
 
-HALF_DAY_LABEL_SQL = """SELECT seq, strftime(ts, '%Y-%m-%d') ||
+HALF_DAY_LABEL_SQL = """SELECT seq, strftime(timezone('UTC', ts), '%Y-%m-%d') ||
   CASE WHEN epoch_us(ts) % 86400000000 > 43200000000 THEN '-evening' ELSE '-morning' END AS label
 FROM post_arrivals"""
 
@@ -73,7 +74,7 @@ def stream_hashtag_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "ts", (F.col("p") + 1).cast("int").alias("pos"), "tag")
 
 
-STREAM_HASHTAG_TOKENS_SQL = """SELECT seq, ts, CAST(pos AS INT) AS pos, tag FROM (
+STREAM_HASHTAG_TOKENS_SQL = """SELECT seq, timezone('UTC', ts) AS ts, CAST(pos AS INT) AS pos, tag FROM (
   SELECT seq, ts, generate_subscripts(string_split(text, ' '), 1) AS pos, unnest(string_split(text, ' ')) AS tag
   FROM post_arrivals WHERE text IS NOT NULL) WHERE starts_with(tag, '#')"""
 
@@ -143,7 +144,7 @@ def emerging_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 
 EMERGING_HASHTAGS_SQL = f"""WITH t AS ({TOKENS_SQL}),
 f AS (SELECT tag, min(ts) AS first_ts, count(*) AS n_total FROM t GROUP BY tag)
-SELECT f.tag, to_timestamp((epoch_us(f.first_ts) // 600000000) * 600) AS first_pane_start, f.first_ts,
+SELECT f.tag, make_timestamp((epoch_us(f.first_ts) // 600000000) * 600000000) AS first_pane_start, f.first_ts,
   (SELECT count(*) FROM t WHERE t.tag = f.tag
      AND epoch_us(t.ts) // 600000000 = epoch_us(f.first_ts) // 600000000) AS n_first_pane,
   f.n_total
@@ -165,8 +166,8 @@ def trending_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
 
 TRENDING_AS_OF_SQL = f"""SELECT tag, count(*) AS n,
   CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INT) AS rank
-FROM ({TOKENS_SQL}) WHERE ts >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL 12 HOUR
-  AND ts < TIMESTAMPTZ '{DEFAULT_AS_OF}+00' GROUP BY tag"""
+FROM ({TOKENS_SQL}) WHERE ts >= TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 12 HOUR
+  AND ts < TIMESTAMP '{DEFAULT_AS_OF}' GROUP BY tag"""
 
 
 def tag_counts_without_hash(token_df: DataFrame, group_cols=()) -> DataFrame:
@@ -255,7 +256,7 @@ def half_day_snapshot_history(spark: SparkSession, folder: str, table_path: str
 HALF_DAY_SNAPSHOT_HISTORY_SQL = f"""SELECT
   strftime(e, '%Y-%m-%d') || CASE WHEN epoch_us(e) % 86400000000 > 43200000000 THEN '-evening' ELSE '-morning' END
     AS snapshot_label, tag, count(*) AS n
-FROM (SELECT to_timestamp(((epoch_us(ts) - 21600000000) // 43200000000) * 43200 + 64800) AS e, tag
+FROM (SELECT make_timestamp(((epoch_us(ts) - 21600000000) // 43200000000) * 43200000000 + 64800000000) AS e, tag
       FROM ({TOKENS_SQL}))
 GROUP BY 1, 2"""
 
@@ -284,7 +285,7 @@ def late_row_audit(spark: SparkSession, folder: str, allowed_delay_minutes: int
     return flagged.where("late").select("seq", "ts", lag.alias("lag_seconds"))
 
 
-LATE_ROW_AUDIT_SQL = """SELECT seq, ts, (epoch_us(prev_max) - epoch_us(ts)) // 1000000 AS lag_seconds
+LATE_ROW_AUDIT_SQL = """SELECT seq, timezone('UTC', ts) AS ts, (epoch_us(prev_max) - epoch_us(ts)) // 1000000 AS lag_seconds
 FROM (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
       FROM post_arrivals)
 WHERE epoch_us(prev_max) - epoch_us(ts) > 600000000"""

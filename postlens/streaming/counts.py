@@ -108,7 +108,7 @@ STREAM_PLATFORM_COUNTS_SQL = """SELECT CASE WHEN source IS NULL THEN NULL
   ELSE 'web' END AS platform, lang, count(*) AS n
 FROM post_arrivals GROUP BY 1, 2"""
 
-STREAM_WORD_WINDOW_COUNTS_SQL = """SELECT date_trunc('hour', ts) AS window_start, word, count(*) AS n
+STREAM_WORD_WINDOW_COUNTS_SQL = """SELECT date_trunc('hour', timezone('UTC', ts)) AS window_start, word, count(*) AS n
 FROM (SELECT ts, unnest(regexp_extract_all(lower(text), '[a-z0-9'']+')) AS word FROM post_arrivals
       WHERE text IS NOT NULL)
 GROUP BY 1, 2"""

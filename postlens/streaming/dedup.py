@@ -77,5 +77,5 @@ def stream_post_dedup(spark: SparkSession, folder: str, root: str | None = None)
     return spark.read.schema(TABLE).parquet(f"{root}/table").select(*OUTPUT_COLUMNS)
 
 
-STREAM_POST_DEDUP_SQL = """SELECT post_id, seq, ts, user_id, lang, source, text FROM post_arrivals
+STREAM_POST_DEDUP_SQL = """SELECT post_id, seq, timezone('UTC', ts) AS ts, user_id, lang, source, text FROM post_arrivals
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY seq) = 1"""

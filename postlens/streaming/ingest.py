@@ -63,5 +63,5 @@ def compact_capture_folder(spark: SparkSession, capture_root: str, root: str | N
     return spark.read.parquet(f"{root}/table").select(*COMPACTED_COLUMNS)
 
 
-ARRIVAL_STREAM_INGEST_SQL = """SELECT seq, ts, post_id, user_id, lang, source, text,
-  CAST(ts AS DATE) AS date, CAST(hour(ts) AS INT) AS hour FROM post_arrivals"""
+ARRIVAL_STREAM_INGEST_SQL = """SELECT seq, timezone('UTC', ts) AS ts, post_id, user_id, lang, source, text,
+  CAST(timezone('UTC', ts) AS DATE) AS date, CAST(hour(timezone('UTC', ts)) AS INT) AS hour FROM post_arrivals"""
