@@ -57,7 +57,8 @@ def _partition_summary(counters: int):
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or total == 0:
             return
-        counts = counts.sort_values(ascending=False)
+        # Count descending, then tag, with a stable sort: a retried task emits the same summary.
+        counts = counts.sort_index(kind="mergesort").sort_values(ascending=False, kind="mergesort")
         cut = int(counts.iloc[counters]) if len(counts) > counters else 0
         kept = counts.iloc[:counters] - cut
         kept = kept[kept > 0]
