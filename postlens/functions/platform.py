@@ -30,3 +30,13 @@ def classify_platform(source: Column) -> Column:
             .when(_contains_any(lowered, IOS_KEYWORDS), F.lit("ios"))
             .when(_contains_any(lowered, ANDROID_KEYWORDS), F.lit("android"))
             .otherwise(F.lit("web")))
+
+
+def app_name(source: Column) -> Column:
+    """The client's name: the text of an HTML anchor source, else the source itself, trimmed.
+
+    ``<a href="...">Chirply for iPhone</a>`` and ``  Chirply for iPhone `` both
+    give ``Chirply for iPhone``; null stays null.
+    """
+    anchor = r"(?s)^\s*<a\b[^>]*>(.*)</a>\s*$"
+    return F.trim(F.when(source.rlike(anchor), F.regexp_extract(source, anchor, 1)).otherwise(source))

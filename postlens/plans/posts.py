@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions import tokens
-from postlens.functions.platform import classify_platform
+from postlens.functions.platform import app_name, classify_platform
 from postlens.functions.timekeys import HOUR_US, floor_ts
 from postlens.operators import cooccurrence, dedup, langid, reports
 from postlens.operators.topk import top_n, top_with_ties
@@ -375,3 +375,16 @@ def language_identifier(spark: SparkSession, folder: str) -> DataFrame:
     else:
         log.info("language identifier held-out accuracy %.4f", score)
     return model.predict(targets)
+
+
+def client_app_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per client app name (anchor text of HTML sources, trimmed) and its platform."""
+    posts = tables.posts(spark, folder).where(F.col("source").isNotNull())
+    named = posts.select(app_name(F.col("source")).alias("app"), classify_platform(F.col("source")).alias("platform"))
+    return named.groupBy("app", "platform").agg(F.count(F.lit(1)).alias("n"))
+
+
+CLIENT_APP_COUNTS_SQL = f"""SELECT trim(CASE WHEN regexp_matches(source, '(?s)^\\s*<a\\b[^>]*>(.*)</a>\\s*$')
+                 THEN regexp_extract(source, '(?s)^\\s*<a\\b[^>]*>(.*)</a>\\s*$', 1) ELSE source END) AS app,
+       {PLATFORM_CASE_SQL} AS platform, count(*) AS n
+FROM posts WHERE source IS NOT NULL GROUP BY 1, 2"""

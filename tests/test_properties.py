@@ -475,3 +475,12 @@ def test_language_identifier_predicts_blanked_labels(spark):
     scored = model.predict(targets).join(truth, "post_id")
     accuracy = scored.agg(F.avg((F.col("predicted") == F.col("truth")).cast("double"))).first()[0]
     assert accuracy >= 0.95
+
+
+def test_compacted_reads_prune_partitions(spark):
+    folder = data_folder(SMALL)
+    table = tempfile.mkdtemp(prefix="pruned-")
+    hour = archive.archive_hour_compaction(spark, folder, "2024-03-01", 5, table_path=table)
+    plan = hour._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "(hour#" in plan
+    assert hour.count() == hour.where("hour = 5").count()
