@@ -222,26 +222,51 @@ def json_array_roundtrip(spark: SparkSession, folder: str, export_path: str | No
     return back.select("id", "text", "source", "lang")
 
 
+def notice_ids(lines: DataFrame) -> DataFrame:
+    """Distinct post ids named by delete notices (``delete.status.id``, however spaced)."""
+    named = lines.select(capture.parse_delete_notice(F.col("value")).alias("id"))
+    return named.where(F.col("id").isNotNull()).distinct()
+
+
+def post_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are JSON objects with an integer ``id`` and no ``delete`` key, with path keys."""
+    keyed = with_path_keys(lines)
+    keys = capture.object_keys(F.col("value"))
+    parsed = keyed.select("line_id", "file_path", "date", "hour", "value", keys.alias("keys"),
+                          capture.parse_post(F.col("value")).getField("id").alias("id"))
+    return (parsed.where(F.col("keys").isNotNull() & ~F.array_contains("keys", "delete") & F.col("id").isNotNull())
+            .select("line_id", "id", "file_path", "value", "date", "hour"))
+
+
 def delete_notice_purge(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Post lines whose id no delete notice names; affected partitions are rewritten.
+    """Post lines whose id no delete notice names, written partitioned by date and hour.
 
-    Notices are matched by ``delete.status.id`` wherever the key stands.  The
-    notice ids are made distinct before the anti join on id.
+    Notices are matched by ``delete.status.id`` wherever the key stands; their
+    ids are made distinct before the anti join on id.
     """
-    lines = with_path_keys(tables.archive_lines(spark, folder))
-    keys = capture.object_keys(F.col("value"))
-    parsed = lines.select("line_id", "file_path", "date", "hour", "value", keys.alias("keys"),
-                          capture.parse_post(F.col("value")).getField("id").alias("id"),
-                          capture.parse_delete_notice(F.col("value")).alias("deleted_id"))
-    notices = parsed.where(F.col("deleted_id").isNotNull()).select(F.col("deleted_id").alias("id")).distinct()
-    post_lines = parsed.where(F.col("keys").isNotNull() & ~F.array_contains("keys", "delete")
-                              & F.col("id").isNotNull())
-    remaining = post_lines.join(notices, "id", "left_anti")
+    lines = tables.archive_lines(spark, folder)
+    remaining = post_lines(lines).join(notice_ids(lines), "id", "left_anti")
     path = table_path or run_dir(spark, "purged_archive")
-    write_partitioned(remaining.select("line_id", "id", "file_path", "value", "date", "hour"), path, ["date", "hour"])
+    write_partitioned(remaining, path, ["date", "hour"])
     return spark.read.parquet(path).select("line_id", "id", "file_path")
 
 
+def purge_partitions(spark: SparkSession, table_path: str, notices: DataFrame) -> DataFrame:
+    """Rewrite, in a post-line table, only the (date, hour) partitions holding a post that ``notices`` names.
+
+    ``notices`` has an ``id`` column.  The kept rows of those partitions are
+    checkpointed before the overwrite, since the job reads the table it
+    replaces; other partitions are not touched.
+    """
+    table = spark.read.parquet(table_path)
+    ids = notices.select("id").distinct()
+    affected = table.join(ids, "id", "left_semi").select("date", "hour").distinct()
+    kept = (table.join(affected, ["date", "hour"], "left_semi").join(ids, "id", "left_anti")
+            .select("line_id", "id", "file_path", "value", "date", "hour").checkpoint())
+    write_partitioned(kept, table_path, ["date", "hour"])
+    return spark.read.parquet(table_path).select("line_id", "id", "file_path")
+
+
 def archive_hour_reports(spark: SparkSession, folder: str, date: str = "2024-03-01", hour: int = 0,
                          out_root: str | None = None) -> DataFrame:
     """One archived hour to the five count reports: compact, parse, count, write report files."""
@@ -253,9 +278,17 @@ def archive_hour_reports(spark: SparkSession, folder: str, date: str = "2024-03-
     return counts
 
 
-def hourly_report_history(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """The five reports for every archived (date, hour) at once, written partitioned by date and hour."""
+def hourly_report_history(spark: SparkSession, folder: str, table_path: str | None = None,
+                          dates=None, hours=None) -> DataFrame:
+    """The five reports for every archived (date, hour) at once, written partitioned by date and hour.
+
+    ``dates`` and ``hours`` restrict a re-run; only the hours it computes are
+    replaced in the table.
+    """
     kept = kept_lines(tables.archive_lines(spark, folder))
+    cond = path_filter(dates, hours)
+    if cond is not None:
+        kept = kept.where(cond)
     counts = reports.report_counts(parsed_posts(kept, keep=("date", "hour")), keep=("date", "hour"))
     path = table_path or run_dir(spark, "hourly_reports")
     write_partitioned(counts.select("report", "key", "n", "date", "hour"), path, ["date", "hour"])

@@ -484,3 +484,28 @@ def test_compacted_reads_prune_partitions(spark):
     plan = hour._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan and "(hour#" in plan
     assert hour.count() == hour.where("hour = 5").count()
+
+
+def test_purge_rewrites_only_affected_partitions(spark):
+    folder = data_folder(SMALL)
+    table = f"{tempfile.mkdtemp(prefix='post-lines-')}/table"
+    lines = tables.archive_lines(spark, folder)
+    posts_ = archive.post_lines(lines)
+    posts_.write.partitionBy("date", "hour").parquet(table)
+    victim = posts_.orderBy("line_id").first()
+    before = {p for p in glob.glob(f"{table}/date=*/hour=*/*.parquet")}
+    after = archive.purge_partitions(spark, table, spark.createDataFrame([(victim.id,)], "id bigint"))
+    assert victim.id not in {r.id for r in after.collect()}
+    assert after.count() == posts_.where(F.col("id") != victim.id).count()
+    untouched = {p for p in glob.glob(f"{table}/date=*/hour=*/*.parquet")} & before
+    hour_dir = f"date={victim.date.isoformat()}/hour={victim.hour}/"
+    assert untouched and all(hour_dir not in p for p in untouched)
+
+
+def test_hourly_history_rerun_replaces_only_that_hour(spark):
+    folder = data_folder(SMALL)
+    table = tempfile.mkdtemp(prefix="hourly-")
+    full = sorted(tuple(r) for r in archive.hourly_report_history(spark, folder, table).collect())
+    again = sorted(tuple(r) for r in archive.hourly_report_history(spark, folder, table, dates=["2024-03-01"],
+                                                                   hours=[3]).collect())
+    assert again == full
