@@ -319,3 +319,7 @@ tags AS (SELECT date, hour, 'hashtag', t->>'text', count(*) FROM (
 langs AS (SELECT date, hour, 'lang', lang, count(*) FROM f WHERE lang IS NOT NULL GROUP BY 1, 2, 4)
 SELECT * FROM src UNION ALL SELECT * FROM words UNION ALL SELECT * FROM ver
 UNION ALL SELECT * FROM tags UNION ALL SELECT * FROM langs"""
+
+
+ARCHIVE_HOUR_REPORTS_SQL = f"""SELECT report, key, n FROM ({HOURLY_REPORT_HISTORY_SQL}) h(date, hour, report, key, n)
+WHERE date = DATE '2024-03-01' AND hour = 0"""

@@ -509,3 +509,34 @@ def test_hourly_history_rerun_replaces_only_that_hour(spark):
     again = sorted(tuple(r) for r in archive.hourly_report_history(spark, folder, table, dates=["2024-03-01"],
                                                                    hours=[3]).collect())
     assert again == full
+
+
+def test_trending_without_bots_brute_force(spark):
+    folder = data_folder("sf0.01")
+    bots = {r.user_id for r in trending.bot_like_author_flags(spark, folder).where("is_bot_like").collect()}
+    assert bots
+    counts = Counter()
+    for user_id, ts, text in duck(folder).execute(
+            "SELECT user_id, timezone('UTC', ts), text FROM post_arrivals "
+            "WHERE ts >= TIMESTAMPTZ '2024-03-01 12:00:00+00' AND ts < TIMESTAMPTZ '2024-03-02 00:00:00+00'").fetchall():
+        if user_id in bots or text is None:
+            continue
+        counts.update(p for p in text.split(" ") if p.startswith("#"))
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    expected = [(tag, n, i + 1) for i, (tag, n) in enumerate(ranked)]
+    got = sorted(((r.tag, r.n, r["rank"]) for r in trending.trending_without_bots(spark, folder).collect()),
+                 key=lambda x: x[2])
+    assert got == expected
+
+
+def test_stream_refresh_leaderboards_brute_force(spark):
+    from postlens.streaming import trending as stream_trending
+    folder = data_folder(SMALL)
+    streamed = defaultdict(dict)
+    for r in stream_trending.stream_refresh_leaderboards(spark, folder).collect():
+        streamed[r.refresh_end][r.letter] = (r.hits, r.tags)
+    newest = max(ts.replace(tzinfo=None) for (ts,) in duck(folder).execute("SELECT ts FROM post_arrivals").fetchall())
+    end = pane_of(newest) + timedelta(minutes=10)
+    assert list(streamed) == [end]
+    counts = Counter(t[1:] for _, ts, t in arrival_tokens_py(folder) if end - timedelta(hours=12) <= ts < end)
+    assert streamed[end] == leaders(counts.items())

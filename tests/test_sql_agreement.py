@@ -45,6 +45,7 @@ CASES = {
                                       archive.ARCHIVE_DAY_SAMPLE_COMPACTION_SQL),
     "archive_full_compaction": (archive.archive_full_compaction, archive.ARCHIVE_FULL_COMPACTION_SQL),
     "hourly_report_history": (archive.hourly_report_history, archive.HOURLY_REPORT_HISTORY_SQL),
+    "archive_hour_reports": (archive.archive_hour_reports, archive.ARCHIVE_HOUR_REPORTS_SQL),
     "snapshot_parse": (snapshots.snapshot_parse, snapshots.SNAPSHOT_PARSE_SQL),
     "letter_bucket": (snapshots.letter_bucket, snapshots.LETTER_BUCKET_SQL),
     "snapshot_letter_leaderboard": (snapshots.snapshot_letter_leaderboard, snapshots.SNAPSHOT_LETTER_LEADERBOARD_SQL),
