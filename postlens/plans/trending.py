@@ -206,7 +206,9 @@ def stream_leaderboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     tokens = arrival_tokens(spark, folder)
     panes = windows.pane_counts(tokens.where(F.col("tag").rlike("^#[A-Za-z]")))
     sliding = windows.sliding_counts(panes)
-    bounds = windows.pane_counts(tokens).agg(F.min("pane_start").alias("lo"), F.max("pane_start").alias("hi"))
+    first_last = tokens.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    bounds = first_last.select(timekeys.floor_ts(F.col("lo"), timekeys.PANE_US).alias("lo"),
+                               timekeys.floor_ts(F.col("hi"), timekeys.PANE_US).alias("hi"))
     pane = timekeys.PANE_US
     ends = bounds.select(F.explode(F.sequence(
         F.unix_micros("lo") + F.lit(pane), F.unix_micros("hi") + F.lit(pane), F.lit(pane))).alias("e"))
