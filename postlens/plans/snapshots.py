@@ -88,14 +88,15 @@ def snapshot_letter_leaderboard(spark: SparkSession, folder: str, out_root: str
     """Per snapshot, the leading tag(s) of each letter; writes the 26-line files.
 
     The leaderboards are checkpointed once, then written as CSV files stamped
-    with the run time and optionally printed as display lines.
+    with the run time and optionally printed as display lines.  Printing pulls
+    one sorted partition at a time, so the driver never holds every snapshot.
     """
     boards = leaderboards(tables.snapshot_lines(spark, folder)).checkpoint()
     publish_leaderboard_files(boards, [out_root or run_dir(spark, "leaderboards")])
     if show:
         for row in (boards.select("snapshot_name", "letter", display_line(F.col("letter"), F.col("hits"),
                                                                        F.col("tags")).alias("line"))
-                    .orderBy("snapshot_name", "letter").collect()):
+                    .orderBy("snapshot_name", "letter").toLocalIterator()):
             print(row.snapshot_name, row.line)
     return boards
 
