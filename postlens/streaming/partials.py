@@ -4,7 +4,9 @@ Each micro-batch aggregates only its own rows and writes them into the
 ``batch_id=<id>`` partition of a table with dynamic overwrite.  A batch that
 is replayed after a failure rewrites the same partition, so no row is lost or
 counted twice, and nothing is held in a state store.  Readers sum the
-partials over all batches; ``compact_partials`` folds old batches together.
+partials over all batches; batches are never folded together, because with
+plain Parquet folders the fold and the removal of what it folded cannot be
+made one step.
 """
 
 from __future__ import annotations
