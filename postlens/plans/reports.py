@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import reports
-from postlens.operators.reports import REPORTS as REPORT_NAMES
 from postlens.operators.topk import ranked_within
 from postlens.plans.posts import PLATFORM_CASE_SQL
 from postlens.session import run_dir
@@ -40,16 +39,16 @@ def ranked_lines(counts: DataFrame) -> DataFrame:
 
 
 def write_line_files(lines: DataFrame, root: str) -> None:
-    """Write ``(report, line)`` rows as one text file set per report, ``root/<report>/part-*``.
+    """Write ``(report, line)`` rows as one text file set per report, ``root/report=<report>/part-*``.
 
-    ``lines`` should be materialised (checkpointed) since each report reads it.
+    All five reports are written by one job that reads ``lines`` once; each
+    task writes a file into every report folder it holds rows for.
     """
-    for report in REPORT_NAMES:
-        lines.where(F.col("report") == report).select("line").write.mode("overwrite").text(f"{root}/{report}")
+    lines.select("line", "report").write.mode("overwrite").partitionBy("report").text(root)
 
 
 def write_report_files(counts: DataFrame, root: str) -> None:
-    """One set of ``key, count`` text files per report under ``root/<report>/``."""
+    """One set of ``key, count`` text files per report under ``root/report=<report>/``."""
     write_line_files(report_lines(counts), root)
 
 

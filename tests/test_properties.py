@@ -381,10 +381,10 @@ def test_count_report_files_hold_the_lines(spark):
     out = tempfile.mkdtemp(prefix="count-reports-")
     lines = reports.count_report_files(spark, folder, out_root=out).collect()
     on_disk = Counter()
-    for name in glob.glob(f"{out}/*/part-*"):
+    for name in glob.glob(f"{out}/report=*/part-*"):
         if name.endswith(".crc"):
             continue
-        report = re.search(r"/([a-z]+)/part-", name).group(1)
+        report = re.search(r"/report=([a-z]+)/part-", name).group(1)
         with open(name, encoding="utf-8") as handle:
             on_disk.update((report, line) for line in handle.read().split("\n") if line)
     assert sorted(on_disk) == sorted({(r.report, r.line) for r in lines})
