@@ -35,20 +35,26 @@ def pair_counts(posts: DataFrame) -> DataFrame:
     return pair_rows(tag_sets(posts)).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(node, component)``: the smallest node of each connected group, by label propagation.
 
     Each round takes the smallest label among a node and its neighbours, then
     jumps each label to its own label (pointer jumping), which shortens long
     chains quickly.  A round is one checkpointed pass that also marks changed
-    labels; the loop stops when a round changes none.  A node with many
+    labels; the loop stops when a round changes none.  ``max_rounds`` only
+    guards against a runaway job: reaching it without converging is an error,
+    never a partial answer.  A node with many
     edges (a very common tag) is one join key on the edge side only, so
     adaptive skew handling can split it.
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"labels did not converge within {max_rounds} rounds")
+        rounds += 1
         offered = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("cand"), F.lit(None).cast("string").alias("old"))
         own = labels.select("node", F.col("label").alias("cand"), F.col("label").alias("old"))
@@ -66,11 +72,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels.select("node", F.col("label").alias("component"))
 
 
+def star_edges(sets: DataFrame) -> DataFrame:
+    """``(a, b)``: each post's smallest tag linked to each of its other tags.
+
+    A post with k tags gives k - 1 edges that connect the same tags as its
+    k(k-1)/2 pairs, which is all that connected groups need.
+    """
+    first = F.col("tags").getItem(0)
+    others = F.slice(F.col("tags"), 2, F.size("tags"))
+    return sets.where(F.size("tags") >= 2).select(first.alias("a"), F.explode(others).alias("b"))
+
+
 def cooccurrence_components(posts: DataFrame) -> DataFrame:
     """``(tag, component, size)`` over the entity-hashtag graph of the posts."""
     sets = tag_sets(posts)
     nodes = sets.select(F.explode("tags").alias("node")).distinct()
-    edges = pair_rows(sets).distinct().select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"))
+    edges = star_edges(sets).distinct()
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")

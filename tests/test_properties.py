@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from support import data_folder, duck
 from postlens.functions.leaderboard_text import LETTERS
+from postlens.operators.cooccurrence import connected_components
 from postlens.operators.ordering import global_row_number, prefix_max_before
 from postlens.plans import archive, posts, reports, snapshots, trending
 from postlens.sources import tables
@@ -97,8 +98,9 @@ def test_text_length_quantiles_rank_bounds(spark):
             assert (values < v).sum() <= (q + 0.01) * n
 
 
-def test_cooccurrence_components_match_union_find(spark):
-    folder = data_folder(SMALL)
+@pytest.mark.parametrize("scale", [SMALL, "odd"])
+def test_cooccurrence_components_match_union_find(spark, scale):
+    folder = data_folder(scale)
     parent = {}
 
     def find(x):
@@ -124,6 +126,20 @@ def test_cooccurrence_components_match_union_find(spark):
     assert got == expected
 
 
+def test_components_of_a_long_chain_converge(spark):
+    # A path 0 - 1 - ... - 63 written in a scrambled order, plus an isolated node and a separate pair.
+    order = [(i * 37) % 63 for i in range(63)]
+    edges = [(f"n{i:02d}", f"n{i + 1:02d}") for i in order] + [("x1", "x2")]
+    nodes = [f"n{i:02d}" for i in range(64)] + ["alone", "x1", "x2"]
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame(edges, "a string, b string")).collect()}
+    assert got == {**{f"n{i:02d}": "n00" for i in range(64)}, "alone": "alone", "x1": "x1", "x2": "x1"}
+    with pytest.raises(RuntimeError):
+        connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                             spark.createDataFrame(edges, "a string, b string"), max_rounds=1)
+
+
 def test_language_identifier_held_out_accuracy(spark):
     folder = data_folder("sf0.01")
     model, score, targets = posts.language_identifier_model(tables.posts(spark, folder))
