@@ -9,7 +9,7 @@ more repetition for the part that is left.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.tables import documents, written
@@ -77,53 +77,70 @@ def draw_limits(slim: DataFrame, targets: DataFrame) -> DataFrame:
     return limits.select("source_no", F.col("prefix").alias("limit"), (F.col("left") / F.col("bin_size")).alias("part"))
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 17, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: ``size``, ``source_size``, ``target``, ``copies`` and ``taken``.
+def _draw(seed: int, id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
 
-    ``weights`` has one row per source with a positive ``weight``; there are as
-    many as a mixture names, so the table is small.  ``taken`` counts the words
-    the mix takes from a document: its whole repetitions and, for the one
-    document of a source at which the target is reached, the leading part of
-    one more.  ``copies`` rounds that to whole documents.  A source's taken
-    words differ from its target by rounding alone.
 
-    Null texts and texts without words have size 0 and take 0 words; they are
-    copied as often as their neighbours in the draw.  Null is a source like any
-    other.  Rows that agree in id and text share one draw.  An empty table
-    gives no rows, and other columns are ignored.
+def plan_mix(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 17, id_col: str = "doc_id",
+             text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+    """The sizes and draws of all documents, and one row per source that decides how often each is taken.
+
+    ``weights`` has one row per source with a positive ``weight``; there are as
+    many as a mixture names, so the table is small.
     """
     names = weights.select(F.col(source_col).alias("source"), "weight")
     names = written(names.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))),
                     "mixing")
-    text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("doc_source"),
-                       F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-                       F.xxhash64(F.lit(seed), F.col(id_col), text).alias("draw"))
+                       F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+                       _draw(seed, id_col, text_col).alias("draw"))
     slim = written(rows.join(F.broadcast(names), F.col("doc_source").eqNullSafe(F.col("source")))
                    .select("id", "source_no", "size", "draw"), "mixing")
     sources = slim.groupBy("source_no").agg(F.sum("size").alias("source_size")).join(F.broadcast(names), "source_no")
     targets = written(fill_targets(sources, max_epochs), "mixing")
-    limits = targets.join(draw_limits(slim, targets), "source_no", "left")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    below = F.col("draw") < F.col("limit")
-    at = F.col("draw") == F.col("limit")
-    more = F.when(below, F.col("size")).when(at, F.floor(F.col("size") * F.col("part"))).otherwise(0)
-    copied = below | (at & (F.col("part") >= 0.5))
-    return slim.join(F.broadcast(limits), "source_no").select(
+    return slim, written(targets.join(draw_limits(slim, targets), "source_no", "left").withColumn("whole", whole), "mixing")
+
+
+def _copies() -> Column:
+    """Whole repetitions of a document; that at the limit counts if at least half of it is taken."""
+    more = (F.col("draw") < F.col("limit")) | ((F.col("draw") == F.col("limit")) & (F.col("part") >= 0.5))
+    return (F.col("whole") + F.when(more, 1).otherwise(0)).cast("int")
+
+
+def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 17, id_col: str = "doc_id",
+        text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """One row per document: ``size``, ``source_size``, ``target``, ``copies`` and ``taken``.
+
+    ``taken`` counts the words the mix takes from a document: its whole
+    repetitions and, for the one document of a source at which the target is
+    reached, the leading part of one more.  ``copies`` rounds that to whole
+    documents.  A source's taken words differ from its target by rounding alone.
+
+    Null texts and texts without words have size 0 and take 0 words; they are
+    copied as often as their neighbours in the draw.  Null is a source like any
+    other.  Rows that agree in id and text share one draw.  An empty table
+    gives no rows, and other columns are ignored.
+    """
+    slim, plan = plan_mix(docs, weights, max_epochs, seed, id_col, text_col, source_col)
+    more = (F.when(F.col("draw") < F.col("limit"), F.col("size"))
+            .when(F.col("draw") == F.col("limit"), F.floor(F.col("size") * F.col("part"))).otherwise(0))
+    return slim.join(F.broadcast(plan), "source_no").select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-        (whole + F.when(copied, 1).otherwise(0)).cast("int").alias("copies"),
-        (whole * F.col("size") + more).cast("long").alias("taken"), "draw")
-
-
-def mixed_documents(docs: DataFrame, weights: DataFrame, seed: int = 17) -> DataFrame:
-    """The documents of the mixture themselves: each row as often as it is copied."""
-    copies = (mix(docs, weights, seed=seed).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("_id"), F.col("draw").alias("_draw")).agg(F.max("copies").alias("_copies")))
-    drawn = docs.withColumn("_draw", F.xxhash64(F.lit(seed), F.col("doc_id"), F.coalesce("text", F.lit(""))))
-    return (drawn.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (drawn["_draw"] == copies["_draw"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+        _copies().alias("copies"), (F.col("whole") * F.col("size") + more).cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 17) -> DataFrame:
+    """The documents of the mixture themselves: each row of ``docs`` as often as it is copied.
+
+    Texts aren't shuffled: the small plan goes to where they are.
+    """
+    _, plan = plan_mix(docs, weights, max_epochs, seed)
+    plan = plan.select(F.col("source").alias("_source"), "whole", "limit", "part")
+    drawn = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_of"), _draw(seed, "doc_id", "text").alias("draw"))
+    return (drawn.join(F.broadcast(plan), F.col("_of").eqNullSafe(F.col("_source")))
+            .withColumn("_copies", _copies()).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
