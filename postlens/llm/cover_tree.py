@@ -55,7 +55,7 @@ class Links:
         self.least = ids.copy()
 
 
-def _record(linked: np.ndarray, a: Links, rows: np.ndarray, b: Links, columns: np.ndarray, once: bool) -> None:
+def record(linked: np.ndarray, a: Links, rows: np.ndarray, b: Links, columns: np.ndarray, once: bool) -> None:
     """Add a block of links; labels spread until each connected part of the block knows its smallest id."""
     a.count[rows] += linked @ b.weights[columns]
     if not once:
@@ -106,4 +106,4 @@ def join(left: np.ndarray, a: Links, right: np.ndarray, b: Links, cosine: float)
                     if once:
                         linked &= a.ids[rows][:, None] != b.ids[columns]
                     if linked.any():
-                        _record(linked, a, rows, b, columns, once)
+                        record(linked, a, rows, b, columns, once)

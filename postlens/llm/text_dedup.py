@@ -2,14 +2,15 @@
 
 1. Every text becomes its set of shingles; documents with equal sets form a
    class, and only one of each class goes on.
-2. 128 universal hash minima of a set make 32 band keys of four.  Two sets with
-   a similarity of 0.8 share no key once in 20 million times.
+2. 160 universal hash minima of a set make 32 band keys of five.  Two sets with
+   a similarity of 0.8 share no key three times in a million.
 3. In a bucket of equal keys each class is held against the smallest one there,
-   so a bucket of any size gives no more pairs than it has members.
+   its hub, so a bucket of any size gives no more pairs than it has members.
 4. Pairs whose signatures rule out the threshold go; the others are confirmed on
    their full sets, and the links give components.
-5. Where a bucket still has several components, pairs across them are tried too,
-   but for those that the triangle inequality of the Jaccard distance excludes.
+5. Documents with the same hub that are still in different components are tried
+   among each other: as pairs where there are few, and in blocks that are
+   compared as a whole, and report only what is linked, where there are many.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
+from postlens.llm.cover_tree import Links, record
 from postlens.llm.tables import documents, written
 from postlens.llm.text_arrays import lowered, mixed, span_hashes, text_blocks, word_bounds
 
-BANDS, BAND_ROWS = 32, 4
+BANDS, BAND_ROWS = 32, 5
 MINIMA = BANDS * BAND_ROWS
 #: Percent of the union that linked documents share at least.
 LINKED_PERCENT = 80
@@ -33,6 +35,9 @@ LINKED_PERCENT = 80
 LEAST_AGREEMENT = 0.6
 #: Pairs with the same first document that one task compares in a row.
 PAIRS_TOGETHER = 200
+#: Documents with one hub up to which their pairs are listed; beyond it they are compared in blocks.
+MOST_LISTED = 32
+BLOCK_DOCUMENTS = 256
 SKETCH = "id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 PAIRED = "hub long, id long, linked boolean, distance double"
 
@@ -131,7 +136,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     degrees = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PAIRS_TOGETHER).alias("parts"))
     dealt = pairs.join(degrees, "hub").select("hub", "id", F.pmod(F.xxhash64("id"), "parts").alias("part"))
     own = degrees.select("hub", F.col("hub").alias("id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return (docs.join(dealt.union(own), "id").repartition("hub", "part")
+    return (docs.join(dealt.union(own).hint("merge"), "id").repartition("hub", "part")
             .sortWithinPartitions("hub", "part", F.col("id") != F.col("hub"))
             .select("hub", "id", "text").mapInArrow(compare, PAIRED))
 
@@ -153,14 +158,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .dropDuplicates(["id"]).select("id", "signature", "bands"), "text-dedup")
     in_band = leaders.select("id", F.explode("bands").alias("band"))
     hubs = in_band.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    buckets = written(in_band.join(hubs.select("band", "hub"), "band"), "text-dedup")
-    pairs = buckets.where("id != hub").select("hub", "id").distinct()
+    pairs = written(in_band.join(hubs.select("band", "hub"), "band").where("id != hub").select("hub", "id").distinct(), "text-dedup")
     found = written(confirmed(written(plausible(pairs, leaders), "text-dedup"), texts), "text-dedup")
     links = found.where("linked").select("hub", "id")
     groups = written(connected_components(links), "text-dedup")
-    more = written(confirmed(written(plausible(across(buckets, groups, found), leaders), "text-dedup"), texts), "text-dedup")
-    if not more.where("linked").isEmpty():
-        groups = connected_components(links.union(more.where("linked").select("hub", "id")))
+    few, many = apart(pairs, groups, found)
+    more = written(confirmed(written(plausible(few, leaders), "text-dedup"), texts).where("linked").select("hub", "id")
+                   .union(linked_in_blocks(many, texts)), "text-dedup")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
     # a class may be linked under one of its ids while its rows share other ids
     joined = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"))
@@ -169,23 +175,55 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 
 
-def across(buckets: DataFrame, groups: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs within a bucket that lie in different components and may still be linked.
+def apart(pairs: DataFrame, groups: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare among documents with one hub: pairs (hub, id), and members of the large groups.
 
-    Both were compared with the bucket's smallest document; if their distances
-    to it differ by more than a link allows, they can't be linked.
+    Two documents whose distances to their hub differ by more than a link
+    allows can't be linked, and are no pair.
     """
-    group = F.coalesce("component", "id")
-    placed = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .join(found.select("hub", "id", "distance"), ["hub", "id"], "left")
-              .select("band", "hub", "id", group.alias("component"), "distance"))
-    mixed_bands = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("band"))
-    others = written(placed.where("id != hub").join(mixed_bands, "band").select("band", "id", "component", "distance"), "text-dedup")
-    right = others.select("band", F.col("id").alias("other"), F.col("component").alias("apart"), F.col("distance").alias("far"))
+    members = (pairs.join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .join(found.select("hub", "id", "distance"), ["hub", "id"], "left")
+               .select("hub", "id", F.coalesce("component", "id").alias("component"), "distance"))
+    sizes = (members.groupBy("hub").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("hub", "size"))
+    members = written(members.join(sizes, "hub"), "text-dedup")
+    small = members.where(F.col("size") <= MOST_LISTED)
+    other = small.select("hub", F.col("id").alias("other"), F.col("component").alias("away"), F.col("distance").alias("far"))
     near = F.coalesce(F.abs(F.col("distance") - F.col("far")) <= 1 - LINKED_PERCENT / 100 + 1e-9, F.lit(True))
-    return (others.join(right, "band").where((F.col("component") < F.col("apart")) & near)
-            .select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct())
+    few = (small.join(other, "hub").where((F.col("component") < F.col("away")) & near)
+           .select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct())
+    return few, members.where(F.col("size") > MOST_LISTED).select("hub", "id", "size")
+
+
+def linked_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(hub, id): each member with the smallest one that links within two blocks lead to.
+
+    A group is dealt into blocks of bounded size, and each two of them meet in
+    one task, so no task holds a whole group and no pair is listed.
+    """
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(rows["text"].combine_chunks()))
+        ids = rows["id"].to_numpy()
+        shared, counts = np.unique(np.concatenate(sets), return_counts=True)
+        shared = shared[counts > 1]
+        holds = np.zeros((len(sets), len(shared)), np.float32)
+        for row, own in zip(holds, sets):
+            row[np.isin(shared, own, assume_unique=True)] = 1
+        both = (holds @ holds.T).astype(np.int64)
+        sizes = np.array([len(own) for own in sets])
+        linked = (100 * both >= LINKED_PERCENT * (sizes[:, None] + sizes - both)) & (ids[:, None] != ids)
+        links, every = Links(ids, np.ones(len(ids), np.int64)), np.arange(len(ids))
+        if linked.any():
+            record(linked, links, every, links, every, once=True)
+        changed = links.least != ids
+        return pa.table([links.least[changed], ids[changed]], ["hub", "id"])
+
+    blocks = F.ceil(F.col("size") / BLOCK_DOCUMENTS)
+    dealt = (members.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("hub", "id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+    return (docs.join(dealt.hint("merge"), "id").groupBy("hub", "a", "b")
+            .applyInArrow(compare, "hub long, id long"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
