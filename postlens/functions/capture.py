@@ -23,15 +23,21 @@ def is_kept(value: Column) -> Column:
     return (F.length(value) >= MIN_LINE_CHARS) & (F.substring(value, 3, 6) != F.lit("delete"))
 
 
-def object_keys(value: Column) -> Column:
-    """Top-level keys when ``value`` is one complete JSON object, else null.
+def is_object(value: Column) -> Column:
+    """Whether ``value`` is one complete JSON object and nothing else but white space.
 
-    The JSON reader stops after the first value, so text after the closing
-    brace (``{"a":1} junk``) is caught by requiring the trimmed line to end
-    with that brace.
+    The JSON reader stops after the first value, so what follows it
+    (``{"a":1} junk`` or a second object) is caught by reading the line as the
+    only element of an array, and a stray bracket by the last character.
     """
-    ends_as_object = F.rtrim(F.regexp_replace(value, r"[\t\n\r]+$", "")).endswith("}")
-    return F.when(ends_as_object, F.json_object_keys(value))
+    ends_as_object = F.regexp_replace(value, r"[ \t\n\r]+$", "").endswith("}")
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(ends_as_object & alone, F.lit(False))
+
+
+def object_keys(value: Column) -> Column:
+    """Top-level keys when ``value`` is one complete JSON object, else null."""
+    return F.when(is_object(value), F.json_object_keys(value))
 
 
 def line_kind(value: Column) -> Column:

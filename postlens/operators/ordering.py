@@ -4,6 +4,10 @@ Both use a two-level scan.  Rows are range-partitioned (so partition order is
 the global order), each partition is numbered or scanned locally, and a table
 with one row per partition carries the offsets between partitions.  That table
 is bounded by the number of partitions, which is what makes broadcasting it safe.
+
+The partition borders come from a sample, and two reads of one plan may sample
+differently.  So the numbered partitions are checkpointed, and both levels read
+that copy.
 """
 
 from __future__ import annotations
@@ -11,11 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import shared_dir
+
 
 def _range_partitioned(df: DataFrame, order_cols, partitions: int | None):
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)
     return (df.repartitionByRange(n, *order_cols)
-            .withColumn("_pid", F.spark_partition_id()))
+            .withColumn("_pid", F.spark_partition_id())
+            .checkpoint())
 
 
 def global_row_number(df: DataFrame, order_cols, name: str = "rank",

@@ -17,7 +17,7 @@ from postlens.plans.posts import PLATFORM_CASE_SQL
 from postlens.plans.reports import write_report_files
 from postlens.schemas import CAPTURED_POST
 from postlens.session import run_dir
-from postlens.sinks.files import read_json_arrays, write_json_arrays, write_partitioned
+from postlens.sinks.files import empty_partition, read_json_arrays, write_json_arrays, write_partitioned
 from postlens.sources import tables
 from postlens.sources.archive import hour_prefix, path_filter, with_path_keys
 
@@ -123,10 +123,15 @@ def archive_hour_compaction(spark: SparkSession, folder: str, date: str = "2024-
     export_path = export_path or (f"{base}/arrays" if base else None)
     lines = tables.archive_lines(spark, folder).where(F.col("file_path").startswith(hour_prefix(date, hour)))
     if strict:
+        if lines.isEmpty():
+            raise FileNotFoundError(f"capture hour {date} {hour:02d} has no minute at all")
         gaps = missing_minutes(lines).limit(1).collect()
         if gaps:
             raise FileNotFoundError(f"capture hour {date} {hour:02d} misses minute {gaps[0].minute:02d}")
-    compact(kept_lines(lines), table_path, export_path)
+    kept = kept_lines(lines)
+    compact(kept, table_path, export_path)
+    if kept.isEmpty():
+        empty_partition(kept.select("line_id", "minute", "value", "date", "hour"), table_path, date=date, hour=hour)
     return read_compacted(spark, table_path).where(
         (F.col("date") == F.lit(date).cast("date")) & (F.col("hour") == F.lit(hour)))
 
@@ -186,8 +191,9 @@ def archive_line_quarantine(spark: SparkSession, folder: str, quarantine_path: s
 
 
 def parsed_posts(lines: DataFrame, keep=("line_id",)) -> DataFrame:
-    """The five report fields of each line (nulls where absent or unparsable)."""
-    parsed = lines.select(*keep, capture.parse_post(F.col("value")).alias("p"))
+    """The five report fields of each line (nulls where absent or where the line isn't one JSON object)."""
+    post = F.when(capture.is_object(F.col("value")), capture.parse_post(F.col("value")))
+    parsed = lines.select(*keep, post.alias("p"))
     return parsed.select(
         *keep, F.col("p.source").alias("source"), F.col("p.text").alias("text"),
         F.col("p.user.verified").alias("verified"), F.col("p.entities.hashtags.text").alias("hashtags"),
@@ -256,14 +262,17 @@ def purge_partitions(spark: SparkSession, table_path: str, notices: DataFrame) -
 
     ``notices`` has an ``id`` column.  The kept rows of those partitions are
     checkpointed before the overwrite, since the job reads the table it
-    replaces; other partitions are not touched.
+    replaces; other partitions are not touched.  A partition all of whose posts
+    are named ends up empty.
     """
     table = spark.read.parquet(table_path)
     ids = notices.select("id").distinct()
-    affected = table.join(ids, "id", "left_semi").select("date", "hour").distinct()
+    affected = table.join(ids, "id", "left_semi").select("date", "hour").distinct().checkpoint()
     kept = (table.join(affected, ["date", "hour"], "left_semi").join(ids, "id", "left_anti")
             .select("line_id", "id", "file_path", "value", "date", "hour").checkpoint())
     write_partitioned(kept, table_path, ["date", "hour"])
+    for hour in affected.join(kept, ["date", "hour"], "left_anti").toLocalIterator():
+        empty_partition(kept, table_path, date=hour["date"], hour=hour["hour"])
     return spark.read.parquet(table_path).select("line_id", "id", "file_path")
 
 

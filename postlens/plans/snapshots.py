@@ -138,27 +138,28 @@ FROM ({LEADERBOARD_SQL})"""
 def publish_leaderboard_files(boards: DataFrame, destinations, run_time: datetime | None = None) -> str:
     """Write each snapshot's 26 CSV lines, A to Z, as one file per snapshot in every destination.
 
-    Files land in ``<destination>/HashtagStreamResults-<snapshot>-<stamp>.csv/``
-    (a Spark output folder with one part file).  Returns the stamp used.
+    Files land in ``<destination>/letter-leaders-<snapshot>-<stamp>.csv/``
+    (a Spark output folder with one part file); those of earlier runs stay.
+    Returns the stamp used.
     """
     run_time = run_time or datetime.now(timezone.utc)
     stamp = run_time.astimezone(timezone.utc).strftime("%a-%b-%d-%H.%M.%S-UTC-%Y")
     lines = boards.select("snapshot_name", "letter",
                           csv_line(F.col("letter"), F.col("hits"), F.col("tags")).alias("value"))
-    named = lines.select(F.concat(F.lit("HashtagStreamResults-"), F.col("snapshot_name"), F.lit("-"),
+    named = lines.select(F.concat(F.lit("letter-leaders-"), F.col("snapshot_name"), F.lit("-"),
                                   F.lit(stamp), F.lit(".csv")).alias("file"), "letter", "value")
     # One task per file, lines sorted by letter; the writer's sort on `file` is then already satisfied.
     per_file = named.repartition("file").sortWithinPartitions("file", "letter").select("file", "value")
     for dest in destinations:
-        per_file.write.mode("overwrite").partitionBy("file").text(dest)
+        per_file.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").text(dest)
     return stamp
 
 
-def read_leaderboard_files(spark: SparkSession, destination: str) -> DataFrame:
-    """Read published leaderboard files back as ``(snapshot_name, line_no, line)``."""
-    files = spark.read.text(destination, wholetext=True).select(
+def read_leaderboard_files(spark: SparkSession, destination: str, stamp: str = "*") -> DataFrame:
+    """Read the files published with ``stamp`` (all by default) back as ``(snapshot_name, line_no, line)``."""
+    files = spark.read.text(f"{destination}/file=*-{stamp}.csv", wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), "value")
-    name = F.regexp_extract(F.col("path"), r"file=HashtagStreamResults-(.+)-[A-Z][a-z]{2}-[A-Z][a-z]{2}-", 1)
+    name = F.regexp_extract(F.col("path"), r"file=letter-leaders-(.+)-[A-Z][a-z]{2}-[A-Z][a-z]{2}-", 1)
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(name.alias("snapshot_name"), F.posexplode(F.split(body, "\n", -1)).alias("p", "line")).select(
         "snapshot_name", (F.col("p") + 1).cast("int").alias("line_no"), "line")
@@ -170,8 +171,8 @@ def leaderboard_file_publish(spark: SparkSession, folder: str, destinations=None
     if not destinations:
         base = run_dir(spark, "leaderboard_files")
         destinations = [f"{base}/primary", f"{base}/copy"]
-    publish_leaderboard_files(boards, destinations)
-    return read_leaderboard_files(spark, destinations[0])
+    stamp = publish_leaderboard_files(boards, destinations)
+    return read_leaderboard_files(spark, destinations[0], stamp)
 
 
 LEADERBOARD_FILE_PUBLISH_SQL = f"""SELECT snapshot_name, CAST(ascii(letter) - 64 AS INT) AS line_no, line

@@ -348,12 +348,13 @@ def hashtag_trend_forecast(spark: SparkSession, folder: str, history_panes: int
 def trending_without_bots(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The trending list at ``as_of`` with the posts of bot-like authors left out.
 
-    Authors are flagged over the whole stream (``bot_like_author_flags``); their
-    rows are removed with an anti join on the author id before tokenising.
+    Authors are flagged by their rows before ``as_of``, so later posts don't
+    change the list; their rows are removed with an anti join on the author id
+    before tokenising.
     """
     arrivals = tables.post_arrivals(spark, folder)
-    flags = authors.flag_bot_like(authors.author_activity(arrivals))
     end = timekeys.utc_timestamp(as_of)
+    flags = authors.flag_bot_like(authors.author_activity(arrivals.where(F.col("ts") < end)))
     start = F.timestamp_micros(F.unix_micros(end) - F.lit(timekeys.HALF_DAY_US))
     recent = arrivals.where((F.col("ts") >= start) & (F.col("ts") < end))
     kept = authors.without_flagged(recent, flags)

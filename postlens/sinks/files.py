@@ -23,6 +23,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
        .save(path))
 
 
+def empty_partition(df: DataFrame, path: str, **partition) -> None:
+    """Replace one partition of the table at ``path`` by an empty one.
+
+    A dynamic overwrite leaves partitions alone for which it gets no rows, so
+    one that a re-run or a purge has emptied needs this.  ``df`` gives the
+    columns.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in partition.items())])
+    df.where(F.lit(False)).drop(*partition).write.mode("overwrite").parquet(folder)
+
+
 def write_json_arrays(lines: DataFrame, path: str, value_col: str = "value",
                       shard_cols=(), order_col: str = "line_id", max_elements: int = 10_000) -> None:
     """Write JSON object lines as files that each hold one valid JSON array.
@@ -30,8 +41,9 @@ def write_json_arrays(lines: DataFrame, path: str, value_col: str = "value",
     Lines are grouped into shards of at most ``max_elements`` consecutive
     ``order_col`` values within ``shard_cols``, so no array outgrows a task's
     memory however skewed a minute or hour is.  Each shard becomes one row and
-    one file (``partitionBy`` on the shard key), written ``[`` + elements joined
-    by ``,\\n`` + ``]``; an empty shard cannot occur, so no file starts ``[,``.
+    one file, written ``[`` + elements joined by ``,\\n`` + ``]``; an empty
+    shard cannot occur, so no file starts ``[,``.  ``shard_cols`` are the
+    folders; only those that ``lines`` has rows for are replaced.
     """
     shard = F.floor(F.col(order_col) / F.lit(max_elements)).cast("long")
     keys = [*shard_cols, "shard"]
@@ -39,8 +51,9 @@ def write_json_arrays(lines: DataFrame, path: str, value_col: str = "value",
               .groupBy(*keys)
               .agg(F.array_join(F.array_sort(F.collect_list(F.struct(F.col(order_col), F.col(value_col))))
                                 .getField(value_col), ",\n").alias("body"))
-              .select(*keys, F.concat(F.lit("["), F.col("body"), F.lit("]")).alias("value")))
-    (arrays.repartition(*keys).write.mode("overwrite").partitionBy(*keys).text(path))
+              .select(*shard_cols, F.concat(F.lit("["), F.col("body"), F.lit("]")).alias("value")))
+    (arrays.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
+     .partitionBy(*shard_cols).text(path))
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -11,7 +11,7 @@ stream is drained.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -309,9 +309,14 @@ FROM ({TRENDING_HASHTAG_STREAM_SQL})"""
 
 
 def stream_refresh_leaderboards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the trending stream with per-refresh leaderboards; return every refresh's 26 rows."""
+    """Run the trending stream with per-refresh leaderboards; return every refresh's 26 rows.
+
+    Batches that end in the same pane write the same refresh; the last one counts.
+    """
     root = root or run_dir(spark, "refresh_leaderboards")
     run_to_end(start_trending_stream(arrival_stream(spark, folder), root, leaderboard=True, current_list=False,
                                      trigger=DRAIN))
     schema = "refresh_end timestamp, letter string, hits bigint, tags array<string>, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{root}/leaderboards").drop("batch_id")
+    last = F.max("batch_id").over(Window.partitionBy("refresh_end", "letter"))
+    return (spark.read.schema(schema).parquet(f"{root}/leaderboards").withColumn("last", last)
+            .where("batch_id = last").drop("batch_id", "last"))

@@ -8,17 +8,20 @@ import math
 import re
 import tempfile
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from support import data_folder, duck
+from postlens.functions import capture
 from postlens.functions.leaderboard_text import LETTERS
+from postlens.operators import authors
 from postlens.operators.cooccurrence import connected_components
 from postlens.operators.ordering import global_row_number, prefix_max_before
 from postlens.plans import archive, posts, reports, snapshots, trending
+from postlens.sinks.files import read_json_arrays
 from postlens.sources import tables
 
 SMALL = "sf0.001"
@@ -451,6 +454,52 @@ def test_global_ordering_helpers(spark):
     assert got == running
 
 
+def test_prefix_max_is_exact_where_partition_borders_are_sampled(spark):
+    n = 300_000
+    df = spark.range(0, n, 1, 12).select(
+        F.col("id").alias("seq"), F.pmod(F.xxhash64("id"), F.lit(10**9)).alias("v"), F.repeat(F.lit("wide "), 30).alias("text"))
+    values = [r.v for r in df.select("v").orderBy("seq").collect()]
+    got = prefix_max_before(df, "seq", "v", "prev", partitions=32).select("seq", "prev", F.length("text")).collect()
+    assert len(got) == n
+    best = [None]
+    for v in values[:-1]:
+        best.append(v if best[-1] is None else max(best[-1], v))
+    assert all(r.prev == best[r.seq] for r in got)
+
+
+def test_purging_a_whole_hour_leaves_none_of_its_posts(spark):
+    table = tempfile.mkdtemp(prefix="purged-")
+    before = archive.delete_notice_purge(spark, data_folder(SMALL), table_path=table).count()
+    hour = spark.read.parquet(table).where("date = '2024-03-01' and hour = 7")
+    named = hour.select("id").distinct().checkpoint()
+    gone = spark.read.parquet(table).join(named, "id", "left_semi").count()
+    assert gone > 0
+    after = archive.purge_partitions(spark, table, named)
+    assert after.count() == before - gone
+    assert hour.sparkSession.read.parquet(table).where("date = '2024-03-01' and hour = 7").count() == 0
+
+
+def test_exports_and_published_files_of_other_runs_stay(spark):
+    folder, base = data_folder(SMALL), tempfile.mkdtemp(prefix="runs-")
+    for hour in (0, 1, 1):
+        archive.archive_hour_compaction(spark, folder, "2024-03-01", hour, table_path=f"{base}/table", export_path=f"{base}/arrays")
+    exported = read_json_arrays(spark, f"{base}/arrays", "id long").count()
+    objects = spark.read.parquet(f"{base}/table").where(capture.is_object(F.col("value"))).count()
+    assert exported == objects > 0
+    boards = snapshots.leaderboards(tables.snapshot_lines(spark, folder)).checkpoint()
+    for day in (1, 2):
+        snapshots.publish_leaderboard_files(boards, [f"{base}/files"], datetime(2024, 3, day, tzinfo=timezone.utc))
+    assert snapshots.read_leaderboard_files(spark, f"{base}/files").count() == 2 * boards.count()
+
+
+def test_only_one_whole_object_counts_as_an_object(spark):
+    # made up lines
+    lines = {'{"id":1,"text":"a"}': True, '{"id":1}{"id":2}': False, '{"id":1},{"id":2}': False, '{"id":1} junk': False,
+             '{"id":1}\t ': True, "[1]": False, "": False, "{}": True}
+    df = spark.createDataFrame(list(lines.items()), "value string, expected boolean")
+    assert df.where(capture.is_object(F.col("value")) != F.col("expected")).collect() == []
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     folder = data_folder(SMALL)
     base = tables.posts(spark, folder)
@@ -529,8 +578,8 @@ def test_hourly_history_rerun_replaces_only_that_hour(spark):
 
 def test_trending_without_bots_brute_force(spark):
     folder = data_folder("sf0.01")
-    bots = {r.user_id for r in trending.bot_like_author_flags(spark, folder).where("is_bot_like").collect()}
-    assert bots
+    earlier = tables.post_arrivals(spark, folder).where("ts < timestamp '2024-03-02 00:00:00'")
+    bots = {r.user_id for r in authors.flag_bot_like(authors.author_activity(earlier)).where("is_bot_like").collect()}
     counts = Counter()
     for user_id, ts, text in duck(folder).execute(
             "SELECT user_id, timezone('UTC', ts), text FROM post_arrivals "
