@@ -33,10 +33,18 @@ def write_batch(partial: DataFrame, batch_id: int, path: str, partition_cols=())
     write_partitioned(with_batch, path, [*partition_cols, "batch_id"])
 
 
-def read_partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All partial rows written so far (without the ``batch_id`` column)."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, folders: str = "") -> DataFrame:
+    """All partial rows written so far with their ``batch_id``.
+
+    ``folders`` is a pattern of first-level partition folders; others aren't even listed.
+    """
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(with_batch).parquet(path).drop("batch_id")
+    return spark.read.schema(with_batch).option("basePath", path).parquet(f"{path}/{folders}" if folders else path)
+
+
+def read_partials(spark: SparkSession, path: str, schema: T.StructType, folders: str = "") -> DataFrame:
+    """All partial rows written so far (without the ``batch_id`` column)."""
+    return read_batches(spark, path, schema, folders).drop("batch_id")
 
 
 def totals(spark: SparkSession, path: str, schema: T.StructType, keys, measures) -> DataFrame:

@@ -3,23 +3,27 @@
 The job keeps a table of 10-minute pane counts (exactly once, see
 ``partials``).  On every refresh it sums the panes of the last 12 hours into a
 sorted list, renders it as ``(#tag,count)`` lines and replaces the snapshot in
-every destination.  Closed 12-hour windows are appended to a history table.
-Late rows always reach their own pane; a window is closed once the largest
-pane end seen is ``lateness`` past its end, and the rest are closed when the
-stream is drained.
+every destination.  Closed 12-hour windows are appended to a history table: a
+window is closed once the largest pane end seen is ``lateness`` past its end,
+and the rest are closed when the stream is drained.  Rows that come later
+still count: their batch appends what they add to windows closed before, and
+readers of the history sum these parts.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import snapshot_text
-from postlens.functions.timekeys import HALF_DAY_US, HOUR_US, PANE_US, floor_ts, utc_date
+from postlens.functions.timekeys import DAY_US, HALF_DAY_US, PANE_US, floor_ts, utc_date
 from postlens.operators import windows
 from postlens.operators.leaderboard import letter_leaderboard
+from postlens.operators.ordering import global_row_number
 from postlens.session import run_dir
 from postlens.streaming import partials
 from postlens.streaming.sources import arrival_stream
@@ -43,8 +47,8 @@ RANKED = T.StructType([
 ])
 REFRESH = {"processingTime": "10 minutes"}
 DRAIN = {"availableNow": True}
-FLUSH_BATCH = -1
-DEFAULT_LATENESS_US = 24 * HOUR_US
+#: How far the stream must be past a window's end before its counts are first appended.
+DEFAULT_LATENESS_US = DAY_US
 
 
 def pane_partial(batch: DataFrame) -> DataFrame:
@@ -65,35 +69,38 @@ def _micros(value: int) -> Column:
     return F.timestamp_micros(F.lit(int(value)))
 
 
-def pane_rows(spark: SparkSession, panes_path: str, since_us: int | None = None) -> DataFrame:
-    """Pane rows of all batches, from ``since_us`` on (pruned by date partition) when given."""
-    parts = partials.read_partials(spark, panes_path, PANES)
-    if since_us is not None:
-        since = _micros(since_us)
-        parts = parts.where((F.col("pane_date") >= utc_date(since)) & (F.col("pane_start") >= since))
-    return parts
+def pane_rows(spark: SparkSession, panes_path: str, since_us: int | None = None,
+              latest_us: int | None = None) -> DataFrame:
+    """Pane rows of all batches, or only those from ``since_us`` to the latest pane.
+
+    With both bounds only the date folders between them are listed, so the
+    cost doesn't grow with the table's age.  The latest pane has a row of its
+    own, so at least one of these folders exists.
+    """
+    if since_us is None or latest_us is None:
+        return partials.read_partials(spark, panes_path, PANES)
+    days = [str(date(1970, 1, 1) + timedelta(days=day)) for day in range(since_us // DAY_US, latest_us // DAY_US + 1)]
+    parts = partials.read_partials(spark, panes_path, PANES, f"pane_date={{{','.join(days)}}}")
+    return parts.where((F.col("pane_start") >= _micros(since_us)) & (F.col("pane_start") <= _micros(latest_us)))
 
 
-def current_panes(spark: SparkSession, panes_path: str, since_us: int | None = None) -> DataFrame:
+def current_panes(spark: SparkSession, panes_path: str, since_us: int | None = None,
+                  latest_us: int | None = None) -> DataFrame:
     """``(pane_start, tag, n)`` summed over all batches so far."""
-    parts = pane_rows(spark, panes_path, since_us).where(F.col("tag").isNotNull())
+    parts = pane_rows(spark, panes_path, since_us, latest_us).where(F.col("tag").isNotNull())
     return parts.groupBy("pane_start", "tag").agg(F.sum("n").cast("long").alias("n"))
 
 
-def latest_pane_us(spark: SparkSession, panes_path: str, batch_id: int | None = None) -> int | None:
-    """Start (epoch microseconds) of the latest pane seen, overall or in one batch."""
-    with_batch = T.StructType([*PANES.fields, T.StructField("batch_id", T.LongType())])
-    parts = spark.read.schema(with_batch).parquet(panes_path)
-    if batch_id is not None:
-        parts = parts.where(F.col("batch_id") == F.lit(int(batch_id)))
-    return parts.agg(F.max(F.unix_micros("pane_start"))).first()[0]
+def latest_pane_us(spark: SparkSession, panes_path: str) -> int | None:
+    """Start (epoch microseconds) of the latest pane seen."""
+    return partials.read_partials(spark, panes_path, PANES).agg(F.max(F.unix_micros("pane_start"))).first()[0]
 
 
 def trending_at(spark: SparkSession, panes_path: str, end_us: int | None) -> DataFrame:
     """``(tag, n, rank)`` over the 12 hours before ``end_us``, reading only those panes."""
     if end_us is None:
         return spark.createDataFrame([], RANKED)
-    panes = current_panes(spark, panes_path, since_us=end_us - HALF_DAY_US)
+    panes = current_panes(spark, panes_path, end_us - HALF_DAY_US, end_us - PANE_US)
     return windows.totals_as_of(panes, _micros(end_us))
 
 
@@ -108,8 +115,9 @@ def publish_snapshot(spark: SparkSession, panes_path: str, destinations, end_us:
     """Replace the current list and the snapshot text in every destination, as of ``end_us``.
 
     The ranked list is computed once and cached for all outputs: the Parquet
-    table at ``list_path`` (``tag, n, rank``) and one sorted text file per
-    destination.  An empty list writes an empty snapshot.
+    table at ``list_path`` (``tag, n, rank``) and one folder of text files per
+    destination, whose lines are sorted in the order of the file names.  An
+    empty list writes an empty snapshot.
     """
     ranked = trending_at(spark, panes_path, end_us).persist()
     try:
@@ -118,8 +126,7 @@ def publish_snapshot(spark: SparkSession, panes_path: str, destinations, end_us:
         lines = ranked.select(F.col("rank").alias("line_no"),
                               snapshot_text.render_line(F.col("tag"), F.col("n")).alias("line"))
         for dest in destinations:
-            (lines.repartition(1).sortWithinPartitions("line_no").select(F.col("line").alias("value"))
-             .write.mode("overwrite").text(dest))
+            lines.sort("line_no").select(F.col("line").alias("value")).write.mode("overwrite").text(dest)
     finally:
         ranked.unpersist()
 
@@ -130,47 +137,54 @@ def read_current_list(spark: SparkSession, list_path: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, dest: str) -> DataFrame:
-    """A published snapshot read back as ``(line_no, line)``."""
-    whole = spark.read.text(dest, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (whole.select(F.posexplode(F.split(body, "\n", -1)).alias("p", "line"))
-            .where(F.col("line") != "")
-            .select((F.col("p") + 1).cast("int").alias("line_no"), "line"))
-
-
-def emitted_until_us(spark: SparkSession, history_path: str, include_flush: bool = True) -> int | None:
-    """End (epoch microseconds) of the last window appended to the history."""
-    with_batch = T.StructType([*HISTORY.fields, T.StructField("batch_id", T.LongType())])
-    history = spark.read.schema(with_batch).parquet(history_path)
-    if not include_flush:
-        history = history.where(F.col("batch_id") != F.lit(FLUSH_BATCH))
-    return history.agg(F.max(F.unix_micros("window_end"))).first()[0]
-
-
-def emit_closed_windows(spark: SparkSession, panes_path: str, history_path: str, batch_id: int,
-                        latest_us: int | None, emitted_us: int | None,
-                        lateness_us: int = DEFAULT_LATENESS_US, final: bool = False) -> int | None:
-    """Append the 12-hour windows closed since ``emitted_us``; return the new emitted end.
-
-    A window is closed when the latest pane end is ``lateness_us`` past its
-    end; ``final`` closes all remaining windows into its own partition, so
-    repeating it adds nothing.  Only panes that can reach the new windows are read.
+    """A published snapshot as a reader finds it: ``(line_no, line)``.
+
+    Lines end at LF, CR or CRLF, so an entry whose tag holds a line break
+    spans several lines.
     """
-    if latest_us is None:
-        return emitted_us
-    cond = F.lit(True)
-    upper = latest_us + PANE_US - lateness_us
-    if not final:
-        cond = F.unix_micros("window_end") <= F.lit(upper)
-    since = None
-    if emitted_us is not None:
-        since = emitted_us - HALF_DAY_US
-        cond = cond & (F.unix_micros("window_end") > F.lit(int(emitted_us)))
-    closed = windows.sliding_counts(current_panes(spark, panes_path, since_us=since)).where(cond)
-    partials.write_batch(closed, FLUSH_BATCH if final else batch_id, history_path)
-    if final:
-        return emitted_us
-    return upper if emitted_us is None else max(emitted_us, upper)
+    lines = spark.read.text(dest).select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    return global_row_number(lines, ["file", "block", "place"], "line_no").select("line_no", "line")
+
+
+def closed_until_us(spark: SparkSession, history_path: str, batch_id: int) -> int | None:
+    """End (epoch microseconds) of the last window that batches before ``batch_id`` closed."""
+    earlier = partials.read_batches(spark, history_path, HISTORY).where(F.col("batch_id") < batch_id)
+    return earlier.agg(F.max(F.unix_micros("window_end"))).first()[0]
+
+
+def append_closed_windows(spark: SparkSession, panes_path: str, history_path: str, batch_id: int, added: DataFrame,
+                          latest_us: int, closed_us: int | None, lateness_us: int = DEFAULT_LATENESS_US,
+                          final: bool = False) -> int:
+    """Write one batch's part of the window history; return the end of the last window closed now.
+
+    The part has the full counts of the windows that this batch closes (all
+    remaining ones if ``final``), and, for windows up to ``closed_us`` that
+    earlier batches closed, what the batch's own panes ``added`` to them.  So
+    the parts add up to the right counts however late a row comes.  A marker
+    row (tag null) records how far windows are closed.
+    """
+    until = latest_us + (HALF_DAY_US if final else PANE_US - lateness_us)
+    end = F.col("window_end")
+    if closed_us is None:
+        part = windows.sliding_counts(current_panes(spark, panes_path)).where(end <= _micros(until))
+    else:
+        until = max(until, closed_us)
+        recent = current_panes(spark, panes_path, closed_us - HALF_DAY_US, latest_us)
+        part = (windows.sliding_counts(recent).where((end > _micros(closed_us)) & (end <= _micros(until)))
+                .unionByName(windows.sliding_counts(added.where(F.col("pane_start") < _micros(closed_us)))
+                             .where(end <= _micros(closed_us))))
+    marker = spark.range(1).select(_micros(until - HALF_DAY_US).alias("window_start"), _micros(until).alias("window_end"),
+                                   F.lit(None).cast("string").alias("tag"), F.lit(0).cast("long").alias("n"))
+    partials.write_batch(part.unionByName(marker), batch_id, history_path)
+    return until
+
+
+def window_history(spark: SparkSession, root: str) -> DataFrame:
+    """``(window_start, window_end, tag, n)`` of every window closed so far, late rows included."""
+    parts = partials.read_partials(spark, f"{root}/history", HISTORY).where(F.col("tag").isNotNull())
+    return parts.groupBy("window_start", "window_end", "tag").agg(F.sum("n").cast("long").alias("n"))
 
 
 def refresh_leaderboard(spark: SparkSession, panes_path: str, end_us: int | None) -> DataFrame:
@@ -193,8 +207,8 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
     ``root/leaderboards`` the A-Z leaderboard of each refresh and
     ``root/checkpoint`` the stream's progress.  Restarting with the same
     ``root`` resumes where the last run committed.  The latest pane and the
-    last emitted window are read once at start and then kept by the job, so a
-    refresh reads only the panes of the last 12 hours (plus any late ones).
+    last closed window are read once at start and then kept by the job, so a
+    refresh reads only the panes of the last 12 hours.
     """
     spark = stream.sparkSession
     panes_path, history_path = f"{root}/panes", f"{root}/history"
@@ -203,14 +217,14 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
         partials.ensure_table(spark, f"{root}/current", RANKED)
     if history:
         partials.ensure_table(spark, history_path, HISTORY)
-    progress = {"latest": latest_pane_us(spark, panes_path),
-                "emitted": emitted_until_us(spark, history_path) if history else None}
+    progress = {"latest": latest_pane_us(spark, panes_path)}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         partials.write_batch(pane_partial(batch), batch_id, panes_path, ["pane_date"])
-        newest = latest_pane_us(session, panes_path, batch_id)
+        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
         if newest is not None:
+            newest = newest // PANE_US * PANE_US
             progress["latest"] = newest if progress["latest"] is None else max(progress["latest"], newest)
         end_us = None if progress["latest"] is None else progress["latest"] + PANE_US
         if current_list or destinations:
@@ -218,9 +232,13 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
                              list_path=f"{root}/current" if current_list else None)
         if leaderboard:
             partials.write_batch(refresh_leaderboard(session, panes_path, end_us), batch_id, f"{root}/leaderboards")
-        if history:
-            progress["emitted"] = emit_closed_windows(session, panes_path, history_path, batch_id,
-                                                      progress["latest"], progress["emitted"], lateness_us)
+        if history and progress["latest"] is not None:
+            if "closed" not in progress:
+                # a batch that runs again after a failure must not see the part it wrote before
+                progress["closed"] = closed_until_us(session, history_path, batch_id)
+            progress["closed"] = append_closed_windows(
+                session, panes_path, history_path, batch_id, windows.pane_counts(windows.token_rows(batch)),
+                progress["latest"], progress["closed"], lateness_us)
 
     return (stream.select("ts", "text").writeStream
             .foreachBatch(each_batch)
@@ -230,10 +248,18 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
 
 
 def close_all_windows(spark: SparkSession, root: str) -> None:
-    """Close every remaining window of the job under ``root`` (when its stream is drained)."""
+    """Close every remaining window of the job under ``root`` (when its stream is drained).
+
+    This writes the last batch's part of the history again, now with all
+    windows.  Closing twice changes nothing, and the stream may go on later.
+    """
     panes_path, history_path = f"{root}/panes", f"{root}/history"
-    emit_closed_windows(spark, panes_path, history_path, FLUSH_BATCH, latest_pane_us(spark, panes_path),
-                        emitted_until_us(spark, history_path, include_flush=False), final=True)
+    batches = partials.read_batches(spark, panes_path, PANES)
+    last, latest_us = batches.agg(F.max("batch_id"), F.max(F.unix_micros("pane_start"))).first()
+    if last is not None:
+        added = batches.where((F.col("batch_id") == last) & F.col("tag").isNotNull()).select("pane_start", "tag", "n")
+        append_closed_windows(spark, panes_path, history_path, last, added, latest_us,
+                              closed_until_us(spark, history_path, last), final=True)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -257,18 +283,12 @@ def trending_hashtag_stream(spark: SparkSession, folder: str, root: str | None =
 
 
 def latest_snapshot_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the trending stream; return the entries of the final snapshot published to every destination.
-
-    A tag may hold a newline (only spaces split tokens), so an entry is
-    numbered by its rank rather than by physical lines of the text file.
-    """
+    """Run the trending stream; return the lines of the final snapshot, read back from one of its destinations."""
     root = root or run_dir(spark, "snapshot_publish")
     destinations = [f"{root}/snapshot/primary", f"{root}/snapshot/local"]
     run_to_end(start_trending_stream(arrival_stream(spark, folder), root, destinations=destinations,
-                                     trigger=DRAIN))
-    ranked = read_current_list(spark, f"{root}/current")
-    return ranked.select(F.col("rank").alias("line_no"),
-                         snapshot_text.render_line(F.col("tag"), F.col("n")).alias("line"))
+                                     current_list=False, trigger=DRAIN))
+    return read_snapshot(spark, destinations[0])
 
 
 def trending_window_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -277,7 +297,7 @@ def trending_window_history(spark: SparkSession, folder: str, root: str | None =
     run_to_end(start_trending_stream(arrival_stream(spark, folder), root, history=True, current_list=False,
                                      trigger=DRAIN))
     close_all_windows(spark, root)
-    return partials.read_partials(spark, f"{root}/history", HISTORY)
+    return window_history(spark, root)
 
 
 def start_late_tolerant_counts(stream: DataFrame, sink_path: str, checkpoint: str, allowed_delay: str = "1 hour",
@@ -304,8 +324,12 @@ a AS (SELECT (max(epoch_us(ts)) // 600000000 + 1) * 600000000 AS e FROM post_arr
 SELECT tag, count(*) AS n, CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INT) AS rank
 FROM t, a WHERE epoch_us(ts) >= a.e - 43200000000 AND epoch_us(ts) < a.e GROUP BY tag"""
 
-LATEST_SNAPSHOT_PUBLISH_SQL = f"""SELECT rank AS line_no, '(' || tag || ',' || CAST(n AS VARCHAR) || ')' AS line
-FROM ({TRENDING_HASHTAG_STREAM_SQL})"""
+# DuckDB: the lines of that list's text, where a line break inside a tag ends a line too.
+LATEST_SNAPSHOT_PUBLISH_SQL = rf"""
+SELECT CAST(row_number() OVER (ORDER BY rank, place) AS INT) AS line_no, line
+FROM (SELECT rank, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+      FROM (SELECT rank, regexp_split_to_array('(' || tag || ',' || CAST(n AS VARCHAR) || ')', '\r\n|\r|\n') AS parts
+            FROM ({TRENDING_HASHTAG_STREAM_SQL})))"""
 
 
 def stream_refresh_leaderboards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -191,8 +191,7 @@ def test_trending_stream_restarts(spark):
     assert {r.letter: (r.hits, r.tags) for r in last if r.hits}["C"] == (1, ["c"])
     assert sum(1 for r in last if r.hits) == 1
     stream_trending.close_all_windows(spark, job)
-    history = {(r.window_end, r.tag): r.n for r in
-               stream_trending.partials.read_partials(spark, f"{job}/history", stream_trending.HISTORY).collect()}
+    history = {(r.window_end, r.tag): r.n for r in stream_trending.window_history(spark, job).collect()}
     assert history[(datetime(2024, 1, 1, 0, 10), "#a")] == 2
     assert history[(datetime(2024, 1, 1, 0, 20), "#b")] == 3
     assert history[(datetime(2024, 1, 1, 12, 10), "#b")] == 2

@@ -6,6 +6,7 @@ All arrivals below are made up for the tests.
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -77,3 +78,46 @@ def test_ingest_and_dedup_survive_restarts(spark):
         (6, "2024-01-01", 0)}
     kept = spark.read.schema(dedup.TABLE).parquet(f"{base}/dedup").select("post_id", "seq").collect()
     assert sorted((r.post_id, r.seq) for r in kept) == [(7, 1), (8, 2), (9, 4), (10, 6)]
+
+
+def test_window_history_counts_late_rows_across_closes_and_restarts(spark):
+    base = tempfile.mkdtemp(prefix="window-history-")
+    # The third delivery moves the stream two days on; the fourth is late by more than a day.
+    files = [
+        [(0, datetime(2024, 1, 1, 0, 0), "#a #b"), (1, datetime(2024, 1, 1, 6, 0), "#a")],
+        [(2, datetime(2024, 1, 1, 6, 5), "#a"), (3, datetime(2024, 1, 1, 3, 0), "#b")],
+        [(4, datetime(2024, 1, 3, 9, 0), "#c")],
+        [(5, datetime(2024, 1, 1, 6, 9), "#a #late"), (6, datetime(2024, 1, 3, 9, 30), "#c")],
+        [(7, datetime(2024, 1, 2, 1, 0), "#b"), (8, datetime(2023, 12, 31, 23, 0), "#a")],
+    ]
+    expected = Counter()
+    for i, rows in enumerate(files):
+        write_delivery(spark, f"{base}/in", i, arrivals(rows))
+        stream_trending.run_to_end(stream_trending.start_trending_stream(
+            arrival_stream(spark, f"{base}/in/*", glob="*.parquet"), f"{base}/job", history=True, current_list=False,
+            trigger=stream_trending.DRAIN))
+        for _, ts, text in rows:
+            pane = ts - timedelta(minutes=ts.minute % 10)
+            expected.update((pane - timedelta(minutes=10 * k), tag) for tag in text.split() for k in range(72))
+        if i in (1, 3, 4):
+            for _ in range(2):  # closing again changes nothing
+                stream_trending.close_all_windows(spark, f"{base}/job")
+            found = stream_trending.window_history(spark, f"{base}/job").collect()
+            assert len(found) == len(expected)
+            assert {(r.window_start, r.tag): r.n for r in found} == expected
+
+
+def test_published_snapshot_is_the_list_in_every_destination(spark):
+    base = tempfile.mkdtemp(prefix="publish-")
+    text = " ".join(f"#t{i:03d}" for i in range(300)) + " #t007 #two\nlines #cr\r\nlf"
+    write_delivery(spark, f"{base}/in", 0, arrivals([(0, datetime(2024, 1, 1), text)]))
+    destinations = [f"{base}/one", f"{base}/two"]
+    stream_trending.run_to_end(stream_trending.start_trending_stream(
+        arrival_stream(spark, f"{base}/in/*", glob="*.parquet"), f"{base}/job", destinations=destinations,
+        trigger=stream_trending.DRAIN))
+    listed = stream_trending.read_current_list(spark, f"{base}/job/current").orderBy("rank").collect()
+    lines = "\n".join(f"({r.tag},{r.n})" for r in listed).splitlines()
+    assert len(lines) == 304 and lines[0] == "(#t007,2)"
+    for destination in destinations:
+        found = stream_trending.read_snapshot(spark, destination).orderBy("line_no").collect()
+        assert [(r.line_no, r.line) for r in found] == list(enumerate(lines, 1))
