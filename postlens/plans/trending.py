@@ -321,13 +321,13 @@ APPROX_DISTINCT_AUTHORS_EXACT_SQL = f"""SELECT {PLATFORM_CASE_SQL} AS platform,
 FROM post_arrivals WHERE source IS NOT NULL GROUP BY 1, 2"""
 
 
-def bot_like_author_flags(spark: SparkSession, folder: str, min_posts: int = 20, rate_factor: float = 10.0,
+def bot_like_author_flags(spark: SparkSession, folder: str, min_posts: int = 20, rate_factor: float = 5.0,
                           min_tag_share: float = 0.5) -> DataFrame:
     """Authors whose posting rate and repeated hashtag use look automated.
 
     One row per author: posts, posts per active hour, busiest 10-minute pane,
     most repeated hashtag and its share of the author's posts, the rate
-    relative to the median active author, and the flag.
+    relative to the median author's, and the flag.
     """
     activity = authors.author_activity(tables.post_arrivals(spark, folder))
     return authors.flag_bot_like(activity, min_posts, rate_factor, min_tag_share)

@@ -27,12 +27,10 @@ def build_session(master: str = "local[*]", app_name: str = "postlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # A file stream hands each micro-batch thousands of files by path; Spark
+        # would check each in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     }
-    if master and master.startswith("local"):
-        # A file stream hands each micro-batch its new files as explicit paths;
-        # on a local disk, checking thousands of known files in a separate
-        # Spark job costs more than it saves.  Object stores keep the default.
-        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

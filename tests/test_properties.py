@@ -353,9 +353,9 @@ def test_stream_letter_leaderboard_on_odd_rows(spark):
 
 
 def test_bot_flags_pick_the_promotional_account(spark):
-    flagged = [r.user_id for r in trending.bot_like_author_flags(spark, data_folder("sf0.01"))
-               .where("is_bot_like").collect()]
-    assert flagged == [1200345678]
+    for scale in ("sf0.001", "sf0.01"):
+        flagged = trending.bot_like_author_flags(spark, data_folder(scale)).where("is_bot_like").collect()
+        assert [r.user_id for r in flagged] == [1200345678]
 
 
 def test_trend_forecast_matches_least_squares(spark):
