@@ -6,7 +6,7 @@ that of its most toxic window, so an insult counts wherever it stands.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -66,18 +66,27 @@ def windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class ToxicityModel(NamedTuple):
-    """The embedding row of each key, by channel, and the network that reads them."""
+    """The keys of each channel that point to toxic text, and the network that reads them."""
 
-    known: np.ndarray
+    telling: list[np.ndarray]
     network: WindowNetwork
 
-    def score(self, keys: np.ndarray) -> np.ndarray:
-        """Probability that a window is toxic."""
-        return chance(self.network.logits(np.stack([known[channel] for known, channel in zip(self.known, keys)])))
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from the keys of windows to the probabilities that they are toxic."""
+        known = [embedding_rows(keys) for keys in self.telling]
+        return lambda keys: chance(self.network.logits(np.stack([rows[channel] for rows, channel in zip(known, keys)])))
+
+
+def embedding_rows(telling: np.ndarray) -> np.ndarray:
+    """The embedding row of every possible key."""
+    rows = np.ones(KEYS, np.int16)
+    rows[0] = 0
+    rows[telling] = np.arange(2, len(telling) + 2)
+    return rows
 
 
 def telling_keys(keys: np.ndarray, following: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Embedding rows for the keys of one channel that stand in toxic windows far more often than by chance.
+    """The keys of one channel that stand in toxic windows far more often than by chance, the surest first.
 
     A key counts once with each word that follows it, so neither copies of a
     text nor a word repeated in a row add evidence.
@@ -89,15 +98,11 @@ def telling_keys(keys: np.ndarray, following: np.ndarray, toxic: np.ndarray) ->
     share = counts[0].sum() / max(every.sum(), 1)
     deviations = (counts[0] - every * share) / np.sqrt(np.maximum(every * share * (1 - share), 1e-9))
     telling = np.flatnonzero((counts[0] >= LEAST_LIFT * share * every) & (deviations >= LEAST_DEVIATIONS) & (every > 2))
-    telling = telling[np.argsort(-deviations[telling], kind="stable")][:MOST_KNOWN - 2]
-    known = np.ones(KEYS, np.int16)
-    known[0] = 0
-    known[telling] = np.arange(2, len(telling) + 2)
-    return known
+    return telling[np.argsort(-deviations[telling], kind="stable")][:MOST_KNOWN - 2]
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
-    """Fit on a bounded sample: at most 8,000 labelled documents and 16,000 of their windows."""
+def labelled_windows(docs: DataFrame, labels: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys (channel, window, place) and labels of at most 16,000 windows of 8,000 labelled documents."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, keys in windows(batch.column(1)):
@@ -108,16 +113,23 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityM
     sample = labelled_sample(docs, labels, label, in_fold("doc_id", FOLDS, HELD_OUT_FOLD), MOST_LABELLED)
     found = (sample.select("id", "text", "label").mapInArrow(cut, "id long, label int, keys binary")
              .orderBy(F.xxhash64("keys", "id"), "label").limit(MOST_WINDOWS).select("label", "keys").toArrow())
+    joined = found["keys"].combine_chunks().cast(pa.binary(CHANNELS * WINDOW_WORDS * 4)).buffers()[1]
+    keys = np.frombuffer(joined, np.int32, found.num_rows * CHANNELS * WINDOW_WORDS) if found.num_rows else np.zeros(0, np.int32)
+    return keys.reshape(-1, CHANNELS, WINDOW_WORDS).transpose(1, 0, 2).copy(), found["label"].to_numpy() == 1
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
+    """Fit on a bounded sample of labelled documents; without any, every text scores alike."""
+    keys, toxic = labelled_windows(docs, labels, label)
+    pa.default_memory_pool().release_unused()  # else the process keeps what the sample took
     network = WindowNetwork([MOST_KNOWN] * CHANNELS)
-    if not found.num_rows:
-        return ToxicityModel(np.ones((CHANNELS, KEYS), np.int16), network)
-    keys = np.frombuffer(b"".join(found["keys"].to_pylist()), np.int32).reshape(-1, CHANNELS, WINDOW_WORDS).transpose(1, 0, 2)
-    toxic = found["label"].to_numpy() == 1
+    if not len(toxic):
+        return ToxicityModel([np.zeros(0, np.int64)] * CHANNELS, network)
     following = np.pad(keys[0], ((0, 0), (0, 1)))[:, 1:]
-    known = np.stack([telling_keys(channel, following, toxic) for channel in keys])
-    rows = np.stack([known[i][channel] for i, channel in enumerate(keys)])
+    telling = [telling_keys(channel, following, toxic) for channel in keys]
+    rows = np.stack([embedding_rows(own)[channel] for own, channel in zip(telling, keys)])
     network.fit(rows, toxic.astype(np.float32), TRAINING_STEPS)
-    return ToxicityModel(known, network)
+    return ToxicityModel(telling, network)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,11 +140,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        worst = np.zeros(len(texts))
+        worst, chances = np.zeros(len(texts)), model.scorer()
         for text, keys in windows(pa.array(texts, pa.string())):
             for at in range(0, len(text), WINDOWS_AT_ONCE):
                 part = slice(at, at + WINDOWS_AT_ONCE)
-                np.maximum.at(worst, text[part], model.score(keys[:, part]))
+                np.maximum.at(worst, text[part], chances(keys[:, part]))
         return pd.Series(worst)
 
     return docs.withColumn("toxicity_score", score("text"))
