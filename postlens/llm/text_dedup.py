@@ -160,13 +160,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = in_band.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     pairs = written(in_band.join(hubs.select("band", "hub"), "band").where("id != hub").select("hub", "id").distinct(), "text-dedup")
     found = written(confirmed(written(plausible(pairs, leaders), "text-dedup"), texts), "text-dedup")
-    links = found.where("linked").select("hub", "id")
-    groups = written(connected_components(links), "text-dedup")
+    groups = written(connected_components(found.where("linked").select("hub", "id")), "text-dedup")
     few, many = apart(pairs, groups, found)
     more = written(confirmed(written(plausible(few, leaders), "text-dedup"), texts).where("linked").select("hub", "id")
                    .union(linked_in_blocks(many, texts)), "text-dedup")
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = connected_components(groups.union(more))
     # a class may be linked under one of its ids while its rows share other ids
     joined = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"))
