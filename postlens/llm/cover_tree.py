@@ -47,12 +47,26 @@ def build(vectors: np.ndarray, points: np.ndarray | None = None, level: float =
 
 
 class Links:
-    """For each vector how many weighted others it is linked with, and the smallest id it reaches in a block."""
+    """For each vector how many weighted others it is linked with, and the smallest id it has reached.
+
+    ``merged`` has rows of two ids that the same vector reached in different
+    blocks: they belong together, though only the smaller one stays in ``least``.
+    """
 
     def __init__(self, ids: np.ndarray, weights: np.ndarray):
         self.ids, self.weights = ids, weights
         self.count = np.zeros(len(ids), np.int64)
         self.least = ids.copy()
+        self.merged = [np.zeros((0, 2), np.int64)]
+
+    def reach(self, places: np.ndarray, labels: np.ndarray) -> None:
+        """The vectors at ``places`` also reach the ids ``labels``."""
+        before = self.least[places]
+        pairs = np.stack([np.maximum(before, labels), np.minimum(before, labels)], 1)
+        self.least[places] = pairs[:, 1]
+        again = (before != labels) & (before != self.ids[places])
+        if again.any():
+            self.merged.append(np.unique(pairs[again], axis=0))
 
 
 def record(linked: np.ndarray, a: Links, rows: np.ndarray, b: Links, columns: np.ndarray, once: bool) -> None:
@@ -70,8 +84,8 @@ def record(linked: np.ndarray, a: Links, rows: np.ndarray, b: Links, columns: np
         if (again == labels).all():
             break
         labels = again
-    a.least[rows] = np.minimum(a.least[rows], labels)
-    b.least[columns] = np.minimum(b.least[columns], other)
+    a.reach(rows, labels)
+    b.reach(columns, other)
 
 
 def join(left: np.ndarray, a: Links, right: np.ndarray, b: Links, cosine: float) -> None:

@@ -54,7 +54,10 @@ def chunk_pairs(pivots: np.ndarray, cells: list, cosine: float) -> list[tuple[in
 
 
 def join_chunks(cosine: float):
-    """A function from the rows of two chunks to (id, links, smallest id reached)."""
+    """A function from the rows of two chunks to (id, links, smallest id reached).
+
+    Further rows without links join ids that one vector reached in turn.
+    """
     def joined(rows: pa.Table) -> pa.Table:
         vectors = unit(matrix(rows["vector"], rows.num_rows, np.float64))
         ids, copies, first = (rows[c].to_numpy() for c in ("id", "copies", "is_first"))
@@ -65,6 +68,8 @@ def join_chunks(cosine: float):
             sides.pop()
             cover_tree.join(vectors, sides[0], vectors, sides[0], cosine)
         found = [(s.ids[s.count > 0], s.count[s.count > 0], s.least[s.count > 0]) for s in sides]
+        merged = np.unique(np.concatenate([pairs for s in sides for pairs in s.merged]), axis=0)
+        found.append((merged[:, 0], np.zeros(len(merged), np.int64), merged[:, 1]))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["id", "links", "least"])
 
     return joined

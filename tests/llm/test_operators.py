@@ -11,10 +11,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.llm import (html_text, licenses, mixing, packing, quality, recurrent, sharding, text_dedup, toxicity,
+from postlens.llm import (cover_tree, html_text, licenses, mixing, packing, quality, recurrent, sharding, text_dedup, toxicity,
                           vector_dedup, vector_search)
 
 SCHEMA = "doc_id long, text string, source string, id string, size string, draw string, label string"
@@ -98,6 +99,25 @@ def test_vectors_equal_all_pairs(spark):
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("chunks", [1, 2])
+def test_vector_chains_hold_together_across_tiles(monkeypatch, chunks):
+    monkeypatch.setattr(cover_tree, "TILE", 4)
+    monkeypatch.setattr(cover_tree, "LEAF_POINTS", 8)
+    random_ = np.random.default_rng(4)
+    axes = np.eye(16)
+    chain = np.array([np.cos(t) * axes[i] + np.sin(t) * axes[i + 1] for i in range(15) for t in np.radians(range(0, 90, 15))])
+    order = random_.permutation(len(chain))
+    chain, first = chain[order], order % chunks == 0
+    linked = (chain @ chain.T >= 0.95) & ~np.eye(len(chain), dtype=bool) & ((first[:, None] != first) | (chunks == 1))
+    rows = pa.table({"id": np.arange(len(chain)), "copies": np.ones(len(chain), np.int64), "is_first": first, "vector": list(chain)})
+    found = vector_dedup.join_chunks(0.95)(rows).to_pydict()
+    counts = Counter()
+    for i, links in zip(found["id"], found["links"]):
+        counts[i] += links
+    assert [counts[i] for i in range(len(chain))] == linked.sum(1).tolist()
+    assert components(range(len(chain)), zip(found["id"], found["least"])) == components(range(len(chain)), np.argwhere(linked).tolist())
+
+
 def test_search_equals_scoring_every_row(spark):
     random_ = np.random.default_rng(2)
     vectors = [list(map(float, v)) for v in random_.normal(scale=0.2, size=(200, 12))]
