@@ -11,6 +11,7 @@ host's expression is read by the same borders in its own stream.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html import unescape
@@ -31,12 +32,15 @@ LONGEST_GROUP = 6
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
              "small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is never main text.
-SKIPPED = set("head title nav footer aside form button select textarea menu dialog iframe object canvas audio video map".split())
-#: Words in a class, id or role that mark menus, adverts, notices and comments.
-SKIPPED_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
+CONTROLS = set("title button select textarea iframe object canvas audio video map".split())
+#: Elements whose content is main text only if they wrap the page.
+SKIPPED = set("head nav footer aside form menu dialog".split())
+#: Names in a class, id or role that mark menus, adverts, notices and comments.
+SKIPPED_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
                     "cookies disqus footer menu nav navbar navigation newsletter notice popup promo related reply replies respond "
                     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+BORDERS = ("article", "main")
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -45,20 +49,44 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 
 
 def _is_skipped(name: str, attributes: str, in_article: bool) -> bool:
-    if name in SKIPPED or name == "header" and not in_article:
+    if name in SKIPPED or name in CONTROLS or name == "header" and not in_article:
         return True
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
+    if name in ("html", "body", *BORDERS) or "=" not in attributes:
         return False
-    words = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
-    return not words.isdisjoint(SKIPPED_WORDS)
+    return any(word in SKIPPED_NAMES for found in NAMES.findall(attributes) for word in "".join(found).lower().split())
+
+
+class Elements:
+    """Where each element of a page ends, and whether it wraps the article or most of the text."""
+
+    def __init__(self, html: str, tags: list[tuple[str, str, str, int, int]]):
+        self.ends: dict[int, int] = {}
+        self.text, self.borders = [0], [0]
+        opened: dict[str, list[int]] = defaultdict(list)
+        at, in_title = 0, False
+        for i, (closing, name, _, start, end) in enumerate(tags):
+            self.text.append(self.text[-1] + (0 if in_title else len(html[at:start].strip())))
+            self.borders.append(self.borders[-1] + (name in BORDERS and not closing))
+            if not closing:
+                opened[name].append(i)
+            elif opened[name]:
+                self.ends[opened[name].pop()] = i
+            at, in_title = end, name == "title" and not closing
+        self.whole = self.text[-1] + len(html[at:].strip())
+
+    def wraps_page(self, i: int, name: str) -> bool:
+        end = self.ends[i]
+        return (self.borders[end] > self.borders[i + 1]
+                or name not in CONTROLS and 2 * (self.text[end + 1] - self.text[i + 1]) > self.whole)
 
 
 def stream(html: str) -> list[tuple[str, str]]:
     """(block tag, "") and ("#", text) in page order, without what is never main text."""
     found: list[tuple[str, str]] = []
     text: list[str] = []
-    skipping, depth, articles, at = "", 0, 0, 0
-    closed = {m.lower() for m in re.findall(r"</([a-zA-Z][^\s/>]*)", html)}
+    tags = [(m[2], (m[3] or "").lower(), m[4] or "", m.start(), m.end()) for m in MARKUP.finditer(html)]
+    elements = Elements(html, tags)
+    skipped_to, articles, at = -1, 0, 0
 
     def end_block() -> None:
         words = unescape("".join(text)).split()
@@ -66,30 +94,24 @@ def stream(html: str) -> list[tuple[str, str]]:
         if words:
             found.append(("#", " ".join(words)))
 
-    for match in MARKUP.finditer(html):
-        if not skipping:
-            text.append(html[at:match.start()])
-        at = match.end()
-        closing, name, attributes = match[2], (match[3] or "").lower(), match[4] or ""
-        if not name:
-            continue
-        if skipping:
-            depth += (name == skipping) * (-1 if closing else 1)
-            if not depth:
-                skipping = ""
+    for i, (closing, name, attributes, start, end) in enumerate(tags):
+        if i > skipped_to:
+            text.append(html[at:start])
+        at = end
+        if i <= skipped_to or not name:
             continue
-        if not closing and name not in VOID and name in closed and _is_skipped(name, attributes, articles > 0):
+        if (not closing and i in elements.ends and name not in VOID and _is_skipped(name, attributes, articles > 0)
+                and not elements.wraps_page(i, name)):
             end_block()
-            skipping, depth = name, 1
+            skipped_to = elements.ends[i]
         elif name == "br":
             text.append(" ")
         elif name not in INLINE:
             end_block()
-            if name in ("article", "main"):
+            if name in BORDERS:
                 articles += -1 if closing else 1
             found.append((f"{closing}{name}", ""))
-    if not skipping:
-        text.append(html[at:])
+    text.append(html[at:])
     end_block()
     return found
 

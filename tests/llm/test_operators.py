@@ -231,6 +231,17 @@ def test_main_text_of_pages(spark):
     assert html_text.with_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, expected", [
+    ('<body><div class="layout has-sidebar"><article><p>a b</p></article></div></body>', "a b"),
+    ('<body><div class="sidebar"><article><p>a b</p></article></div></body>', "a b"),
+    ("<title>A long name of the page</title><body><form><div><p>a b</p><p>c</p></div></form></body>", "a b\nc"),
+    ('<article><p>a b c d e f</p><p class="related-work">g</p><p id="share-price">h</p><p class="x related">i</p></article>', "a b c d e f\ng\nh"),
+    ("<body><form>find</form><p>a b c d</p><nav>menu</nav></body>", "a b c d"),
+])
+def test_elements_around_the_text_are_not_skipped(page, expected):
+    assert html_text.main_text(page, None) == expected
+
+
 def test_quality_on_held_out_documents(spark):
     texts = [prose(40) if i % 3 else " ".join([rng.choice(WORDS)] * 40) for i in range(300)] + [None, ""]
     docs = spark.createDataFrame(rows_of(texts), SCHEMA)
