@@ -1,11 +1,10 @@
-"""Main text of web pages with wrappers inferred from pages of the same host.
-
-A page is a stream of block tags and texts.  The streams of a few pages of a
-host are aligned one after the other into a regular expression without
-alternatives: what only some pages have becomes optional, neighbouring equal
-groups become a repetition, and each text becomes a slot.  The slots between
-the borders of the article are the main text.  A page that doesn't fit its
-host's expression is read by the same borders in its own stream.
+"""Main text of web pages, told from what all pages of a host repeat.
+
+A page is a stream of block tags and texts.  Menus, adverts and the like go by
+their tags and names, unless they wrap the article or most of the text.  Where a
+page marks its article, that is the main text.  Elsewhere the texts that at
+least half of the host's pages share are its template, and the others are the
+main text.
 """
 
 from __future__ import annotations
@@ -13,20 +12,20 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.tables import written
 from postlens.sources.tables import read_table
 
-PAGES_PER_HOST = 8
-MOST_TOKENS = 2_000
-LONGEST_GROUP = 6
+#: A page of which the template would leave less than this share is a copy of other pages, and stays whole.
+LEAST_OWN_SHARE = 0.05
 
 #: Elements that don't end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
@@ -116,97 +115,63 @@ def stream(html: str) -> list[tuple[str, str]]:
     return found
 
 
-Item = tuple  # (content, is optional, is repeated); content is a token or a tuple of tokens
-
-
-def folded(tokens: list[str]) -> list[Item]:
-    """Neighbouring equal groups as one repeated item."""
-    items: list[Item] = []
-    at = 0
-    while at < len(tokens):
-        for size in range(1, LONGEST_GROUP + 1):
-            group, end = tokens[at:at + size], at + size
-            while tokens[end:end + size] == group:
-                end += size
-            if end > at + size:
-                items.append((tuple(group), False, True))
-                at = end
-                break
-        else:
-            items.append(((tokens[at],), False, False))
-            at += 1
-    return items
-
-
-def aligned(wrapper: list[Item], page: list[Item]) -> list[Item]:
-    """The expression that fits both; what one side lacks is optional."""
-    merged: list[Item] = []
-    matcher = SequenceMatcher(None, [i[0] for i in wrapper], [i[0] for i in page], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            merged += [(x[0], x[1] or y[1], x[2] or y[2]) for x, y in zip(wrapper[a:b], page[c:d])]
-        else:
-            merged += [(content, True, repeated) for content, _, repeated in wrapper[a:b] + page[c:d]]
-    return merged
-
-
-def expression(pages: list[list[str]]) -> str:
-    """A regular expression over token streams; group 1 is what stands between the borders of the article.
-
-    Quantifiers are possessive, so matching takes linear time.
-    """
-    wrapper = folded(pages[0])
-    for page in pages[1:]:
-        wrapper = aligned(wrapper, folded(page))
-    parts = []
-    for content, optional, repeated in wrapper:
-        inner = "".join(re.escape(token) + " " for token in content)
-        quantifier = {(False, False): "", (True, False): "?+", (False, True): "++", (True, True): "*+"}[optional, repeated]
-        parts.append(f"(?:{inner}){quantifier}" if quantifier else inner)
-    borders = [i for i, part in enumerate(parts) if part in ("article ", "/article ")]
-    if len(borders) == 2:
-        parts[borders[0]] += "("
-        parts[borders[1]] = ")" + parts[borders[1]]
-    return "".join(parts)
-
-
-def main_text(html: str, wrapper: str | None) -> str:
-    """Blocks of the article joined by line feeds; of the whole page if it has no article."""
-    tokens = stream(html)
-    names = "".join(name + " " for name, _ in tokens)
-    match = re.fullmatch(wrapper, names) if wrapper else None
-    if match and match.re.groups:
-        first, last = (names.count(" ", 0, place) for place in match.span(1))
-        return "\n".join(text for _, text in tokens[first:last] if text)
-    for border in ("article", "main"):
+def text_key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def marked_text(tokens: list[tuple[str, str]]) -> list[str] | None:
+    """Blocks within the articles of a page, or else within its main element; None if it has neither."""
+    for border in BORDERS:
         if any(name == border for name, _ in tokens):
             blocks, inside = [], 0
             for name, text in tokens:
                 inside += (name == border) - (name == f"/{border}" and inside > 0)
                 if inside and text:
                     blocks.append(text)
-            return "\n".join(blocks)
-    return "\n".join(text for _, text in tokens if text)
+            return blocks
+    return None
 
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) from at most eight pages of each host; ``pages`` has host, key and html."""
-    def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def main_text(html: str, template: np.ndarray | None) -> str:
+    """Blocks of the article joined by line feeds; of the whole page without its host's template if it has no article."""
+    tokens = stream(html)
+    blocks = marked_text(tokens)
+    if blocks is None:
+        blocks = [text for _, text in tokens if text]
+        if template is not None:
+            known = set(template.tolist())
+            own = [text for text in blocks if text_key(text) not in known]
+            if sum(map(len, own)) >= LEAST_OWN_SHARE * sum(map(len, blocks)):
+                blocks = own
+    return "\n".join(blocks)
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """(host, template): keys of the texts on at least half of a host's pages that mark no article, and on two at least.
+
+    ``pages`` has host and html.  Equal pages count once.  As each text is on
+    half of the pages, a template has at most twice the texts of a mean page.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = [" ".join(name for name, _ in stream(html.as_py())[:MOST_TOKENS]) for html in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(names, pa.string())], ["host", "key", "shape"])
-
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        streams = [shape.split(" ") for shape in sorted(set(rows["shape"]))]
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": [expression(streams)]})
-
-    order = Window.partitionBy("host").orderBy("key")
-    some = pages.select("host", "key").withColumn("place", F.row_number().over(order)).where(F.col("place") <= PAGES_PER_HOST)
-    chosen = written(some.select("host", "key").distinct(), "html-text")
-    sample = pages.join(F.broadcast(chosen) if chosen.count() < MOST_TOKENS else chosen, ["host", "key"], "left_semi")
-    return (sample.select("host", "key", "html").mapInArrow(shapes, "host string, key long, shape string")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PAGES_PER_HOST)
-            .groupBy("host").applyInPandas(infer, "host string, wrapper string"))
+            rows = []
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+                tokens = stream(html.as_py())
+                texts = sorted({text_key(text) for _, text in tokens if text})
+                if texts and marked_text(tokens) is None:
+                    rows.append((host, text_key(repr(texts)), texts))
+            hosts, whole, texts = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(whole, pa.int64()),
+                                              pa.array(texts, pa.list_(pa.int64()))], ["host", "page", "texts"])
+
+    # most pages with an article are told by the tag alone
+    unmarked = pages.where(~F.col("html").rlike(r"(?i)<(article|main)[\s>]")).select("host", "html")
+    distinct = written(unmarked.mapInArrow(keys, "host string, page long, texts array<long>").dropDuplicates(["host", "page"]),
+                       "html-text")
+    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    return (distinct.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
+            .where("n > 1").join(sizes, "host").where("2 * n >= pages")
+            .groupBy("host").agg(F.collect_list("text").alias("template")))
 
 
 def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -218,16 +183,15 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
     """
     host = F.regexp_extract(F.lower(F.coalesce(F.col(url_col), F.lit(""))), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
     html = F.coalesce(F.col(html_col), F.lit(""))
-    known = written(wrappers(pages.select(host.alias("host"), F.xxhash64(url_col, html_col).alias("key"), html.alias("html"))),
-                    "html-text")
+    known = written(templates(pages.select(host.alias("host"), html.alias("html"))), "html-text")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([main_text(*row) for row in zip(html, wrapper)], dtype=object)
+    def extract(html: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*row) for row in zip(html, template)], dtype=object)
 
-    joined = pages.withColumn("_host", host).join(known.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper")),
+    joined = pages.withColumn("_host", host).join(known.select(F.col("host").alias("_host"), F.col("template").alias("_template")),
                                                   "_host", "left")
-    return joined.withColumn("main_text", extract(html, F.col("_wrapper"))).drop("_host", "_wrapper")
+    return joined.withColumn("main_text", extract(html, F.col("_template"))).drop("_host", "_template")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,6 +242,19 @@ def test_elements_around_the_text_are_not_skipped(page, expected):
     assert html_text.main_text(page, None) == expected
 
 
+def test_texts_that_a_host_repeats_are_no_main_text(spark):
+    stories = [[prose(12) for _ in range(n)] for n in (1, 3, 2, 1500)]
+    page = "<body><div>Home</div><div>News</div><div><p>{}</p></div><div>We use biscuits</div></body>"
+    html = [page.format("</p><p>".join(story)) for story in stories]
+    rows = [(i, f"http://h.example/{i}", h) for i, h in enumerate(html)]
+    rows += [(10, "http://copies.example/1", html[0]), (11, "http://copies.example/2", html[0]),
+             (12, "http://near.example/1", html[1]), (13, "http://near.example/2", html[1].replace("</body>", "<p>7</p></body>"))]
+    got = {r.page_id: r.main_text for r in html_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(4)] == ["\n".join(story) for story in stories]
+    assert got[10] == got[11] == "\n".join(["Home", "News", *stories[0], "We use biscuits"])
+    assert stories[1][0] in got[12] and stories[1][0] in got[13]
+
+
 def test_quality_on_held_out_documents(spark):
     texts = [prose(40) if i % 3 else " ".join([rng.choice(WORDS)] * 40) for i in range(300)] + [None, ""]
     docs = spark.createDataFrame(rows_of(texts), SCHEMA)
