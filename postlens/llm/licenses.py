@@ -4,13 +4,15 @@ A rule is a regular expression with a keyword, a tier and a label.  A text is
 held against a rule only if it has the rule's keyword, and texts without any
 keyword stem aren't searched at all.  Where detections overlap, one that lies
 inside another of an equal or better tier is suppressed, so that "CC BY-NC 4.0"
-isn't also reported as a bare "Creative Commons".
+isn't also reported as a bare "Creative Commons".  A space in a rule stands for
+any run of white space, as notices are often wrapped and indented.
 
 Everything happens within a row in Spark's own functions; nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -23,6 +25,7 @@ from postlens.llm.tables import documents
 #: A word is a run of ASCII letters and digits and of all characters beyond ASCII.
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c != " ")
 
 #: Phrases that are always reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -43,7 +46,7 @@ PHRASE_CONFIDENCE = 0.6
 #: Licenses with versions: label, keyword and pattern of the name, keyword and pattern of the short name, versions.
 VERSIONED = [
     ("apache", "apache", r"apache (?:software )?licen[sc]e", "apache", "apache", "1.0 1.1 2.0"),
-    ("gpl", "general public", r"(?<!lesser )(?<!library )(?<!affero )general public licen[sc]e", "gpl", r"(?<![al])gpl", "1.0 2.0 3.0"),
+    ("gpl", "general public", r"general(?<!(?:lesser|library|affero) {1,99}general) public licen[sc]e", "gpl", r"(?<![al])gpl", "1.0 2.0 3.0"),
     ("lgpl", "general public", r"(?:lesser|library) general public licen[sc]e", "lgpl", "lgpl", "2.0 2.1 3.0"),
     ("agpl", "affero", r"affero general public licen[sc]e", "agpl", "agpl", "1.0 3.0"),
     ("mpl", "mozilla public", r"mozilla public licen[sc]e", "mpl", "mpl", "1.0 1.1 2.0"),
@@ -78,7 +81,7 @@ SIGNATURES = [
     Rule(2, "mit", "permission is hereby granted", r"permission is hereby granted, free of charge"),
     Rule(2, "mit", "mit licen", r"\bmit licen[sc]e"),
     Rule(2, "isc", "isc licen", r"\bisc licen[sc]e"),
-    Rule(2, "isc", "with or without fee", r"permission to use, copy, modify, and(?:/or)? distribute .{0,60}with or without fee"),
+    Rule(2, "isc", "with or without fee", r"permission to use, copy, modify, and(?:/or)? distribute (?:\S\s*){0,60}with or without fee"),
     Rule(2, "bsd", "source and binary forms", r"redistribution and use in source and binary forms"),
     Rule(1, "bsd-2-clause", "bsd", r"\b(?:simplified bsd|bsd[- ]2[- ]clause)\b"),
     Rule(1, "bsd-3-clause", "bsd", r"\b(?:(?:new|revised|modified) bsd|bsd[- ]3[- ]clause)\b"),
@@ -94,6 +97,15 @@ SIGNATURES = [
     Rule(3, "licensed", "licensed under", r"\blicensed under\b(?: the)?(?: terms of)?"),
 ]
 
+#: What a space in a rule becomes.
+RUNS = {"[- ]?": "(?:- *| +)?", "[- ]": "(?:- *| +)", " ?": " *", " {": " {", " ": " +"}
+
+
+def with_runs(pattern: str) -> str:
+    """The pattern with runs of spaces where it has a space."""
+    return re.sub(r"\[- \]\??| [?{]?", lambda found: RUNS[found[0]], pattern)
+
+
 def rules() -> list[Rule]:
     """All rules, best tier first."""
     found = list(SIGNATURES)
@@ -118,7 +130,7 @@ def rules() -> list[Rule]:
                 Rule(0, f"cc-{code}-{version}", "creativecommons.org", rf"creativecommons\.org/licenses/{code}/{digits}"),
                 Rule(1, f"cc-{code}-{version}", "cc", rf"\bcc[- ]{spaced}[- ]{digits}"),
                 Rule(1, f"cc-{code}-{version}", "creative commons", rf"\bcreative commons {long_name}(?: licen[sc]e)? {digits}")]
-    return sorted(found)
+    return sorted(rule._replace(pattern=with_runs(rule.pattern)) for rule in found)
 
 
 def stems(found: list[Rule]) -> list[str]:
@@ -128,6 +140,12 @@ def stems(found: list[Rule]) -> list[str]:
     return sorted(k for k in keywords if not any(other != k and other in k for other in keywords))
 
 
+def _has_stem(text: Column, stem: str) -> Column:
+    """Whether ``text`` holds the stem, with any white space between its words."""
+    longest = F.contains(text, F.lit(max(stem.split(), key=len)))
+    return longest & text.rlike(stem.replace(" ", f"[ {WHITE}]+")) if " " in stem else longest
+
+
 def _phrase_places(words: Column, phrase: str) -> Column:
     """From 0, each word at which ``phrase`` begins."""
     parts = phrase.split()
@@ -159,21 +177,24 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     known = rules()
     table = F.array(*[F.struct(F.lit(r.tier).alias("tier"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
                                F.lit(r.pattern).alias("pattern")) for r in known])
-    gate = reduce(or_, [F.contains("lower", F.lit(stem)) for stem in stems(known)])
+    gate = reduce(or_, [_has_stem(F.col("lower"), stem) for stem in stems(known)])
     blank = lambda word: F.when(word == "", 1).otherwise(0)
     n_words = F.size("words") - blank(F.get("words", F.lit(0))) - blank(F.element_at("words", -1))
     marked = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
               .withColumn("lower", F.lower("text")).withColumn("words", F.split("text", BREAK, -1))
               .select("id", F.greatest(n_words, F.lit(0)).cast("long").alias("n_words"),
-                      F.when(gate, F.translate("text", UPPER, LOWER)).alias("text")))
+                      F.when(gate, F.translate("text", UPPER, LOWER)).alias("text"))
+              .withColumn("spaced", F.translate("text", WHITE, " " * len(WHITE))))
     words = F.split(F.regexp_replace(F.col("text"), "^" + BREAK, ""), BREAK)
     places = F.array(*[F.struct(F.lit(label).alias("label"), _phrase_places(F.col("words"), phrase).alias("places"))
                        for phrase, label in PHRASES.items()])
-    active = F.filter(table, lambda rule: F.contains(F.col("text"), rule["keyword"]))
+    # as an element of an array, the text without runs is made once and not for each rule
+    active = F.get(F.transform(F.array(F.regexp_replace("spaced", "  +", " ")),
+                               lambda text: F.filter(table, lambda rule: F.contains(text, rule["keyword"]))), F.lit(0))
     found = (marked.withColumn("words", words)
              .withColumn("phrases", F.when(F.col("text").isNotNull(), places))
              .withColumn("found", F.when(F.col("text").isNotNull(),
-                                         F.flatten(F.transform(active, lambda rule: _spans(F.col("text"), rule))))))
+                                         F.flatten(F.transform(active, lambda rule: _spans(F.col("spaced"), rule))))))
     inside = lambda a, b: ((b["start"] <= a["start"]) & (b["end"] >= a["end"]) & (b["tier"] <= a["tier"])
                            & ((b["start"] < a["start"]) | (b["end"] > a["end"]) | (b["tier"] < a["tier"])))
     kept = F.filter("found", lambda a: ~F.exists("found", lambda b: inside(a, b)))

@@ -196,6 +196,17 @@ def test_license_places_and_suppression(spark):
     assert {p.label: p.places for p in found[0].phrases}["reserved"] == [7]
 
 
+def test_wrapped_and_indented_notices_are_found(spark):
+    notices = {
+        "mpl-2.0": "Mozilla Public\nLicense, version\r\n    2.0", "lgpl": "Lesser  General\n\tPublic License", "agpl": "Affero\nGeneral Public License",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\n      purpose with or without\nfee",
+        "mit": "Permission is\n  hereby granted, free of\ncharge", "public-domain": "in the public\ndomain",
+        "cc-by-sa-4.0": "Creative\u00a0Commons Attribution-Share\nAlike 4.0", "gpl": "General\nPublic  License"}
+    df = spark.createDataFrame([(i, f"Söme\n words {text}\n") for i, text in enumerate(notices.values())], "doc_id long, text string")
+    found = {r.doc_id: [(d.label, d.start, d.end) for d in r.detections or []] for r in licenses.scan(df).collect()}
+    assert found == {i: [(label, 12, 12 + len(text))] for i, (label, text) in enumerate(notices.items())}
+
+
 def test_packed_ids_are_those_of_the_tokenizer(docs, no_docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
