@@ -27,9 +27,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return quality.score_quality(docs, model).where(f"quality_score >= {quality.ACCEPTED_SCORE}").select(docs.columns)
 
 
+#: Words in a row that near duplicates are compared by.
+SHINGLE_WORDS = 5
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    others = text_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    others = text_dedup.near_duplicates(docs, shingle_words=SHINGLE_WORDS).where("not kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

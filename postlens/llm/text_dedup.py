@@ -1,9 +1,10 @@
-"""Near-duplicate documents by MinHash: equal word pairs in at least 80 % of the union.
+"""Near-duplicate documents by MinHash: equal runs of words in at least 80 % of the union.
 
 1. Every text becomes its set of shingles; documents with equal sets form a
    class, and only one of each class goes on.
 2. 160 universal hash minima of a set make 32 band keys of five.  Two sets with
-   a similarity of 0.8 share no key three times in a million.
+   a similarity of 0.8 share no key three times in a million, whatever the
+   length of a shingle.
 3. In a bucket of equal keys each class is held against the smallest one there,
    its hub, so a bucket of any size gives no more pairs than it has members.
 4. Pairs whose signatures rule out the threshold go; the others are confirmed on
@@ -47,19 +48,28 @@ OFFSETS = _random.integers(0, 1 << 32, MINIMA, np.uint32)[:, None]
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's pairs of neighbouring words.
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's runs of ``length`` neighbouring words.
 
-    A single word is a shingle of its own; a text without words has none.
+    A text of fewer words is a shingle of its own; a text without words has none.
     """
     for _, data, starts in text_blocks(texts):
         data = lowered(data)
         first, last = word_bounds(data)
         words = span_hashes(data, first, last)
-        pairs = mixed(words[:-1] * FACTOR + words[1:])
+        n_runs = max(0, len(words) - length + 1)
+        runs = words[:n_runs]
+        for i in range(1, length):
+            runs = mixed(runs * FACTOR + words[i:i + n_runs])
         bounds = np.searchsorted(first, starts).tolist()
         for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(pairs[a:b - 1]) if b - a > 1 else mixed(words[a:b] ^ FACTOR)
+            if b - a >= length:
+                yield np.unique(runs[a:b - length + 1])
+                continue
+            short = mixed(words[a:min(a + 1, b)] ^ FACTOR)
+            for i in range(a + 1, b):
+                short = mixed(short * FACTOR + words[i:i + 1])
+            yield short
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -71,12 +81,12 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per row of (id, text): set size, a 128-bit key of the set, signature and band keys."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sums, signatures, bands = [], [], [], []
-            for shingles in shingle_sets(batch.column(1)):
+            for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
                 sums.append((shingles.sum(dtype=np.uint64), mixed(shingles * FACTOR).sum(dtype=np.uint64)))
                 if not len(shingles):
@@ -112,7 +122,7 @@ def plausible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
             .select("hub", "id", "own", "signature").mapInArrow(agree, "hub long, id long"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs (hub, id) with their exact distance and whether they are linked.
 
     A hub's text goes to each task that compares some of its pairs, so a hub
@@ -123,7 +133,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             hubs, ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for hub, id_, shingles in zip(hubs, ids, shingle_sets(batch.column(2)), strict=True):
+            for hub, id_, shingles in zip(hubs, ids, shingle_sets(batch.column(2), shingle_words), strict=True):
                 if hub == id_:
                     own = shingles
                     continue
@@ -141,9 +151,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("hub", "id", "text").mapInArrow(compare, PAIRED))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 2) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and ``kept``.
 
+    Documents are compared by their runs of ``shingle_words`` words; longer runs
+    link fewer documents, as each changed word alters more of them.
+
     A document's component is the smallest id that links reach from it; that
     document is kept.  Null and empty texts have no shingles and are linked
     with nothing.  Rows that share an id count as one document.  A row with a
@@ -151,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    every = written(sketches(texts), "text-dedup")
+    every = written(sketches(texts, shingle_words), "text-dedup")
     named = every.where("n_shingles > 0 and id is not null")
     classes = written(named.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id")), "text-dedup")
     leaders = written(named.join(classes.select(F.col("class_id").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"])
@@ -159,11 +172,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in_band = leaders.select("id", F.explode("bands").alias("band"))
     hubs = in_band.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     pairs = written(in_band.join(hubs.select("band", "hub"), "band").where("id != hub").select("hub", "id").distinct(), "text-dedup")
-    found = written(confirmed(written(plausible(pairs, leaders), "text-dedup"), texts), "text-dedup")
+    found = written(confirmed(written(plausible(pairs, leaders), "text-dedup"), texts, shingle_words), "text-dedup")
     groups = written(connected_components(found.where("linked").select("hub", "id")), "text-dedup")
     few, many = apart(pairs, groups, found)
-    more = written(confirmed(written(plausible(few, leaders), "text-dedup"), texts).where("linked").select("hub", "id")
-                   .union(linked_in_blocks(many, texts)), "text-dedup")
+    more = written(confirmed(written(plausible(few, leaders), "text-dedup"), texts, shingle_words).where("linked").select("hub", "id")
+                   .union(linked_in_blocks(many, texts, shingle_words)), "text-dedup")
     if not more.isEmpty():
         groups = connected_components(groups.union(more))
     # a class may be linked under one of its ids while its rows share other ids
@@ -194,14 +207,14 @@ def apart(pairs: DataFrame, groups: DataFrame, found: DataFrame) -> tuple[DataFr
     return few, members.where(F.col("size") > MOST_LISTED).select("hub", "id", "size")
 
 
-def linked_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
+def linked_in_blocks(members: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """(hub, id): each member with the smallest one that links within two blocks lead to.
 
     A group is dealt into blocks of bounded size, and each two of them meet in
     one task, so no task holds a whole group and no pair is listed.
     """
     def compare(rows: pa.Table) -> pa.Table:
-        sets = list(shingle_sets(rows["text"].combine_chunks()))
+        sets = list(shingle_sets(rows["text"].combine_chunks(), shingle_words))
         ids = rows["id"].to_numpy()
         shared, counts = np.unique(np.concatenate(sets), return_counts=True)
         shared = shared[counts > 1]

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postlens.llm import (cover_tree, html_text, licenses, mixing, packing, quality, recurrent, sharding, text_dedup, toxicity,
                           vector_dedup, vector_search)
 
@@ -63,19 +64,28 @@ def components(nodes, linked):
     return {n: top(n) for n in nodes}
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicates_equal_all_pairs(docs, texts, length):
     sets = {}
     for i, text in enumerate(texts):
         words = (text or "").lower().split()
-        sets[i] = set(zip(words, words[1:])) if len(words) > 1 else set(words)
+        sets[i] = {tuple(words[j:j + length]) for j in range(max(1, len(words) - length + 1))} if words else set()
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     expected = components(sets, links)
-    got = {r.doc_id: r for r in text_dedup.near_duplicates(docs).collect()}
+    got = {r.doc_id: r for r in text_dedup.near_duplicates(docs, shingle_words=length).collect()}
     assert {i: r.component_id for i, r in got.items()} == expected
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_the_corpus_keeps_documents_that_differ_in_every_twentieth_word(spark):
+    words = [f"w{i}" for i in range(120)]
+    other = ["new" if i % 20 == 10 else w for i, w in enumerate(words)]
+    once = ["new" if i == 10 else w for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows_of([" ".join(w) for w in (words, other, once)]), SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()) == [0, 1]
+
+
 def test_a_chain_of_near_duplicates_within_one_hub_group_is_found(spark, monkeypatch):
     monkeypatch.setattr(text_dedup, "MOST_LISTED", 4)
     monkeypatch.setattr(text_dedup, "BLOCK_DOCUMENTS", 8)
