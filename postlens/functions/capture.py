@@ -60,3 +60,12 @@ def parse_post(value: Column) -> Column:
 def parse_delete_notice(value: Column) -> Column:
     """Id of the post a delete notice names, or null."""
     return F.from_json(value, DELETE_NOTICE).getField("delete").getField("status").getField("id")
+
+
+def posting_time(created_at: Column) -> Column:
+    """The instant that text such as ``Fri Mar 01 07:42:13 +0000 2024`` names, or null.
+
+    The weekday only has to look like one; the date decides.
+    """
+    shaped = created_at.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$")
+    return F.when(shaped, F.try_to_timestamp(F.substring(created_at, 5, 26), F.lit("MMM dd HH:mm:ss Z yyyy")))

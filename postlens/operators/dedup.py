@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from postlens.functions.timekeys import utc_date
-
-CLEAN_COLUMNS = ["post_id", "created_at", "source", "text", "user_id", "verified", "followers_count", "lang",
-                 "n_copies"]
+from pyspark.sql import types as T
+
+CLEAN_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("verified", T.BooleanType()),
+    T.StructField("followers_count", T.IntegerType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("n_copies", T.LongType()),
+])
+CLEAN_COLUMNS = CLEAN_SCHEMA.names
 
 
 def flatten_posts(posts: DataFrame) -> DataFrame:
@@ -20,19 +29,17 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
 
 
 def reduce_copies(flat: DataFrame) -> DataFrame:
-    """One row per post_id: the copy with the largest followers_count (nulls last), copies summed.
+    """One row per post_id, taken whole from one copy, with the number of copies.
 
-    ``max`` of a struct led by (count present, count) picks that copy and is a
-    partial aggregate, so repeated ids combine map-side before the shuffle.
+    The copy with the most followers stays, then the latest, then the one with
+    the smallest source, text, user id, verified flag and language; nulls come
+    last each time.  The least of a struct is a partial aggregate, so repeated
+    ids combine in each task before the shuffle.
     """
-    best = F.max(F.struct(
-        F.col("followers_count").isNotNull().alias("_has"), F.col("followers_count").alias("_fc"),
-        *[F.col(c) for c in CLEAN_COLUMNS if c not in ("post_id", "n_copies")]))
-    reduced = flat.groupBy("post_id").agg(best.alias("b"), F.sum("n_copies").cast("long").alias("n_copies"))
-    return reduced.select("post_id", *[F.col(f"b.{c}").alias(c) for c in CLEAN_COLUMNS
-                                       if c not in ("post_id", "n_copies")], "n_copies")
-
-
-def with_post_date(clean: DataFrame) -> DataFrame:
-    """Add ``post_date``, the partition key of the cleaned table (a post's copies share it)."""
-    return clean.withColumn("post_date", utc_date(F.col("created_at")))
+    falling = {"followers_count": -F.col("followers_count").cast("long"), "created_at": -F.unix_micros("created_at")}
+    rising = {name: F.col(name) for name in ("source", "text", "user_id", "verified", "lang")}
+    order = [part for name, value in (falling | rising).items() for part in (F.isnull(name).alias(f"no_{name}"), value.alias(f"by_{name}"))]
+    kept = [F.col(name) for name in CLEAN_COLUMNS if name not in ("post_id", "n_copies")]
+    best = F.min_by(F.struct(*kept), F.struct(*order))
+    return (flat.groupBy("post_id").agg(best.alias("best"), F.sum("n_copies").cast("long").alias("n_copies"))
+            .select("post_id", "best.*", "n_copies"))

@@ -38,6 +38,23 @@ def global_row_number(df: DataFrame, order_cols, name: str = "rank",
             .drop("_pid", "_local", "_offset"))
 
 
+def row_number_within(df: DataFrame, group_cols, order_cols, name: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group in the order of ``order_cols`` (a total order in the group).
+
+    A large group is spread over several tasks.  Only groups that go on from an
+    earlier partition need an offset, at most one per partition.
+    """
+    parts = _range_partitioned(df, [*group_cols, *order_cols], partitions)
+    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)))
+    sizes = parts.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *group_cols, F.sum("_size").over(before).alias("_offset")).where("_offset > 0")
+    return (local.join(F.broadcast(offsets), ["_pid", *group_cols], "left")
+            .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_offset"))
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = max of ``value_col`` over all rows with a smaller ``order_col`` (null for the first).

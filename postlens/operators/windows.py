@@ -2,9 +2,9 @@
 
 Sliding windows are built from pane counts rather than from raw tokens: each
 token is counted once in its pane (partial aggregation in every task absorbs a
-hot tag), and only the much smaller pane table is copied into its 72 windows.
-This gives the same counts as ``window(ts, "12 hours", "10 minutes")`` with a
-fraction of the rows shuffled.
+hot tag), and running sums over the much smaller pane table give each window.
+The counts are those of ``window(ts, "12 hours", "10 minutes")`` with a fraction
+of the rows shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import tokens
 from postlens.functions.timekeys import HALF_DAY_US, PANE_US, floor_ts, utc_timestamp
-from postlens.operators.ordering import global_row_number
+from postlens.operators.ordering import global_row_number, row_number_within
 
 WINDOW_PANES = 72          # a 12-hour window holds 72 panes of 10 minutes
 
@@ -35,28 +35,61 @@ def with_pane_end(panes: DataFrame, pane_us: int = PANE_US) -> DataFrame:
                         .alias("pane_end"), "tag", "n")
 
 
-def sliding_counts(panes: DataFrame, window_panes: int = WINDOW_PANES, pane_us: int = PANE_US) -> DataFrame:
-    """``(window_start, window_end, tag, n)`` for every window [s, s + 72 panes) holding the tag.
+def tag_spans(panes: DataFrame, window_panes: int = WINDOW_PANES, pane_us: int = PANE_US) -> DataFrame:
+    """``(tag, first, last, n)``: successive window starts, in panes since the epoch, that share one count of a tag.
 
-    A pane starting at p lies in the windows starting at p - k panes for
-    k = 0..71; the pane rows are copied into those windows and summed.
+    A pane enters the window that starts 71 panes before it and leaves after
+    the one that starts with it, so a running sum over these changes gives
+    every window's count.  A tag changes at most twice per pane, so its rows
+    are bounded by the time span however often it is used.
     """
-    copies = panes.select("pane_start", "tag", "n",
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(window_panes - 1).cast("long"))).alias("k"))
-    starts = copies.select(
-        F.timestamp_micros(F.unix_micros("pane_start") - F.col("k") * F.lit(pane_us)).alias("window_start"),
-        "tag", "n")
-    summed = starts.groupBy("window_start", "tag").agg(F.sum("n").cast("long").alias("n"))
-    return summed.select(
-        "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.lit(window_panes * pane_us)).alias("window_end"),
-        "tag", "n")
+    pane = F.floor(F.unix_micros("pane_start") / F.lit(pane_us)).cast("long")
+    changes = F.array(F.struct((pane - F.lit(window_panes - 1)).alias("first"), F.col("n").alias("change")),
+                      F.struct((pane + 1).alias("first"), (-F.col("n")).alias("change")))
+    by_tag = Window.partitionBy("tag").orderBy("first")
+    # the running sum takes in all changes of one start, so the last of them has the count
+    return (panes.select("tag", F.explode(changes).alias("c")).select("tag", "c.*")
+            .select("tag", "first", (F.lead("first").over(by_tag) - 1).alias("last"), F.sum("change").over(by_tag).alias("n"))
+            .where((F.col("last") >= F.col("first")) & (F.col("n") > 0)))
+
+
+def sliding_counts(panes: DataFrame, window_panes: int = WINDOW_PANES, pane_us: int = PANE_US) -> DataFrame:
+    """``(window_start, window_end, tag, n)`` for every window [s, s + 72 panes) holding the tag."""
+    spans = tag_spans(panes, window_panes, pane_us)
+    starts = spans.select(F.explode(F.sequence("first", "last")).alias("first"), "tag", "n")
+    return starts.select(
+        F.timestamp_micros(F.col("first") * F.lit(pane_us)).alias("window_start"),
+        F.timestamp_micros((F.col("first") + F.lit(window_panes)) * F.lit(pane_us)).alias("window_end"), "tag", "n")
 
 
 def window_ranking(windows: DataFrame) -> DataFrame:
-    """``(window_end, tag, n, rank)``: tags of each window by n descending, then tag."""
-    w = Window.partitionBy("window_end").orderBy(F.col("n").desc(), F.col("tag").asc())
-    return windows.select("window_end", "tag", "n", F.row_number().over(w).cast("int").alias("rank"))
+    """``(window_end, tag, n, rank)``: tags of each window by n descending, then tag.
+
+    The rows of a window are ranked by as many tasks as their number asks for.
+    """
+    ordered = row_number_within(windows.select("window_end", "tag", "n"), ["window_end"], [F.col("n").desc(), F.col("tag").asc()])
+    return ordered.select("window_end", "tag", "n", "rank")
+
+
+def window_leaders(windows: DataFrame, limit: int) -> DataFrame:
+    """``(window_end, tag, n, rank)`` of the first ``limit`` tags of each window.
+
+    Each task drops what can't be among them before the shuffle.
+    """
+    order = Window.partitionBy("window_end").orderBy(F.col("n").desc(), F.col("tag").asc())
+    ranked = windows.select("window_end", "tag", "n", F.row_number().over(order).cast("int").alias("rank"))
+    return ranked.where(F.col("rank") <= limit)
+
+
+def episodes(ranked: DataFrame, step_us: int = PANE_US) -> DataFrame:
+    """``(tag, entered, last_seen, n_windows, best_rank, peak_n)``: unbroken runs of windows in which a tag is listed."""
+    by_tag = Window.partitionBy("tag").orderBy("window_end")
+    step = F.floor(F.unix_micros("window_end") / F.lit(step_us))
+    # within a run the window's number and the row's grow together
+    run = step - F.row_number().over(by_tag)
+    return (ranked.withColumn("run", run).groupBy("tag", "run").agg(
+        F.min("window_end").alias("entered"), F.max("window_end").alias("last_seen"), F.count(F.lit(1)).alias("n_windows"),
+        F.min("rank").alias("best_rank"), F.max("n").alias("peak_n")).drop("run"))
 
 
 def rank_movers(ranked: DataFrame, step_us: int = PANE_US) -> DataFrame:

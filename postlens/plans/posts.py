@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from postlens.functions import tokens
 from postlens.functions.platform import app_name, classify_platform
 from postlens.functions.timekeys import HOUR_US, floor_ts
-from postlens.operators import cooccurrence, dedup, langid, reports
+from postlens.operators import cooccurrence, dedup, influence, langid, reports
 from postlens.operators.topk import top_n, top_with_ties
 from postlens.session import run_dir
-from postlens.sinks.files import write_partitioned
+from postlens.sinks.merged import MergedTable
 from postlens.sources import tables
 
 log = logging.getLogger(__name__)
@@ -307,41 +307,29 @@ def hashtag_cooccurrence_components(spark: SparkSession, folder: str) -> DataFra
     return cooccurrence.cooccurrence_components(tables.posts(spark, folder))
 
 
-def duplicate_post_cleanup(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """One row per post id (the copy with the most followers), written as the cleaned table.
+def clean_post_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table of cleaned posts at ``path``: one row per post id, whatever batches its copies came in."""
+    return MergedTable(spark, path, dedup.CLEAN_SCHEMA, dedup.reduce_copies)
 
-    The table is partitioned by the post's UTC date; ``merge_post_batch`` folds
-    later batches into it without creating duplicates.
-    """
-    path = table_path or run_dir(spark, "clean_posts")
-    clean = dedup.reduce_copies(dedup.flatten_posts(tables.posts(spark, folder)))
-    write_partitioned(dedup.with_post_date(clean), path, ["post_date"])
-    return spark.read.parquet(path).select(*dedup.CLEAN_COLUMNS)
 
+def duplicate_post_cleanup(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """One row per post id (the copy with the most followers), written as the cleaned table."""
+    return merge_post_batch(spark, table_path or run_dir(spark, "clean_posts"), tables.posts(spark, folder))
 
-def merge_post_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Fold a batch of raw posts into the cleaned table at ``table_path`` by post id.
 
-    Only the dates the batch touches are read and rewritten.  The merged rows
-    are checkpointed before the overwrite, since a job may not overwrite the
-    files it reads.
-    """
-    new = dedup.with_post_date(dedup.flatten_posts(batch))
-    dates = [r.post_date for r in new.select("post_date").distinct().collect()]
-    existing = spark.read.parquet(table_path).where(F.col("post_date").isin(dates))
-    merged = dedup.reduce_copies(existing.select(*dedup.CLEAN_COLUMNS).unionByName(new.select(*dedup.CLEAN_COLUMNS)))
-    merged = dedup.with_post_date(merged).checkpoint()
-    write_partitioned(merged, table_path, ["post_date"])
-    return spark.read.parquet(table_path).select(*dedup.CLEAN_COLUMNS)
+def merge_post_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw posts into the cleaned table at ``table_path``, which may not exist yet; return the table."""
+    table = clean_post_table(spark, table_path)
+    table.add(dedup.flatten_posts(batch))
+    return table.read()
 
 
 DUPLICATE_POST_CLEANUP_SQL = """
-SELECT post_id, timezone('UTC', b.created_at) AS created_at, b.source, b.text, b.user_id, b.verified, b.followers_count, b.lang, n_copies
-FROM (SELECT post_id, count(*) AS n_copies,
-             arg_max({'created_at': created_at, 'source': source, 'text': text, 'user_id': "user".user_id,
-                      'verified': "user".verified, 'followers_count': "user".followers_count, 'lang': lang},
-                     coalesce("user".followers_count, -1)) AS b
-      FROM posts GROUP BY post_id)"""
+SELECT post_id, timezone('UTC', created_at) AS created_at, source, text, "user".user_id AS user_id, "user".verified AS verified,
+       "user".followers_count AS followers_count, lang, n_copies
+FROM (SELECT *, count(*) OVER (PARTITION BY post_id) AS n_copies FROM posts)
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY "user".followers_count DESC NULLS LAST, created_at DESC, source NULLS LAST,
+  text NULLS LAST, "user".user_id NULLS LAST, "user".verified NULLS LAST, lang NULLS LAST) = 1"""
 
 
 def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,3 +376,8 @@ CLIENT_APP_COUNTS_SQL = f"""SELECT trim(CASE WHEN regexp_matches(source, '(?s)^\
                  THEN regexp_extract(source, '(?s)^\\s*<a\\b[^>]*>(.*)</a>\\s*$', 1) ELSE source END) AS app,
        {PLATFORM_CASE_SQL} AS platform, count(*) AS n
 FROM posts WHERE source IS NOT NULL GROUP BY 1, 2"""
+
+
+def mention_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts scored by who mentions them, a mention weighing as much as the score of the account that makes it."""
+    return influence.influence_scores(influence.mention_links(tables.posts(spark, folder)))

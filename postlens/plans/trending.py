@@ -116,6 +116,18 @@ SELECT a.window_end, a.tag, a.rank, b.rank AS prev_rank, b.rank - a.rank AS chan
 FROM r a LEFT JOIN r b ON b.tag = a.tag AND b.window_end = a.window_end - INTERVAL 10 MINUTE"""
 
 
+def trending_episodes(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+    """When each hashtag entered and left the first ``limit`` places of the 12-hour list, its best rank and its peak."""
+    return windows.episodes(windows.window_leaders(sliding_hashtag_counts(spark, folder), limit))
+
+
+TRENDING_EPISODES_SQL = f"""WITH listed AS (
+  SELECT *, epoch_us(window_end) // 600000000 - row_number() OVER (PARTITION BY tag ORDER BY window_end) AS run
+  FROM ({WINDOW_TAG_RANKING_SQL}) WHERE rank <= 50)
+SELECT tag, min(window_end) AS entered, max(window_end) AS last_seen, count(*) AS n_windows, min(rank) AS best_rank, max(n) AS peak_n
+FROM listed GROUP BY tag, run"""
+
+
 def distinct_tags_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tags and tokens in each 12-hour window, from pane rows (no per-window copies)."""
     return windows.distinct_per_window(arrival_panes(spark, folder))

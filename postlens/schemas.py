@@ -76,3 +76,19 @@ CAPTURED_STREAM_POST = T.StructType([
     T.StructField("timestamp_ms", T.StringType()),
     T.StructField("user", T.StructType([T.StructField("id", T.LongType())])),
 ])
+
+# A captured post with its author and hashtags, for the clean post table.
+FULL_CAPTURED_POST = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("created_at", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("user", T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("screen_name", T.StringType()),
+        T.StructField("verified", T.BooleanType()),
+        T.StructField("followers_count", T.LongType()),
+    ])),
+    T.StructField("entities", T.StructType([T.StructField("hashtags", T.ArrayType(HASHTAG))])),
+    T.StructField("lang", T.StringType()),
+])

@@ -60,6 +60,7 @@ CASES = {
     "sliding_hashtag_counts": (trending.sliding_hashtag_counts, trending.SLIDING_HASHTAG_COUNTS_SQL),
     "window_tag_ranking": (trending.window_tag_ranking, trending.WINDOW_TAG_RANKING_SQL),
     "trending_rank_movers": (trending.trending_rank_movers, trending.TRENDING_RANK_MOVERS_SQL),
+    "trending_episodes": (trending.trending_episodes, trending.TRENDING_EPISODES_SQL),
     "distinct_tags_per_window": (trending.distinct_tags_per_window, trending.DISTINCT_TAGS_PER_WINDOW_SQL),
     "emerging_hashtags": (trending.emerging_hashtags, trending.EMERGING_HASHTAGS_SQL),
     "trending_as_of": (trending.trending_as_of, trending.TRENDING_AS_OF_SQL),
@@ -81,16 +82,9 @@ CASES = {
 }
 
 
-# The cleanup keeps any one of tied copies; the odd tables hold tied copies that
-# differ in other columns, where the SQL and the query may keep different ones.
-TIES_DIFFER_ON_ODD = {"duplicate_post_cleanup"}
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb_sql(spark, name, scale):
-    if scale == "odd" and name in TIES_DIFFER_ON_ODD:
-        pytest.skip("tied copies differ in other columns")
     func, sql = CASES[name]
     folder = data_folder(scale)
     columns, expected = duck_rows(duck(folder), sql)
