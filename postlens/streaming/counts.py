@@ -1,7 +1,8 @@
 """Running counts over the post stream: platforms, words per hour, verified share.
 
-All three keep exactly-once per-batch partials (see ``partials``), so every
-row counts however late it arrives and a restart never counts a row twice.
+All three add each batch's counts to a merged table, which folds them together
+from time to time, so every row counts however late it arrives and a restart
+never counts a row twice.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from postlens.functions.platform import classify_platform
 from postlens.functions.timekeys import HOUR_US, floor_ts
 from postlens.operators.reports import word_rows
 from postlens.session import run_dir
+from postlens.sinks.merged import MergedTable
 from postlens.sources import tables
-from postlens.streaming import partials
 from postlens.streaming.sources import arrival_stream
 from postlens.streaming.trending import DRAIN, run_to_end
 
@@ -33,13 +34,19 @@ VERIFIED_SHARE = T.StructType([
     T.StructField("n_verified", T.LongType()), T.StructField("n_unknown", T.LongType())])
 
 
-def start_partial_stream(stream: DataFrame, root: str, schema: T.StructType,
-                         partial: Callable[[DataFrame], DataFrame], trigger: dict | None = None) -> StreamingQuery:
-    """Write ``partial(batch)`` for every micro-batch into ``root/partials`` (exactly once)."""
-    path = f"{root}/partials"
-    partials.ensure_table(stream.sparkSession, path, schema)
+def totals_table(spark: SparkSession, root: str, schema: T.StructType) -> MergedTable:
+    """The table of running totals under ``root``: the columns named ``n...`` are summed, the others are its key."""
+    measures = [name for name in schema.names if name == "n" or name.startswith("n_")]
+    keys = [name for name in schema.names if name not in measures]
+    return MergedTable(spark, f"{root}/totals", schema,
+                       lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).cast("long").alias(name) for name in measures)))
+
+
+def start_totals_stream(stream: DataFrame, root: str, schema: T.StructType, count: Callable[[DataFrame], DataFrame],
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Add ``count(batch)`` of every micro-batch to the totals under ``root`` (exactly once)."""
     return (stream.writeStream
-            .foreachBatch(lambda batch, batch_id: partials.write_batch(partial(batch), batch_id, path))
+            .foreachBatch(lambda batch, batch_id: totals_table(batch.sparkSession, root, schema).add(count(batch), batch_id))
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
@@ -52,9 +59,9 @@ def platform_language_partial(batch: DataFrame) -> DataFrame:
 def stream_platform_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running posts per (platform, lang) over the arrivals stream; null source is platform null."""
     root = root or run_dir(spark, "stream_platform_counts")
-    run_to_end(start_partial_stream(arrival_stream(spark, folder), root, PLATFORM_LANG,
+    run_to_end(start_totals_stream(arrival_stream(spark, folder), root, PLATFORM_LANG,
                                     platform_language_partial, DRAIN))
-    return partials.totals(spark, f"{root}/partials", PLATFORM_LANG, ["platform", "lang"], ["n"])
+    return totals_table(spark, root, PLATFORM_LANG).read()
 
 
 def hourly_word_partial(batch: DataFrame) -> DataFrame:
@@ -66,8 +73,8 @@ def hourly_word_partial(batch: DataFrame) -> DataFrame:
 def stream_word_window_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Word occurrences per one-hour tumbling window of the arrivals stream."""
     root = root or run_dir(spark, "stream_word_windows")
-    run_to_end(start_partial_stream(arrival_stream(spark, folder), root, WORD_WINDOWS, hourly_word_partial, DRAIN))
-    return partials.totals(spark, f"{root}/partials", WORD_WINDOWS, ["window_start", "word"], ["n"])
+    run_to_end(start_totals_stream(arrival_stream(spark, folder), root, WORD_WINDOWS, hourly_word_partial, DRAIN))
+    return totals_table(spark, root, WORD_WINDOWS).read()
 
 
 def author_flags(posts: DataFrame) -> DataFrame:
@@ -79,11 +86,13 @@ def author_flags(posts: DataFrame) -> DataFrame:
 
 def verified_share_partial(flags: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def partial(batch: DataFrame) -> DataFrame:
-        joined = batch.where(F.col("source").isNotNull()).join(flags, "user_id", "left")
-        return joined.groupBy(classify_platform(F.col("source")).alias("platform")).agg(
-            F.count(F.lit(1)).alias("n_posts"),
-            F.count(F.when(F.col("flag") == 1, 1)).alias("n_verified"),
-            F.count(F.when(F.col("flag").isNull(), 1)).alias("n_unknown"))
+        # counted per author first, so an author with very many posts is one row of the join for each platform
+        counted = batch.where(F.col("source").isNotNull()).groupBy(
+            "user_id", classify_platform(F.col("source")).alias("platform")).agg(F.count(F.lit(1)).alias("n"))
+        posts_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+        return counted.join(flags, "user_id", "left").groupBy("platform").agg(
+            F.sum("n").cast("long").alias("n_posts"), posts_where(F.col("flag") == 1).alias("n_verified"),
+            posts_where(F.col("flag").isNull()).alias("n_unknown"))
     return partial
 
 
@@ -95,10 +104,9 @@ def stream_verified_share(spark: SparkSession, folder: str, root: str | None = N
     """
     root = root or run_dir(spark, "stream_verified_share")
     flags = author_flags(tables.posts(spark, folder)).checkpoint()
-    run_to_end(start_partial_stream(arrival_stream(spark, folder), root, VERIFIED_SHARE,
+    run_to_end(start_totals_stream(arrival_stream(spark, folder), root, VERIFIED_SHARE,
                                     verified_share_partial(flags), DRAIN))
-    return partials.totals(spark, f"{root}/partials", VERIFIED_SHARE, ["platform"],
-                           ["n_posts", "n_verified", "n_unknown"])
+    return totals_table(spark, root, VERIFIED_SHARE).read()
 
 
 STREAM_PLATFORM_COUNTS_SQL = """SELECT CASE WHEN source IS NULL THEN NULL

@@ -4,9 +4,7 @@ Each micro-batch aggregates only its own rows and writes them into the
 ``batch_id=<id>`` partition of a table with dynamic overwrite.  A batch that
 is replayed after a failure rewrites the same partition, so no row is lost or
 counted twice, and nothing is held in a state store.  Readers sum the
-partials over all batches; batches are never folded together, because with
-plain Parquet folders the fold and the removal of what it folded cannot be
-made one step.
+partials over the batches and dates that they need.
 """
 
 from __future__ import annotations
@@ -46,8 +44,3 @@ def read_partials(spark: SparkSession, path: str, schema: T.StructType, folders:
     """All partial rows written so far (without the ``batch_id`` column)."""
     return read_batches(spark, path, schema, folders).drop("batch_id")
 
-
-def totals(spark: SparkSession, path: str, schema: T.StructType, keys, measures) -> DataFrame:
-    """Sum ``measures`` over all batches per ``keys``."""
-    parts = read_partials(spark, path, schema)
-    return parts.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])

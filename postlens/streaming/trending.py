@@ -148,9 +148,9 @@ def read_snapshot(spark: SparkSession, dest: str) -> DataFrame:
     return global_row_number(lines, ["file", "block", "place"], "line_no").select("line_no", "line")
 
 
-def closed_until_us(spark: SparkSession, history_path: str, batch_id: int) -> int | None:
+def closed_until_us(spark: SparkSession, history_path: str, batch_id: int, schema: T.StructType = HISTORY) -> int | None:
     """End (epoch microseconds) of the last window that batches before ``batch_id`` closed."""
-    earlier = partials.read_batches(spark, history_path, HISTORY).where(F.col("batch_id") < batch_id)
+    earlier = partials.read_batches(spark, history_path, schema).where(F.col("batch_id") < batch_id)
     return earlier.agg(F.max(F.unix_micros("window_end"))).first()[0]
 
 

@@ -13,6 +13,7 @@ from postlens.plans import archive, posts, reports, snapshots, trending
 from postlens.streaming import counts as stream_counts
 from postlens.streaming import dedup as stream_dedup
 from postlens.streaming import ingest as stream_ingest
+from postlens.streaming import rank_history
 from postlens.streaming import trending as stream_trending
 
 CASES = {
@@ -71,6 +72,7 @@ CASES = {
     "client_app_counts": (posts.client_app_counts, posts.CLIENT_APP_COUNTS_SQL),
     "duplicate_post_cleanup": (posts.duplicate_post_cleanup, posts.DUPLICATE_POST_CLEANUP_SQL),
     "trending_hashtag_stream": (stream_trending.trending_hashtag_stream, stream_trending.TRENDING_HASHTAG_STREAM_SQL),
+    "trending_rank_history_stream": (rank_history.trending_rank_history_stream, trending.WINDOW_TAG_RANKING_SQL),
     "trending_window_history": (stream_trending.trending_window_history, trending.SLIDING_HASHTAG_COUNTS_SQL),
     "latest_snapshot_publish": (stream_trending.latest_snapshot_publish, stream_trending.LATEST_SNAPSHOT_PUBLISH_SQL),
     "arrival_stream_ingest": (stream_ingest.arrival_stream_ingest, stream_ingest.ARRIVAL_STREAM_INGEST_SQL),

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from postlens.schemas import POST_ARRIVALS
-from postlens.streaming import dedup, ingest
+from postlens.streaming import counts, dedup, ingest, partials, rank_history
 from postlens.streaming import trending as stream_trending
 from postlens.streaming.sources import arrival_stream
 
@@ -121,3 +121,48 @@ def test_published_snapshot_is_the_list_in_every_destination(spark):
     for destination in destinations:
         found = stream_trending.read_snapshot(spark, destination).orderBy("line_no").collect()
         assert [(r.line_no, r.line) for r in found] == list(enumerate(lines, 1))
+
+
+def test_rank_history_corrects_only_windows_that_late_rows_change(spark):
+    base = tempfile.mkdtemp(prefix="rank-history-")
+    # The third delivery closes the first day; the fourth is late for some of its windows; the last closes nothing new.
+    files = [
+        [(0, datetime(2024, 1, 1, 0, 0), "#a #b"), (1, datetime(2024, 1, 1, 6, 0), "#a")],
+        [(2, datetime(2024, 1, 1, 6, 5), "#b #b"), (3, datetime(2024, 1, 1, 3, 0), None)],
+        [(4, datetime(2024, 1, 3, 9, 0), "#c")],
+        [(5, datetime(2024, 1, 1, 11, 50), "#b #late #a #b"), (6, datetime(2024, 1, 3, 9, 30), "#c")],
+        [(7, datetime(2023, 12, 31, 23, 0), "#a")],
+    ]
+    counted = Counter()
+    for i, rows in enumerate(files):
+        write_delivery(spark, f"{base}/in", i, arrivals(rows))
+        stream_trending.run_to_end(rank_history.start_rank_history(
+            arrival_stream(spark, f"{base}/in/*", glob="*.parquet"), f"{base}/job", trigger=stream_trending.DRAIN))
+        for _, ts, text in rows:
+            pane = ts - timedelta(minutes=ts.minute % 10)
+            counted.update((pane + timedelta(minutes=10 * k), tag) for tag in (text or "").split() for k in range(1, 73))
+        if i == 3:
+            ranked = partials.read_batches(spark, f"{base}/job/ranks", rank_history.RANKS).where("batch_id = 3 AND tag IS NOT NULL")
+            ends = {r.window_end for r in ranked.select("window_end").distinct().collect()}
+            assert ends == {datetime(2024, 1, 1, 12) + timedelta(minutes=10 * k) for k in range(72)}
+        if i >= 3:
+            rank_history.close_all_ranks(spark, f"{base}/job")
+            expected, by_window = set(), {}
+            for (end, tag), n in counted.items():
+                by_window.setdefault(end, []).append((-n, tag))
+            for end, tags in by_window.items():
+                expected |= {(end, tag, -n, rank) for rank, (n, tag) in enumerate(sorted(tags), 1)}
+            found = [tuple(r) for r in rank_history.rank_history(spark, f"{base}/job").collect()]
+            assert len(found) == len(expected) and set(found) == expected
+
+
+def test_running_totals_are_folded_and_survive_restarts(spark, monkeypatch):
+    monkeypatch.setattr("postlens.sinks.merged.MOST_PARTS", 2)
+    base = tempfile.mkdtemp(prefix="totals-")
+    for i in range(5):
+        write_delivery(spark, f"{base}/in", i, [(i, datetime(2024, 1, 1), i, 1, "en", source, "x") for source in ("web", None, "iPad")])
+        stream_trending.run_to_end(counts.start_totals_stream(
+            arrival_stream(spark, f"{base}/in/*", glob="*.parquet"), f"{base}/job", counts.PLATFORM_LANG, counts.platform_language_partial,
+            stream_trending.DRAIN))
+    table = counts.totals_table(spark, f"{base}/job", counts.PLATFORM_LANG)
+    assert {r.platform: r.n for r in table.read().collect()} == {"web": 5, None: 5, "ios": 5}
