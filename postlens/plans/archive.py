@@ -1,8 +1,8 @@
 """Batch jobs over the capture archive: scan, delete filter, compaction, quarantine, purge, reports.
 
 Capture lines keep the date, hour and minute of their file path.  Compacted
-tables are partitioned by date and hour and written with dynamic partition
-overwrite, so re-running an hour or a day replaces exactly those partitions.
+tables are partitioned by date and hour, and re-running an hour or a day replaces
+exactly those partitions, also where an hour has no lines any more.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ COMPACTED = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("hour", T.IntegerType()),
 ])
+#: A run that is about all hours of a table.
+EVERY_HOUR = "true"
 OUTPUT_COLUMNS = ["line_id", "date", "hour", "minute", "value"]
 
 # DuckDB: capture lines with their path keys, and the delete rule.
@@ -94,16 +96,16 @@ SELECT h.date, h.hour, m.minute FROM h, range(0, 60) m(minute)
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.date = h.date AND p.hour = h.hour AND p.minute = m.minute)"""
 
 
-def compact(lines: DataFrame, table_path: str, export_path: str | None = None) -> None:
-    """Write kept lines to the date/hour-partitioned table, replacing those partitions.
+def compact(lines: DataFrame, table_path: str, export_path: str | None = None, owned: str = EVERY_HOUR) -> None:
+    """Write kept lines to the date/hour-partitioned table, replacing the hours that meet ``owned``.
 
     With ``export_path`` the lines that are complete JSON objects are also
     exported as JSON-array files, sharded per date and hour.
     """
-    write_partitioned(lines.select("line_id", "minute", "value", "date", "hour"), table_path, ["date", "hour"])
+    write_partitioned(lines.select("line_id", "minute", "value", "date", "hour"), table_path, ["date", "hour"], owned=owned)
     if export_path:
         objects = lines.where(capture.object_keys(F.col("value")).isNotNull())
-        write_json_arrays(objects, export_path, shard_cols=("date", "hour"))
+        write_json_arrays(objects, export_path, shard_cols=("date", "hour"), owned=owned)
 
 
 def read_compacted(spark: SparkSession, table_path: str) -> DataFrame:
@@ -128,12 +130,9 @@ def archive_hour_compaction(spark: SparkSession, folder: str, date: str = "2024-
         gaps = missing_minutes(lines).limit(1).collect()
         if gaps:
             raise FileNotFoundError(f"capture hour {date} {hour:02d} misses minute {gaps[0].minute:02d}")
-    kept = kept_lines(lines)
-    compact(kept, table_path, export_path)
-    if kept.isEmpty():
-        empty_partition(kept.select("line_id", "minute", "value", "date", "hour"), table_path, date=date, hour=hour)
-    return read_compacted(spark, table_path).where(
-        (F.col("date") == F.lit(date).cast("date")) & (F.col("hour") == F.lit(hour)))
+    this_hour = f"date = DATE'{date}' AND hour = {hour}"
+    compact(kept_lines(lines), table_path, export_path, this_hour)
+    return read_compacted(spark, table_path).where(this_hour)
 
 
 ARCHIVE_HOUR_COMPACTION_SQL = f"""SELECT line_id, date, hour, minute, value FROM ({LINES_SQL})
@@ -149,8 +148,9 @@ def archive_day_sample_compaction(spark: SparkSession, folder: str, date: str =
     export_path = export_path or (f"{base}/arrays" if base else None)
     lines = tables.archive_lines(spark, folder).where(path_filter(dates=[date]))
     sample = kept_lines(lines).where(F.col("minute") < F.lit(minutes_per_hour))
-    compact(sample, table_path, export_path)
-    return read_compacted(spark, table_path).where(F.col("date") == F.lit(date).cast("date"))
+    this_day = f"date = DATE'{date}'"
+    compact(sample, table_path, export_path, this_day)
+    return read_compacted(spark, table_path).where(this_day)
 
 
 ARCHIVE_DAY_SAMPLE_COMPACTION_SQL = f"""SELECT line_id, date, hour, minute, value FROM ({LINES_SQL})
@@ -253,7 +253,7 @@ def delete_notice_purge(spark: SparkSession, folder: str, table_path: str | None
     lines = tables.archive_lines(spark, folder)
     remaining = post_lines(lines).join(notice_ids(lines), "id", "left_anti")
     path = table_path or run_dir(spark, "purged_archive")
-    write_partitioned(remaining, path, ["date", "hour"])
+    write_partitioned(remaining, path, ["date", "hour"], owned=EVERY_HOUR)
     return spark.read.parquet(path).select("line_id", "id", "file_path")
 
 
@@ -300,7 +300,12 @@ def hourly_report_history(spark: SparkSession, folder: str, table_path: str | No
         kept = kept.where(cond)
     counts = reports.report_counts(parsed_posts(kept, keep=("date", "hour")), keep=("date", "hour"))
     path = table_path or run_dir(spark, "hourly_reports")
-    write_partitioned(counts.select("report", "key", "n", "date", "hour"), path, ["date", "hour"])
+    owned = EVERY_HOUR
+    if dates:
+        owned += " AND date IN ({})".format(", ".join(f"DATE'{date}'" for date in dates))
+    if hours is not None:
+        owned += " AND hour IN ({})".format(", ".join(str(hour) for hour in hours))
+    write_partitioned(counts.select("report", "key", "n", "date", "hour"), path, ["date", "hour"], owned=owned)
     schema = "report string, key string, n bigint, date date, hour int"
     return spark.read.schema(schema).parquet(path).select("date", "hour", "report", "key", "n")
 

@@ -263,7 +263,8 @@ def half_day_snapshot_history(spark: SparkSession, folder: str, table_path: str
             cond = inside if cond is None else (cond | inside)
         arrivals = arrivals.where(cond)
     counts = half_day_snapshot_counts(windows.token_rows(arrivals))
-    write_partitioned(counts, path, ["snapshot_label"])
+    owned = "snapshot_label IN ({})".format(", ".join(f"'{label}'" for label in labels)) if labels else "true"
+    write_partitioned(counts, path, ["snapshot_label"], owned=owned)
     return spark.read.parquet(path).select("snapshot_label", "tag", "n")
 
 

@@ -420,6 +420,49 @@ def test_compaction_rerun_replaces_the_hour(spark):
     assert archive.read_compacted(spark, table).count() == first + other
 
 
+def archive_copy(spark, lines):
+    """A folder with ``lines`` as its archive."""
+    folder = tempfile.mkdtemp(prefix="archive-")
+    lines.write.parquet(f"{folder}/archive_lines.parquet")
+    return folder
+
+
+def test_reruns_leave_nothing_of_hours_that_became_empty(spark):
+    """The same jobs run again on an archive in which two hours have lost their posts."""
+    full, base = data_folder(SMALL), tempfile.mkdtemp(prefix="reruns-")
+    lines = tables.archive_lines(spark, full)
+    emptied = F.col("file_path").rlike("archive_2024_03_01/03/01/(00|07)/")
+    less = archive_copy(spark, lines.where(~emptied))
+    jobs = {
+        "hour": lambda folder: archive.archive_hour_compaction(spark, folder, "2024-03-01", 0, f"{base}/hour", f"{base}/hour-arrays"),
+        "day": lambda folder: archive.archive_day_sample_compaction(spark, folder, "2024-03-01", 1, f"{base}/day", f"{base}/day-arrays"),
+        "full": lambda folder: archive.archive_full_compaction(spark, folder, f"{base}/full"),
+        "reports": lambda folder: archive.hourly_report_history(spark, folder, f"{base}/reports"),
+        "purge": lambda folder: archive.delete_notice_purge(spark, folder, f"{base}/purge"),
+    }
+    fresh = {"hour": 0, "day": archive.archive_day_sample_compaction(spark, less).count(), "full": archive.archive_full_compaction(spark, less).count(),
+             "reports": archive.hourly_report_history(spark, less).count(), "purge": archive.delete_notice_purge(spark, less).count()}
+    for name, job in jobs.items():
+        assert job(full).count() > fresh[name]
+        assert job(less).count() == fresh[name], name
+    assert read_json_arrays(spark, f"{base}/hour-arrays", "id long").count() == 0
+    exported = read_json_arrays(spark, f"{base}/day-arrays", "id long").count()
+    day = archive.read_compacted(spark, f"{base}/day")
+    assert exported == day.where(capture.is_object(F.col("value"))).count() > 0
+    only = archive.hourly_report_history(spark, less, f"{base}/reports", dates=["2024-03-01"], hours=[3])
+    assert only.count() == fresh["reports"]
+
+
+def test_a_snapshot_label_without_tokens_any_more_goes(spark):
+    full, table = data_folder(SMALL), tempfile.mkdtemp(prefix="labels-")
+    label = trending.half_day_snapshot_history(spark, full, table).agg(F.min("snapshot_label")).first()[0]
+    start, end = trending.label_range(label)
+    less = tempfile.mkdtemp(prefix="arrivals-")
+    tables.post_arrivals(spark, full).where((F.col("ts") < start) | (F.col("ts") >= end)).write.parquet(f"{less}/post_arrivals.parquet")
+    others = trending.half_day_snapshot_history(spark, full).where(F.col("snapshot_label") != label).count()
+    assert trending.half_day_snapshot_history(spark, less, table, labels=[label]).count() == others
+
+
 def test_strict_compaction_fails_on_missing_minutes(spark):
     folder = data_folder(SMALL)
     gaps = archive.archive_minute_gaps(spark, folder).where("hour = 0 AND date = DATE'2024-03-01'").count()
