@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.timekeys import archive_path_keys
+from postlens.sources.text_lines import LINE_FEED, block_columns, numbered
 
 
 def with_path_keys(lines: DataFrame) -> DataFrame:
@@ -45,25 +46,16 @@ def path_filter(dates=None, hours=None, minutes=None) -> Column | None:
     return cond
 
 
-def read_capture_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
-    """Raw minute files under ``root`` as ``(file_path, line_no, value)``.
-
-    Each file is read whole and split into its lines, so ``line_no`` is the
-    1-based position in the file; ``file_path`` is relative to ``root``.
-    A minute file must fit in a task's memory.
-    """
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-             .text(root, wholetext=True))
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("full_path"), "value"), root)
+def capture_lines(lines: DataFrame) -> DataFrame:
+    """``(file_path, line_no, value)`` of raw capture lines, read as ``text_lines`` describes; ``file_path`` is relative to the archive."""
+    relative = F.regexp_extract(F.col("path"), r"(archive_[^/]+/\d{2}/\d{2}/\d{2}/\d{2}\.json)$", 1)
+    return numbered(lines).select(relative.alias("file_path"), F.col("line_no").cast("int").alias("line_no"), "value")
 
 
-def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file rows ``(full_path, value)`` into ``(file_path, line_no, value)``."""
-    rel = F.regexp_extract(F.col("full_path"), r"(archive_[^/]+/\d{2}/\d{2}/\d{2}/\d{2}\.json)$", 1)
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    exploded = files.select(rel.alias("file_path"),
-                            F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"))
-    return exploded.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+def read_capture_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+    """All raw minute files under ``root``."""
+    files = (spark.read.options(**LINE_FEED).option("recursiveFileLookup", "true").option("pathGlobFilter", glob)).text(root)
+    return capture_lines(files.select(*block_columns(), "value"))
 
 
 def hour_glob(date: str, hour: int) -> str:
@@ -78,13 +70,9 @@ def day_sample_glob(date: str, minutes_per_hour: int = 1) -> str:
 
 
 def read_capture_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Minute files under ``root`` matching ``pattern`` as ``(file_path, line_no, value)``.
-
-    Minutes without a file are simply absent; each file is read whole so its
-    lines keep their positions.
-    """
-    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("full_path"), "value"), root)
+    """Minute files under ``root`` matching ``pattern``; minutes without a file are simply absent."""
+    files = spark.read.options(**LINE_FEED).text(f"{root.rstrip('/')}/{pattern}")
+    return capture_lines(files.select(*block_columns(), "value"))
 
 
 def read_capture_hour(spark: SparkSession, root: str, date: str, hour: int) -> DataFrame:

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.sources.text_lines import LINE_FEED, block_columns, numbered
+
 
 def read_snapshot_text(spark: SparkSession, uri: str, snapshot_name: str) -> DataFrame:
     """A snapshot's text files at ``uri`` as ``(line_id, snapshot_name, value)``, in file order.
 
-    Works on any Hadoop filesystem URI.  Files are read whole, so ``line_id``
-    follows the lines within each file, then the files' names.  Only the list
-    of file names (one row per file, broadcast) is ordered in one place.
+    Works on any Hadoop filesystem URI.  ``line_id`` follows the files' names,
+    then the lines within each file.  Only the list of file names (one row per
+    file) is ordered in one place.
     """
-    files = spark.read.text(uri, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"))
-    numbered = files.select("path").select("path", F.row_number().over(Window.orderBy("path")).alias("file_no"))
-    return lines.join(F.broadcast(numbered), "path").select(
-        (F.col("file_no").cast("long") * F.lit(1 << 32) + F.col("pos")).alias("line_id"),
+    lines = numbered(spark.read.options(**LINE_FEED).text(uri).select(*block_columns(), "value"))
+    files = lines.select("path").distinct().select("path", F.row_number().over(Window.orderBy("path")).alias("file_no"))
+    return lines.join(files, "path").select(
+        (F.col("file_no").cast("long") * F.lit(1 << 32) + F.col("line_no") - 1).alias("line_id"),
         F.lit(snapshot_name).alias("snapshot_name"), "value")

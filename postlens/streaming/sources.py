@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import capture
 from postlens.schemas import CAPTURED_STREAM_POST, POST_ARRIVALS
-from postlens.sources.archive import lines_of_files
+from postlens.sources.text_lines import LINE_FEED, block_columns
 
 
 def arrival_stream(spark: SparkSession, folder: str, glob: str | None = "post_arrivals.parquet",
@@ -27,16 +27,15 @@ def arrival_stream(spark: SparkSession, folder: str, glob: str | None = "post_ar
 
 def capture_file_stream(spark: SparkSession, root: str, glob: str = "*.json",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Minute files landing anywhere under ``root`` as ``(file_path, line_no, value)`` rows.
+    """Lines of minute files landing anywhere under ``root``, with the place ``text_lines.numbered`` needs.
 
-    Each file is read whole, so its lines keep their 1-based positions.
+    A file belongs to one micro-batch as a whole, so each batch can number its lines.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true")
+    reader = (spark.readStream.format("text").options(**LINE_FEED)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(root)
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("full_path"), "value"), root)
+    return reader.load(root).select(*block_columns(), "value")
 
 
 def capture_post_stream(spark: SparkSession, root: str, glob: str = "*.json",

@@ -244,6 +244,22 @@ def test_snapshot_text_round_trip(spark):
     assert boards["A"] == (5, ["Avocado", "apple"]) and boards["C"] == (10, ["cat"])
 
 
+def test_lines_keep_their_numbers_when_files_are_cut(spark):
+    from postlens.sources.archive import read_capture_files
+    root = tempfile.mkdtemp(prefix="cut-capture-")
+    # Made-up lines of many lengths; the second file lacks a last line break.
+    files = {f"archive_2020_03_01/03/01/00/{m:02d}.json": [f"{m} {i} {'x' * (i * 37 % 90)}\r" for i in range(900 * (3 - m))] for m in range(3)}
+    for path, lines in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(lines) + ("\n" if lines and "/01." not in path else ""))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    found = read_capture_files(spark, root)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted((r.file_path, r.line_no, r.value) for r in found.collect())
+    assert got == [(path, i, line) for path in sorted(files) for i, line in enumerate(files[path], 1)]
+
+
 def test_trending_stream_over_capture_files(spark):
     from postlens.streaming.sources import capture_post_stream
     root = tempfile.mkdtemp(prefix="capture-stream-")
