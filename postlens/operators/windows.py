@@ -9,7 +9,7 @@ of the rows shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import tokens
@@ -120,16 +120,16 @@ def ranked_list(totals: DataFrame) -> DataFrame:
     return global_row_number(totals, [F.col("n").desc(), F.col("tag").asc()]).select("tag", "n", "rank")
 
 
-def half_day_windows(token_df: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """``(snapshot_end, tag, n)`` for 12-hour windows ending at 06:00 and 18:00 UTC.
-
-    Those windows tile the time line, so every token lies in exactly one:
-    end = floor(ts - 6 h, 12 h) + 18 h.
-    """
+def snapshot_end(ts: Column) -> Column:
+    """End of the 12-hour window, ending at 06:00 or 18:00 UTC, that holds ``ts``: floor(ts - 6 h, 12 h) + 18 h."""
     six_h = HALF_DAY_US // 2
-    micros = F.unix_micros(F.col(ts_col)) - F.lit(six_h)
-    end = F.timestamp_micros(micros - F.pmod(micros, F.lit(HALF_DAY_US)) + F.lit(HALF_DAY_US + six_h))
-    return token_df.groupBy(end.alias("snapshot_end"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    micros = F.unix_micros(ts) - F.lit(six_h)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(HALF_DAY_US)) + F.lit(HALF_DAY_US + six_h))
+
+
+def half_day_windows(token_df: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """``(snapshot_end, tag, n)`` for 12-hour windows ending at 06:00 and 18:00 UTC, which tile the time line."""
+    return token_df.groupBy(snapshot_end(F.col(ts_col)).alias("snapshot_end"), "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_per_window(panes: DataFrame, window_panes: int = WINDOW_PANES, pane_us: int = PANE_US) -> DataFrame:

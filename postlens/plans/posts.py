@@ -381,3 +381,38 @@ FROM posts WHERE source IS NOT NULL GROUP BY 1, 2"""
 def mention_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts scored by who mentions them, a mention weighing as much as the score of the account that makes it."""
     return influence.influence_scores(influence.mention_links(tables.posts(spark, folder)))
+
+
+def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per author: posts, first and last post, reach, verification, client platforms and favourite hashtags.
+
+    Favourites are the hashtags on most of the author's posts, all ties.  Posts
+    and their tags are made distinct before they are counted per author, which
+    spreads an author with very many posts over all tasks.
+    """
+    posts = tables.posts(spark, folder).where(F.col("user.user_id").isNotNull())
+    authored = posts.select(F.col("user.user_id").alias("user_id"), "post_id", "created_at", "user.followers_count", "user.verified",
+                            F.when(F.col("source").isNotNull(), classify_platform(F.col("source"))).alias("platform"))
+    profiles = authored.groupBy("user_id").agg(
+        F.count_distinct("post_id").alias("n_posts"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+        F.max("followers_count").alias("followers_count"), F.max("verified").alias("verified"),
+        F.array_sort(F.collect_set("platform")).alias("platforms"))
+    tags = (posts.select(F.col("user.user_id").alias("user_id"), "post_id", F.explode("entities.hashtags.text").alias("tag"))
+            .where(F.col("tag").isNotNull()).distinct().groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("n")))
+    favourites = top_with_ties(tags, ["user_id"], "tag").select("user_id", F.col("tags").alias("top_tags"))
+    return profiles.join(favourites, "user_id", "left").select(
+        *profiles.columns, F.coalesce("top_tags", F.array().cast("array<string>")).alias("top_tags"))
+
+
+AUTHOR_PROFILES_SQL = f"""
+WITH p AS (SELECT *, "user".user_id AS user_id, CASE WHEN source IS NOT NULL THEN {PLATFORM_CASE_SQL} END AS platform
+           FROM posts WHERE "user".user_id IS NOT NULL),
+t AS (SELECT user_id, tag, count(DISTINCT post_id) AS n
+      FROM (SELECT user_id, post_id, unnest(entities.hashtags).text AS tag FROM p) WHERE tag IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT user_id, list_sort(list(tag)) AS top_tags
+      FROM (SELECT * FROM t QUALIFY rank() OVER (PARTITION BY user_id ORDER BY n DESC) = 1) GROUP BY 1)
+SELECT user_id, count(DISTINCT post_id) AS n_posts, timezone('UTC', min(created_at)) AS first_at, timezone('UTC', max(created_at)) AS last_at,
+       max("user".followers_count) AS followers_count, bool_or("user".verified) AS verified,
+       list_sort(coalesce(list(DISTINCT platform) FILTER (WHERE platform IS NOT NULL), []::VARCHAR[])) AS platforms,
+       coalesce(any_value(top_tags), []::VARCHAR[]) AS top_tags
+FROM p LEFT JOIN f USING (user_id) GROUP BY user_id"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from postlens.operators import reports
 from postlens.operators.topk import ranked_within
 from postlens.plans.posts import PLATFORM_CASE_SQL
-from postlens.session import run_dir
+from postlens.schemas import CAPTURED_POST
+from postlens.session import run_dir, shared_dir
+from postlens.sinks.files import read_json_arrays
 from postlens.sources import tables
 
 
@@ -99,6 +101,18 @@ SELECT * FROM src UNION ALL SELECT * FROM words UNION ALL SELECT * FROM ver
 UNION ALL SELECT * FROM tags UNION ALL SELECT * FROM langs"""
 
 
+def json_folder_reports(spark: SparkSession, path: str, out_root: str | None = None, show: bool = True) -> DataFrame:
+    """The five reports over ``path``: a folder of files that each hold one JSON array of posts, or one such file."""
+    shared_dir(spark)
+    posts = read_json_arrays(spark, path, CAPTURED_POST).select(
+        "source", "text", F.col("user.verified").alias("verified"), F.col("entities.hashtags.text").alias("hashtags"), "lang")
+    counts = reports.report_counts(posts).checkpoint()
+    write_report_files(counts, out_root or run_dir(spark, "folder_reports"))
+    if show:
+        print_ranked_lists(counts)
+    return counts
+
+
 def ranked_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each report's top entries (10 or 50) as numbered display lines."""
     return ranked_lines(report_table(tables.posts(spark, folder)))

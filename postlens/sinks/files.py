@@ -19,10 +19,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
     partition; adaptive execution splits a skewed partition (a spike hour)
     across several tasks and merges small ones.
     """
-    _replace(df.hint("rebalance", *partition_cols), path, partition_cols, fmt, owned)
+    replace_partitions(df.hint("rebalance", *partition_cols), path, partition_cols, fmt, owned)
 
 
-def _replace(df: DataFrame, path: str, partition_cols, fmt: str, owned: str | None, **options) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols, fmt: str, owned: str | None = None, **options) -> None:
+    """As ``write_partitioned``, with the rows in the tasks and the order that ``df`` has."""
     held = _partitions(df, path, partition_cols, fmt).where(owned).collect() if owned is not None else []
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
      .partitionBy(*partition_cols).format(fmt).save(path))
@@ -75,7 +76,7 @@ def write_json_arrays(lines: DataFrame, path: str, value_col: str = "value",
               .agg(F.array_join(F.array_sort(F.collect_list(F.struct(F.col(order_col), F.col(value_col))))
                                 .getField(value_col), ",\n").alias("body"))
               .select(*shard_cols, F.concat(F.lit("["), F.col("body"), F.lit("]")).alias("value")))
-    _replace(arrays, path, shard_cols, "text", owned, maxRecordsPerFile=1)
+    replace_partitions(arrays, path, shard_cols, "text", owned, maxRecordsPerFile=1)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -463,6 +463,22 @@ def test_a_snapshot_label_without_tokens_any_more_goes(spark):
     assert trending.half_day_snapshot_history(spark, less, table, labels=[label]).count() == others
 
 
+def test_folder_reports_take_a_folder_or_one_file(spark):
+    root = tempfile.mkdtemp(prefix="array-folder-")
+    # Made-up posts; the second file has one of them again.
+    first = '[{"source":"iPad","text":"It\'s it\'s","lang":null},\n{"user":{"verified":true},"entities":{"hashtags":[null,{"text":"T"}]}}]'
+    for name, text in (("a.json", first), ("b.json", '[{"source":"iPad"}]'), ("c.json", "[]")):
+        with open(f"{root}/{name}", "w", encoding="utf-8") as handle:
+            handle.write(text)
+    one = {("source", "ios"): 1, ("source", "android"): 0, ("source", "web"): 0, ("text", "it's"): 2, ("verified", "true"): 1,
+           ("hashtag", None): 1, ("hashtag", "T"): 1}
+    for path, ios in ((f"{root}/a.json", 1), (root, 2)):
+        out = tempfile.mkdtemp(prefix="folder-reports-")
+        counts = {(r.report, r.key): r.n for r in reports.json_folder_reports(spark, path, f"{out}/reports").collect()}
+        assert counts == one | {("source", "ios"): ios}
+        assert spark.read.text(f"{out}/reports/report=source").where(F.col("value") == f"ios, {ios}").count() == 1
+
+
 def test_strict_compaction_fails_on_missing_minutes(spark):
     folder = data_folder(SMALL)
     gaps = archive.archive_minute_gaps(spark, folder).where("hour = 0 AND date = DATE'2024-03-01'").count()

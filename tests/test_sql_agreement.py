@@ -69,6 +69,7 @@ CASES = {
     "half_day_snapshot_history": (trending.half_day_snapshot_history, trending.HALF_DAY_SNAPSHOT_HISTORY_SQL),
     "late_row_audit": (trending.late_row_audit, trending.LATE_ROW_AUDIT_SQL),
     "hashtag_cooccurrence_pairs": (posts.hashtag_cooccurrence_pairs, posts.HASHTAG_COOCCURRENCE_PAIRS_SQL),
+    "author_profiles": (posts.author_profiles, posts.AUTHOR_PROFILES_SQL),
     "client_app_counts": (posts.client_app_counts, posts.CLIENT_APP_COUNTS_SQL),
     "duplicate_post_cleanup": (posts.duplicate_post_cleanup, posts.DUPLICATE_POST_CLEANUP_SQL),
     "trending_hashtag_stream": (stream_trending.trending_hashtag_stream, stream_trending.TRENDING_HASHTAG_STREAM_SQL),

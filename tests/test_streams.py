@@ -5,14 +5,18 @@ All arrivals below are made up for the tests.
 
 from __future__ import annotations
 
+import re
+import string
 import tempfile
 from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from support import data_folder
 from postlens.schemas import POST_ARRIVALS
-from postlens.streaming import counts, dedup, ingest, partials, rank_history
+from postlens.sources import tables
+from postlens.streaming import counts, dedup, half_days, ingest, partials, rank_history
 from postlens.streaming import trending as stream_trending
 from postlens.streaming.sources import arrival_stream
 
@@ -166,3 +170,43 @@ def test_running_totals_are_folded_and_survive_restarts(spark, monkeypatch):
             stream_trending.DRAIN))
     table = counts.totals_table(spark, f"{base}/job", counts.PLATFORM_LANG)
     assert {r.platform: r.n for r in table.read().collect()} == {"web": 5, None: 5, "ios": 5}
+
+
+def test_half_day_text_is_replaced_by_late_rows_and_read_as_lines(spark):
+    base = tempfile.mkdtemp(prefix="half-day-text-")
+    files = [
+        [(0, datetime(2024, 1, 1, 6, 0), "#Ab #ab #ab"), (1, datetime(2024, 1, 1, 5, 59), "#x,y #7 #")],
+        [(2, datetime(2024, 1, 1, 19, 0), "#late")],
+        [(3, datetime(2024, 1, 1, 17, 0), "#Ab #a\n(#aaa,9) #Zé")],
+    ]
+    for i, rows in enumerate(files):
+        write_delivery(spark, f"{base}/in", i, arrivals(rows))
+        stream_trending.run_to_end(half_days.start_half_day_publishing(
+            arrival_stream(spark, f"{base}/in/*", glob="*.parquet"), f"{base}/job", stream_trending.DRAIN))
+    lines = {(r.snapshot_name, r.value) for r in half_days.read_half_days(spark, f"{base}/job").collect()}
+    assert lines == {
+        ("2024-01-01-morning", "(#x,y,1)"), ("2024-01-01-morning", "(#7,1)"), ("2024-01-01-morning", "(#,1)"),
+        ("2024-01-01-evening", "(#Ab,2)"), ("2024-01-01-evening", "(#ab,2)"), ("2024-01-01-evening", "(#a"),
+        ("2024-01-01-evening", "(#aaa,9),1)"), ("2024-01-01-evening", "(#Zé,1)"), ("2024-01-02-morning", "(#late,1)")}
+
+
+def test_published_text_leaderboard_equals_a_plain_count(spark):
+    folder, found = data_folder("odd"), {}
+    for row in tables.post_arrivals(spark, folder).collect():
+        end = row.ts - timedelta(hours=6)
+        end = end.replace(hour=end.hour // 12 * 12, minute=0, second=0, microsecond=0) + timedelta(hours=18)
+        label = f"{end:%Y-%m-%d}-{'evening' if end.hour > 12 else 'morning'}"
+        found.setdefault(label, Counter()).update(t for t in (row.text or "").split(" ") if t.startswith("#"))
+    expected = {}
+    for label, tokens in found.items():
+        if tokens:
+            expected |= {(label, letter): (0, []) for letter in string.ascii_uppercase}
+        for line in re.split("\r\n|\r|\n", "\n".join(f"({token},{n})" for token, n in tokens.items())):
+            parts = re.fullmatch(r"\(#(.*),([+-]?[0-9]+)\)", line)
+            if parts and re.match("[A-Za-z]", parts[1]):
+                key, n = (label, parts[1][0].upper()), int(parts[2])
+                hits, tags = expected[key]
+                if n >= max(hits, 1):
+                    expected[key] = (n, sorted([*(tags if n == hits else []), parts[1]]))
+    got = half_days.published_text_leaderboard(spark, folder).collect()
+    assert {(r.snapshot_label, r.letter): (r.hits, r.tags) for r in got} == expected
