@@ -1,197 +1,95 @@
-"""Main text of web pages, told from what all pages of a host repeat.
+"""Main text of web pages, by wrappers inferred from the pages of each host.
 
-A page is a stream of block tags and texts.  Menus, adverts and the like go by
-their tags and names, unless they wrap the article or most of the text.  Where a
-page marks its article, that is the main text.  Elsewhere the texts that at
-least half of the host's pages share are its template, and the others are the
-main text.
+The page marks much of what isn't main text by its elements and their names
+(``page_tree``).  What remains is aligned with the other pages of the host
+(``page_wrappers``): parts that stand there with the same text are the host's
+template, and the slots hold the page's own text.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
-from hashlib import blake2b
-from html import unescape
+from functools import reduce
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm import page_wrappers
+from postlens.llm.page_tree import Element, main_element, parse, without_asides
+from postlens.llm.page_wrappers import Wrapper
 from postlens.llm.tables import written
 from postlens.sources.tables import read_table
 
-#: A page of which the template would leave less than this share is a copy of other pages, and stays whole.
-LEAST_OWN_SHARE = 0.05
-
-#: Elements that don't end a block of text.
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
-             "small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose content is never main text.
-CONTROLS = set("title button select textarea iframe object canvas audio video map".split())
-#: Elements whose content is main text only if they wrap the page.
-SKIPPED = set("head nav footer aside form menu dialog".split())
-#: Names in a class, id or role that mark menus, adverts, notices and comments.
-SKIPPED_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
-                    "cookies disqus footer menu nav navbar navigation newsletter notice popup promo related reply replies respond "
-                    "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-BORDERS = ("article", "main")
-
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-
-
-def _is_skipped(name: str, attributes: str, in_article: bool) -> bool:
-    if name in SKIPPED or name in CONTROLS or name == "header" and not in_article:
-        return True
-    if name in ("html", "body", *BORDERS) or "=" not in attributes:
-        return False
-    return any(word in SKIPPED_NAMES for found in NAMES.findall(attributes) for word in "".join(found).lower().split())
-
-
-class Elements:
-    """Where each element of a page ends, and whether it wraps the article or most of the text."""
-
-    def __init__(self, html: str, tags: list[tuple[str, str, str, int, int]]):
-        self.ends: dict[int, int] = {}
-        self.text, self.borders = [0], [0]
-        opened: dict[str, list[int]] = defaultdict(list)
-        at, in_title = 0, False
-        for i, (closing, name, _, start, end) in enumerate(tags):
-            self.text.append(self.text[-1] + (0 if in_title else len(html[at:start].strip())))
-            self.borders.append(self.borders[-1] + (name in BORDERS and not closing))
-            if not closing:
-                opened[name].append(i)
-            elif opened[name]:
-                self.ends[opened[name].pop()] = i
-            at, in_title = end, name == "title" and not closing
-        self.whole = self.text[-1] + len(html[at:].strip())
-
-    def wraps_page(self, i: int, name: str) -> bool:
-        end = self.ends[i]
-        return (self.borders[end] > self.borders[i + 1]
-                or name not in CONTROLS and 2 * (self.text[end + 1] - self.text[i + 1]) > self.whole)
-
-
-def stream(html: str) -> list[tuple[str, str]]:
-    """(block tag, "") and ("#", text) in page order, without what is never main text."""
-    found: list[tuple[str, str]] = []
-    text: list[str] = []
-    tags = [(m[2], (m[3] or "").lower(), m[4] or "", m.start(), m.end()) for m in MARKUP.finditer(html)]
-    elements = Elements(html, tags)
-    skipped_to, articles, at = -1, 0, 0
-
-    def end_block() -> None:
-        words = unescape("".join(text)).split()
-        text.clear()
-        if words:
-            found.append(("#", " ".join(words)))
-
-    for i, (closing, name, attributes, start, end) in enumerate(tags):
-        if i > skipped_to:
-            text.append(html[at:start])
-        at = end
-        if i <= skipped_to or not name:
-            continue
-        if (not closing and i in elements.ends and name not in VOID and _is_skipped(name, attributes, articles > 0)
-                and not elements.wraps_page(i, name)):
-            end_block()
-            skipped_to = elements.ends[i]
-        elif name == "br":
-            text.append(" ")
-        elif name not in INLINE:
-            end_block()
-            if name in BORDERS:
-                articles += -1 if closing else 1
-            found.append((f"{closing}{name}", ""))
-    text.append(html[at:])
-    end_block()
-    return found
-
-
-def text_key(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
-
-
-def marked_text(tokens: list[tuple[str, str]]) -> list[str] | None:
-    """Blocks within the articles of a page, or else within its main element; None if it has neither."""
-    for border in BORDERS:
-        if any(name == border for name, _ in tokens):
-            blocks, inside = [], 0
-            for name, text in tokens:
-                inside += (name == border) - (name == f"/{border}" and inside > 0)
-                if inside and text:
-                    blocks.append(text)
-            return blocks
-    return None
-
-
-def main_text(html: str, template: np.ndarray | None) -> str:
-    """Blocks of the article joined by line feeds; of the whole page without its host's template if it has no article."""
-    tokens = stream(html)
-    blocks = marked_text(tokens)
-    if blocks is None:
-        blocks = [text for _, text in tokens if text]
-        if template is not None:
-            known = set(template.tolist())
-            own = [text for text in blocks if text_key(text) not in known]
-            if sum(map(len, own)) >= LEAST_OWN_SHARE * sum(map(len, blocks)):
-                blocks = own
-    return "\n".join(blocks)
+#: Hosts whose wrappers a task holds before it hands them on.
+MOST_HOSTS = 1000
+
+
+def content(html: str) -> Element:
+    """The article of a page, or else the page, without menus, notices and the like."""
+    page = parse(html)
+    without_asides(page)
+    return main_element(page)
+
+
+def main_text(html: str, fixed: list[str] | None = None) -> str:
+    """Blocks of main text joined by line feeds, without the ``fixed`` parts of the host's wrapper."""
+    return "\n".join(page_wrappers.own_blocks(content(html), [] if fixed is None else fixed))
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, template): keys of the texts on at least half of a host's pages that mark no article, and on two at least.
+    """``(host, fixed)``: for each host with a template, its wrapper's fixed parts.
 
-    ``pages`` has host and html.  Equal pages count once.  As each text is on
-    half of the pages, a template has at most twice the texts of a mean page.
+    ``pages`` has host and html.  Each task infers one wrapper for each of its
+    hosts, and these are aligned with each other, so a host gathers as many
+    wrappers as there are tasks, however many pages it has.
     """
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, Wrapper] = {}
+
+        def hand_on() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([w.to_json() for w in found.values()], pa.string())],
+                                               ["host", "wrapper"])
+            found.clear()
+            return batch
+
         for batch in batches:
-            rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = stream(html.as_py())
-                texts = sorted({text_key(text) for _, text in tokens if text})
-                if texts and marked_text(tokens) is None:
-                    rows.append((host, text_key(repr(texts)), texts))
-            hosts, whole, texts = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(whole, pa.int64()),
-                                              pa.array(texts, pa.list_(pa.int64()))], ["host", "page", "texts"])
-
-    # most pages with an article are told by the tag alone
-    unmarked = pages.where(~F.col("html").rlike(r"(?i)<(article|main)[\s>]")).select("host", "html")
-    distinct = written(unmarked.mapInArrow(keys, "host string, page long, texts array<long>").dropDuplicates(["host", "page"]),
-                       "html-text")
-    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    return (distinct.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
-            .where("n > 1").join(sizes, "host").where("2 * n >= pages")
-            .groupBy("host").agg(F.collect_list("text").alias("template")))
+                page = content(html.as_py())
+                if page.size:
+                    wrapper = page_wrappers.of_page(page)
+                    found[host] = page_wrappers.align(found[host], wrapper) if host in found else wrapper
+                if len(found) > MOST_HOSTS:
+                    yield hand_on()
+        yield hand_on()
+
+    def join(table: pa.Table) -> pa.Table:
+        whole = reduce(page_wrappers.align, map(Wrapper.from_json, table["wrapper"].to_pylist()))
+        return pa.table({"host": table["host"][:1], "fixed": pa.array([page_wrappers.fixed_parts(whole)], pa.list_(pa.string()))})
+
+    return (pages.select("host", "html").mapInArrow(infer, "host string, wrapper string")
+            .groupBy("host").applyInArrow(join, "host string, fixed array<string>").where(F.size("fixed") > 0))
 
 
 def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """All columns of ``pages`` and ``main_text``.
 
     Null and empty pages give an empty text.  Pages without a usable address
-    share one nameless host.  Repeated rows stay and agree; a column named
-    ``main_text`` is replaced.
+    share one nameless host.  Repeated rows stay and agree, and count as one
+    page for the template; a column named ``main_text`` is replaced.
     """
-    host = F.regexp_extract(F.lower(F.coalesce(F.col(url_col), F.lit(""))), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
     html = F.coalesce(F.col(html_col), F.lit(""))
+    host = F.regexp_extract(F.lower(F.coalesce(F.col(url_col), F.lit(""))), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
     known = written(templates(pages.select(host.alias("host"), html.alias("html"))), "html-text")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(*row) for row in zip(html, template)], dtype=object)
+    def extract(html: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*row) for row in zip(html, fixed)], dtype=object)
 
-    joined = pages.withColumn("_host", host).join(known.select(F.col("host").alias("_host"), F.col("template").alias("_template")),
-                                                  "_host", "left")
-    return joined.withColumn("main_text", extract(html, F.col("_template"))).drop("_host", "_template")
+    kept = [name for name in pages.columns if name.lower() != "main_text"]
+    rows = pages.select(F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row"), host.alias("host"), html.alias("html"))
+    return rows.join(known, "host", "left").select("row.*", extract("html", "fixed").alias("main_text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

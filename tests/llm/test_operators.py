@@ -248,7 +248,7 @@ def test_main_text_of_pages(spark):
     df = spark.createDataFrame([(i, "http://h.example/1" if i % 2 else None, h) for i, h in enumerate(html)],
                                "page_id long, url string, html string")
     got = {r.page_id: r.main_text for r in html_text.with_main_text(df).collect()}
-    assert got == {0: "Head & tail\na b c\nd e", 1: "Head & tail\na b c", 2: "", 3: "", 4: "plain < text", 5: "open", 6: "x\ny"}
+    assert got == {0: "Head & tail\na b c\nd e", 1: "Head & tail\na b c", 2: "", 3: "", 4: "plain < text", 5: "open", 6: "x"}
     assert html_text.with_main_text(df.limit(0)).count() == 0
 
 
