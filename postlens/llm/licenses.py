@@ -13,6 +13,7 @@ Everything happens within a row in Spark's own functions; nothing is shuffled.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -97,6 +98,23 @@ SIGNATURES = [
     Rule(3, "licensed", "licensed under", r"\blicensed under\b(?: the)?(?: terms of)?"),
 ]
 
+#: Sentences by which common licenses grant their rights: label, keyword, pattern.
+GRANTS = [
+    ("apache-2.0", "unless required by applicable law", r"unless required by applicable law or agreed to in writing, software distributed under the licen[sc]e"),
+    ("mit", "above copyright notice and this permission", r"the above copyright notice and this permission notice shall be included in all copies"),
+    ("bsd-3-clause", "endorse or promote products", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("zlib", "origin of this software", r"the origin of this software must not be misrepresented"),
+    ("bsl-1.0", "person or organization obtaining", r"to any person or organization obtaining a copy of the software and accompanying documentation covered by this licen[sc]e"),
+    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("mpl-2.0", "source code form is subject", r"this source code form is subject to the terms of the mozilla public licen[sc]e, v[.] 2[.]0"),
+    ("epl", "accompanying materials are made available", r"accompanying materials are made available under the terms of the eclipse public licen[sc]e"),
+    ("cc0-1.0", "related or neighboring rights", r"waive[sd]? all (?:of )?(?:his|her|their|its)? ?(?:copyright|rights) and (?:all )?related or neighboring rights"),
+]
+#: The GNU grant names the license and the version apart.
+GNU_GRANT = r"gnu {name} as published by the free software foundation[,;:] (?:either )?version {version}(?![.]?\d)"
+GNU_LICENSES = [("gpl", "general public licen[sc]e", "2 3"), ("lgpl", "(?:lesser|library) general public licen[sc]e", "2 2.1 3"),
+                ("agpl", "affero general public licen[sc]e", "3")]
+
 #: What a space in a rule becomes.
 RUNS = {"[- ]?": "(?:- *| +)?", "[- ]": "(?:- *| +)", " ?": " *", " {": " {", " ": " +"}
 
@@ -108,7 +126,11 @@ def with_runs(pattern: str) -> str:
 
 def rules() -> list[Rule]:
     """All rules, best tier first."""
-    found = list(SIGNATURES)
+    found = [*SIGNATURES, *(Rule(1, *grant) for grant in GRANTS)]
+    for label, name, versions in GNU_LICENSES:
+        for version in versions.split():
+            pattern = GNU_GRANT.format(name=name, version=version.replace(".", "[.]"))
+            found.append(Rule(1, f"{label}-{version if '.' in version else version + '.0'}", "published by the free software", pattern))
     for label, keyword, name, short_keyword, short, versions in VERSIONED:
         found.append(Rule(2, label, keyword, rf"\b{name}"))
         found.append(Rule(0, label, "spdx-licen", rf"spdx-license-identifier: ?{short}\b(?!-\d)"))
@@ -153,17 +175,61 @@ def _phrase_places(words: Column, phrase: str) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(words) - 1), here)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, as the element of an array, and not wherever it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, rule: Column) -> Column:
-    """Where ``rule`` matches ``text``: the lengths of the matches and of what lies between them tell the places."""
-    matches = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
-    between = F.split(text, rule["pattern"], -1)
-    length = lambda parts, upto: F.aggregate(F.slice(parts, F.lit(1), upto), F.lit(0), lambda total, part: total + F.length(part))
-    return F.transform(matches, lambda match, i: F.struct(
-        (length(between, i + 1) + length(matches, i)).alias("start"),
-        (length(between, i + 1) + length(matches, i + 1)).alias("end"),
+    """Where ``rule`` matches ``text``: each match begins where the one before and the text between them end.
+
+    The places are gathered as text, since each step of an aggregate copies all
+    that it has gathered, and text is copied fastest.
+    """
+    return _once(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), lambda matches: _places(text, rule, matches))
+
+
+def _places(text: Column, rule: Column, matches: Column) -> Column:
+    steps = F.zip_with(F.split(text, rule["pattern"], -1), matches, lambda between, match: F.struct(
+        F.length(between).alias("between"), F.length(match).alias("match")))
+
+    def step(state: Column, found: Column) -> Column:
+        start = state["at"] + found["between"]
+        return F.struct((start + found["match"]).alias("at"), F.concat(state["starts"], start.cast("string"), F.lit(" ")).alias("starts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("starts"))
+    starts = F.aggregate(F.slice(steps, F.lit(1), F.size(matches)), start, step, lambda state: F.split(state["starts"], " "))
+    return F.zip_with(F.slice(starts, F.lit(1), F.size(matches)), matches, lambda start, match: F.struct(
+        start.cast("int").alias("start"), (start.cast("int") + F.length(match)).alias("end"),
         rule["tier"].alias("tier"), rule["label"].alias("label")))
 
 
+def _outermost(spans: Column) -> Column:
+    """The spans that aren't inside another one of an equal or better tier, in one pass.
+
+    Longer spans come before those inside them, so a span goes if one of an
+    equal or better tier before it reaches as far.  Spans that agree in place
+    and tier stay or go together.
+    """
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("back"), s["tier"].alias("tier"), s["label"].alias("label"))))
+
+    def step(state: Column, span: Column) -> Column:
+        place = F.struct(span["start"], span["back"], span["tier"])
+        stays = F.when(place == state["last"], F.endswith(state["stay"], F.lit("1"))).otherwise(
+            F.get(state["reach"], span["tier"]) < -span["back"])
+        return F.struct(
+            F.transform(state["reach"], lambda far, tier: F.when(tier >= span["tier"], F.greatest(far, -span["back"])).otherwise(far)).alias("reach"),
+            place.alias("last"), F.concat(state["stay"], F.when(stays, "1").otherwise("0")).alias("stay"))
+
+    start = F.struct(F.array(*[F.lit(-1)] * len(CONFIDENCE)).alias("reach"), F.struct(F.lit(-1), F.lit(0), F.lit(0)).alias("last"),
+                     F.lit("").alias("stay"))
+    stay = F.aggregate(ordered, start, step, lambda state: F.split(state["stay"], ""))
+    kept = F.filter(F.arrays_zip(ordered.alias("span"), stay.alias("stay")), lambda both: both["stay"] == "1")
+    return F.transform(kept, lambda both: F.struct(both["span"]["start"].alias("start"), (-both["span"]["back"]).alias("end"),
+                                                   both["span"]["tier"].alias("tier"), both["span"]["label"].alias("label")))
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its license statements.
 
@@ -188,21 +254,16 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     words = F.split(F.regexp_replace(F.col("text"), "^" + BREAK, ""), BREAK)
     places = F.array(*[F.struct(F.lit(label).alias("label"), _phrase_places(F.col("words"), phrase).alias("places"))
                        for phrase, label in PHRASES.items()])
-    # as an element of an array, the text without runs is made once and not for each rule
-    active = F.get(F.transform(F.array(F.regexp_replace("spaced", "  +", " ")),
-                               lambda text: F.filter(table, lambda rule: F.contains(text, rule["keyword"]))), F.lit(0))
+    active = _once(F.regexp_replace("spaced", "  +", " "), lambda text: F.filter(table, lambda rule: F.contains(text, rule["keyword"])))
     found = (marked.withColumn("words", words)
              .withColumn("phrases", F.when(F.col("text").isNotNull(), places))
              .withColumn("found", F.when(F.col("text").isNotNull(),
                                          F.flatten(F.transform(active, lambda rule: _spans(F.col("spaced"), rule))))))
-    inside = lambda a, b: ((b["start"] <= a["start"]) & (b["end"] >= a["end"]) & (b["tier"] <= a["tier"])
-                           & ((b["start"] < a["start"]) | (b["end"] > a["end"]) | (b["tier"] < a["tier"])))
-    kept = F.filter("found", lambda a: ~F.exists("found", lambda b: inside(a, b)))
     surest = F.greatest(
         F.coalesce(F.array_max(F.transform("detections", lambda d: F.element_at(
             F.create_map(*[F.lit(x) for pair in CONFIDENCE.items() for x in pair]), d["tier"]))), F.lit(0.0)),
         F.when(F.exists("phrases", lambda p: F.size(p["places"]) > 0), PHRASE_CONFIDENCE).otherwise(0.0))
-    return (found.withColumn("detections", kept).withColumn("score", surest)
+    return (found.withColumn("detections", _outermost(F.col("found"))).withColumn("score", surest)
             .select(F.col("id").alias(id_col), "n_words", "phrases", "detections", "score"))
 
 
