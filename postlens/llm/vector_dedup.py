@@ -99,8 +99,9 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
         placed = written(in_cells(classes.select("id", "copies", "vector"), pivots), "vector-dedup")
         cells = placed.groupBy("cell").agg(F.max("away").alias("radius"),
                                            F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).cast("int").alias("chunks")).collect()
+        chunks = {cell["cell"]: cell["chunks"] for cell in cells}
         partners = every.sparkSession.createDataFrame(
-            [(*pair, next(c["chunks"] for c in cells if c["cell"] == pair[0])) for pair in chunk_pairs(pivots, cells, cosine)],
+            [(*pair, chunks[pair[0]]) for pair in chunk_pairs(pivots, cells, cosine)],
             "cell int, partner int, partner_chunks int, is_first boolean, chunks int")
         dealt = (placed.join(F.broadcast(partners), "cell")
                  .withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))

@@ -1,15 +1,15 @@
 """Exact top-k inner products with an impact-ordered index, scored a segment at a time.
 
 Components are quantised to integers, their impacts.  A block of vectors keeps
-its postings in segments of falling impact.  For a block of queries the largest
-impacts are added up first; after each segment, what the rest can still add to
-a score is bounded by the length of the vector's remaining part.  The scan
-stops when that bound proves which vectors may belong to a result, and only
-those are scored in full.
+its postings in segments of falling impact, and a query adds up the largest
+impacts first.  It stops when what is left is proven too little to bring most
+vectors among its results, and only the others are scored in full.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,45 +23,58 @@ STEPS = 256
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 512
 SEGMENTS = 6
-#: Possible members per query at which full scoring is cheaper than another segment.
+#: Possible members of a query's results at which full scoring is cheaper than another segment.
 FEW = 32
 EXACT_FLOAT = 1 << 52
 
 
-def segments(impacts: np.ndarray) -> list[np.ndarray]:
-    """The postings cut at quantiles of the impacts, largest first; each keeps its entries and zeros elsewhere."""
-    size = np.abs(impacts)
-    edges = np.unique(np.quantile(size, np.linspace(0, 1, SEGMENTS + 1)[1:-1]))[::-1]
-    level = np.searchsorted(-edges, -size, side="left")
-    return [np.where(level == i, impacts, 0.0) for i in range(len(edges) + 1)]
+class Postings:
+    """A block of vectors as postings: for each level of impact and each dimension, the rows with such a component, and the components."""
+
+    def __init__(self, impacts: np.ndarray):
+        size = np.abs(impacts)
+        edges = np.unique(np.quantile(size, np.linspace(0, 1, SEGMENTS + 1)[1:-1]))[::-1]
+        level = np.searchsorted(-edges, -size, side="left")
+        self.segments = [[(d, rows, impacts[rows, d].astype(np.float64)) for d in range(impacts.shape[1])
+                          if len(rows := np.flatnonzero((level[:, d] == i) & (size[:, d] > 0)))] for i in range(len(edges) + 1)]
+        #: For each level, the length of what every row has in lower ones.
+        self.rest = [np.sqrt(np.where(level > i, size.astype(np.float64) ** 2, 0).sum(1)) for i in range(len(edges) + 1)]
+
+
+def candidates(queries: np.ndarray, own: np.ndarray, postings: Postings, k: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each query its number and the rows that may be among its ``k`` best; ``own`` marks rows that aren't its results.
+
+    Postings are added up from the largest impacts down.  After each level, the
+    lengths of what is left of a query's rows bound their scores.  A query is
+    done as soon as that proves most rows to be out; the others go on.
+    """
+    active = np.arange(len(queries))
+    scores = np.zeros((own.shape[1], len(queries)))
+    for segment, rest in zip(postings.segments, postings.rest):
+        weights = queries[active].astype(np.float64)
+        for d, rows, impacts in segment:
+            scores[rows] += impacts[:, None] * weights[:, d]
+        more = rest[:, None] * np.sqrt((weights ** 2).sum(1)) * (1 + 1e-9) + np.abs(scores) * 1e-9
+        sure = np.where(own[active].T, -np.inf, scores - more)
+        proven = np.partition(sure, len(sure) - k, axis=0)[len(sure) - k]
+        possible = (scores + more >= proven) & ~own[active].T
+        done = (possible.sum(0) <= FEW) | (rest is postings.rest[-1])
+        for i in np.flatnonzero(done):
+            yield active[i], np.flatnonzero(possible[:, i])
+        active, scores = active[~done], scores[:, ~done]
+        if not len(active):
+            return
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, impacts: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
     """(query, id, score) of each query's ``k`` best rows in the block, ties to the smaller id."""
     k = min(k, len(ids))
     exact = np.int64 if (np.abs(queries).max() * np.abs(impacts).max() * queries.shape[1]) >= EXACT_FLOAT else np.float64
-    weights = queries.astype(np.float64)
-    lengths = np.sqrt((weights ** 2).sum(1))[:, None]
-    own = query_ids[:, None] == ids
-    scores = np.zeros(own.shape)
-    rest = impacts.astype(np.float64)
-    for segment in segments(impacts):
-        scores += weights @ segment.T
-        rest = rest - segment
-        more = lengths * np.sqrt((rest ** 2).sum(1))
-        more = more * (1 + 1e-9) + np.abs(scores) * 1e-9
-        sure = np.where(own, -np.inf, scores - more)
-        proven = np.partition(sure, len(ids) - k, axis=1)[:, len(ids) - k, None]
-        possible = (scores + more >= proven) & ~own
-        if possible.sum() <= FEW * len(queries):
-            break
-    found = []
-    queries, impacts = queries.astype(exact), impacts.astype(exact)
-    for row, members in enumerate(possible):
-        at = np.flatnonzero(members)
-        full = (impacts[at] @ queries[row]).astype(np.int64)
+    found, scored, rows = [], queries.astype(exact), impacts.astype(exact)
+    for query, at in candidates(queries, query_ids[:, None] == ids, Postings(impacts), k):
+        full = (rows[at] @ scored[query]).astype(np.int64)
         order = np.lexsort((ids[at], -full))[:k]
-        found += zip([query_ids[row]] * len(order), ids[at][order], full[order])
+        found += zip([query_ids[query]] * len(order), ids[at][order], full[order])
     return found
 
 

@@ -1,0 +1,45 @@
+"""What the vector indexes leave out: pairs beyond reach, and postings of queries that are done."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from postlens.llm import cover_tree, vector_search
+
+
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_the_cover_tree_compares_few_pairs_and_finds_all_links():
+    rng = np.random.default_rng(1)
+    spread = rng.normal(size=(1000, 32))
+    clustered = np.repeat(rng.normal(size=(25, 32)), 40, 0) + rng.normal(scale=0.12, size=(1000, 32))
+    for vectors, share in ((unit(spread), 0.02), (unit(clustered), 0.05)):
+        links = cover_tree.Links(np.arange(1000), np.ones(1000, np.int64))
+        compared = cover_tree.join(vectors, links, vectors, links, 0.95)
+        assert compared < share * 1000 ** 2
+        assert (links.count == (vectors @ vectors.T >= 0.95).sum(1) - 1).all()
+
+
+def test_queries_stop_before_the_last_postings_where_a_few_impacts_decide():
+    rng = np.random.default_rng(2)
+    impacts = rng.integers(-2, 3, (2000, 24))
+    impacts[np.arange(2000), rng.integers(0, 24, 2000)] = rng.integers(100, 250, 2000)
+    postings = vector_search.Postings(impacts)
+    read = []
+
+    class Counted(list):
+        def __iter__(self):
+            read.append(sum(len(self[i][1]) for i in range(len(self))))
+            return super().__iter__()
+
+    whole = sum(len(rows) for segment in postings.segments for _, rows, _ in segment)
+    postings.segments = [Counted(segment) for segment in postings.segments]
+    own = np.eye(50, 2000, dtype=bool)
+    found = dict(vector_search.candidates(impacts[:50], own, postings, 5))
+    assert len(found) == 50 and sum(read) < 0.8 * whole
+    scores = np.where(own, -10**9, impacts[:50] @ impacts.T)
+    for query, members in found.items():
+        assert set(np.argsort(-scores[query], kind="stable")[:5]) <= set(members) or \
+            sorted(scores[query][members])[-5:] == sorted(scores[query])[-5:]
