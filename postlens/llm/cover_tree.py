@@ -6,13 +6,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-#: So few points, so close together, are compared one by one instead of being covered by smaller nodes.
-LEAF_POINTS, LEAF_RADIUS = 16, 0.2
-#: The radius under which points count as one place.
-LEAST_RADIUS = 1e-3
-#: Rows and columns of a block of pairs compared at once.
+LEAF_POINTS = 256
+#: A node whose points need more centres than this at half its radius stays a leaf.
+MOST_CHILDREN = 32
 TILE = 1024
 ROUNDING = 1e-7
+SINGLE_ROUNDING = 1e-4
 
 
 @dataclass
@@ -26,22 +25,24 @@ class Node:
 
 
 def build(vectors: np.ndarray, points: np.ndarray | None = None, level: float = 2.0) -> Node:
-    """Nested levels of halving radii: at each, every point joins the first centre within the level's radius."""
+    """Nested levels: at each, every point joins the first centre within the level's radius."""
     points = np.arange(len(vectors)) if points is None else points
     center = vectors[points[0]]
-    if len(points) == 1:
-        return Node(center, 0.0, points)
-    node = Node(center, float(np.sqrt(max(0.0, 2 - 2 * (vectors[points] @ center).min()))), points)
-    if len(points) <= LEAF_POINTS and node.radius <= LEAF_RADIUS:
-        return node
-    while level > node.radius:
+    away = np.sqrt(np.maximum(0, 2 - 2 * (vectors[points] @ center)))
+    node = Node(center, float(away.max()), points)
+    while len(points) > LEAF_POINTS and level > 1e-3:
         level /= 2
-    rest, held = points, vectors[points]
-    while len(rest) and level > LEAST_RADIUS:
-        near = held @ held[0] >= 1 - level * level / 2
-        near[0] = True
-        node.children.append(build(vectors, rest[near], level))
-        rest, held = rest[~near], held[~near]
+        if level > node.radius:
+            continue
+        groups, rest = [], points
+        while len(rest) and len(groups) < MOST_CHILDREN:
+            near = vectors[rest] @ vectors[rest[0]] >= 1 - level * level / 2
+            near[0] = True
+            groups.append(rest[near])
+            rest = rest[~near]
+        if not len(rest):
+            node.children = [build(vectors, group, level) for group in groups]
+        break
     return node
 
 
@@ -87,46 +88,36 @@ def record(linked: np.ndarray, a: Links, rows: np.ndarray, b: Links, columns: np
     b.reach(columns, other)
 
 
-def join(left: np.ndarray, a: Links, right: np.ndarray, b: Links, cosine: float) -> int:
-    """Record all pairs of ``left`` and ``right`` with at least this cosine; return how many pairs had to be compared.
+def join(left: np.ndarray, a: Links, right: np.ndarray, b: Links, cosine: float) -> None:
+    """Record all pairs of ``left`` and ``right`` with at least this cosine.
 
     With the same object as ``a`` and ``b``, pairs within one set are recorded, no vector with itself.
-
-    Both trees are descended together.  The children of two nodes meet at once,
-    and those whose centres are farther apart than their radii and the wanted
-    distance allow are left, with all that they cover.
     """
     once = a is b
-    reach = np.sqrt(2 - 2 * cosine) + ROUNDING
-    compared = 0
-
-    def compare(rows: np.ndarray, columns: np.ndarray) -> int:
-        for i in range(0, len(rows), TILE):
-            for j in range(0, len(columns), TILE):
-                own, other = rows[i:i + TILE], columns[j:j + TILE]
-                linked = left[own] @ right[other].T >= cosine
-                if once:
-                    linked &= a.ids[own][:, None] != b.ids[other]
-                if linked.any():
-                    record(linked, a, own, b, other, once)
-        return len(rows) * len(columns)
-
-    pairs = [(build(left), build(right))]
-    while pairs:
-        x, y = pairs.pop()
-        xs, ys = x.children or [x], y.children or [y]
-        apart = np.sqrt(np.maximum(0, 2 - 2 * np.stack([n.center for n in xs]) @ np.stack([n.center for n in ys]).T))
-        near = apart - np.array([n.radius for n in xs])[:, None] - np.array([n.radius for n in ys]) <= reach
-        if x.radius + y.radius <= 3 * reach and near.mean() > 0.5:  # a dense spot, where smaller nodes would part few points
-            compared += compare(x.points, y.points)
+    reach = np.sqrt(2 - 2 * cosine)
+    low_left, low_right = left.astype(np.float32), right.astype(np.float32)
+    trees = [(build(left), build(right))]
+    while trees:
+        x, y = trees.pop()
+        apart = np.sqrt(max(0.0, 2 - 2 * float(x.center @ y.center)))
+        if apart - x.radius - y.radius > reach + ROUNDING:
             continue
-        for i in np.flatnonzero(near.any(1)):
-            partners = [ys[j] for j in np.flatnonzero(near[i])]
-            if xs[i].children:
-                pairs += [(xs[i], partner) for partner in partners]
-                continue
-            pairs += [(xs[i], partner) for partner in partners if partner.children]
-            leaves = [partner.points for partner in partners if not partner.children]
-            if leaves:
-                compared += compare(xs[i].points, np.concatenate(leaves))
-    return compared
+        if x.children and (not y.children or x.radius >= y.radius):
+            trees += [(child, y) for child in x.children]
+        elif y.children:
+            trees += [(x, child) for child in y.children]
+        else:
+            for i in range(0, len(x.points), TILE):
+                rows = x.points[i:i + TILE]
+                for j in range(0, len(y.points), TILE):
+                    columns = y.points[j:j + TILE]
+                    rough = low_left[rows] @ low_right[columns].T
+                    if once:
+                        rough[a.ids[rows][:, None] == b.ids[columns]] = -1
+                    if rough.max() < cosine - SINGLE_ROUNDING:
+                        continue
+                    linked = left[rows] @ right[columns].T >= cosine
+                    if once:
+                        linked &= a.ids[rows][:, None] != b.ids[columns]
+                    if linked.any():
+                        record(linked, a, rows, b, columns, once)
