@@ -13,7 +13,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postlens.llm import (cover_tree, html_text, licenses, mixing, packing, quality, recurrent, sharding, text_dedup, toxicity,
