@@ -10,19 +10,21 @@ from postlens.schemas import CAPTURED_STREAM_POST, POST_ARRIVALS
 from postlens.sources.text_lines import LINE_FEED, block_columns
 
 
-def arrival_stream(spark: SparkSession, folder: str, glob: str | None = "post_arrivals.parquet",
+def arrival_stream(spark: SparkSession, folder: str, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of arrivals landing in ``folder`` (file names matching ``glob``) as a stream.
+    """The table ``post_arrivals`` in ``folder`` as a stream, be it one Parquet file or a folder of part files.
 
-    ``folder`` may itself be a glob such as ``incoming/*`` when each delivery
-    is a folder of part files.
+    With ``glob``, the files with such names that land in ``folder`` instead.
+    That may itself be a pattern such as ``incoming/*`` when each delivery is a
+    folder of part files.
     """
     reader = spark.readStream.schema(POST_ARRIVALS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    # a stream's path must be a folder unless it is a pattern; this one matches the table's name alone
+    return reader.parquet(f"{folder.rstrip('/')}/post_arrivals[.]parquet")
 
 
 def capture_file_stream(spark: SparkSession, root: str, glob: str = "*.json",

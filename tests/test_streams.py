@@ -210,3 +210,20 @@ def test_published_text_leaderboard_equals_a_plain_count(spark):
                     expected[key] = (n, sorted([*(tags if n == hits else []), parts[1]]))
     got = half_days.published_text_leaderboard(spark, folder).collect()
     assert {(r.snapshot_label, r.letter): (r.hits, r.tags) for r in got} == expected
+
+
+def arrivals_in_parts(spark):
+    """A folder whose ``post_arrivals`` table is itself a folder of several part files."""
+    base = tempfile.mkdtemp(prefix="parts-")
+    rows = [row for rows in DELIVERIES for row in arrivals(rows)]
+    spark.createDataFrame(rows, POST_ARRIVALS).repartition(3, "seq").write.parquet(f"{base}/post_arrivals.parquet")
+    return base
+
+
+def test_ingest_reads_a_table_of_part_files(spark):
+    landed = ingest.arrival_stream_ingest(spark, arrivals_in_parts(spark)).collect()
+    assert sorted((r.seq, r.ts, r.text) for r in landed) == sorted(row for rows in DELIVERIES for row in rows)
+
+
+def test_running_totals_read_a_table_of_part_files(spark):
+    assert [r.n for r in counts.stream_platform_counts(spark, arrivals_in_parts(spark)).collect()] == [6]
