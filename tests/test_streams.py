@@ -227,3 +227,8 @@ def test_ingest_reads_a_table_of_part_files(spark):
 
 def test_running_totals_read_a_table_of_part_files(spark):
     assert [r.n for r in counts.stream_platform_counts(spark, arrivals_in_parts(spark)).collect()] == [6]
+
+
+def test_snapshot_is_published_from_a_table_of_part_files(spark):
+    lines = stream_trending.latest_snapshot_publish(spark, arrivals_in_parts(spark)).collect()
+    assert [(r.line_no, r.line) for r in lines] == [(1, "(#c,1)")]
