@@ -232,3 +232,11 @@ def test_running_totals_read_a_table_of_part_files(spark):
 def test_snapshot_is_published_from_a_table_of_part_files(spark):
     lines = stream_trending.latest_snapshot_publish(spark, arrivals_in_parts(spark)).collect()
     assert [(r.line_no, r.line) for r in lines] == [(1, "(#c,1)")]
+
+
+def test_half_days_are_published_from_a_table_of_part_files(spark):
+    boards = half_days.published_text_leaderboard(spark, arrivals_in_parts(spark)).collect()
+    assert len(boards) == 2 * 26
+    assert {(r.snapshot_label, r.letter): (r.hits, r.tags) for r in boards if r.hits} == {
+        ("2024-01-01-morning", "A"): (2, ["a"]), ("2024-01-01-morning", "B"): (3, ["b"]),
+        ("2024-01-01-morning", "L"): (1, ["late"]), ("2024-01-01-evening", "C"): (1, ["c"])}
