@@ -240,3 +240,9 @@ def test_half_days_are_published_from_a_table_of_part_files(spark):
     assert {(r.snapshot_label, r.letter): (r.hits, r.tags) for r in boards if r.hits} == {
         ("2024-01-01-morning", "A"): (2, ["a"]), ("2024-01-01-morning", "B"): (3, ["b"]),
         ("2024-01-01-morning", "L"): (1, ["late"]), ("2024-01-01-evening", "C"): (1, ["c"])}
+
+
+def test_refresh_leaderboards_read_a_table_of_part_files(spark):
+    boards = stream_trending.stream_refresh_leaderboards(spark, arrivals_in_parts(spark)).collect()
+    assert len(boards) == 26 and {r.refresh_end for r in boards} == {datetime(2024, 1, 1, 12, 30)}
+    assert {r.letter: (r.hits, r.tags) for r in boards if r.hits} == {"C": (1, ["c"])}
