@@ -1,8 +1,11 @@
 """Tokenising post text: ASCII words, space-split hashtag tokens, entity hashtags.
 
-All of these are JVM-side expressions that stay inside whole-stage codegen.
+All of these are JVM-side expressions; all but ``word_frequencies`` stay inside
+whole-stage codegen.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,27 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
+def word_frequencies(text: Column) -> Column:
+    """Array of ``(word, n)``: each ASCII word of ``text`` once, with its occurrences there.
+
+    Equal words stand together once sorted, so the work is that of a sort
+    however long the text is, and no rows are grouped.
+    """
+    def runs(ordered: Column) -> Column:
+        starts = F.filter(F.transform(ordered, lambda word, at: F.struct(word.alias("word"), at.alias("at"))),
+                          lambda run: (run["at"] == 0) | (run["word"] != F.get(ordered, run["at"] - 1)))
+        return _with(starts, lambda found: F.transform(found, lambda run, i: F.struct(
+            run["word"].alias("word"),
+            (F.coalesce(F.get(found, i + 1)["at"], F.size(ordered)) - run["at"]).cast("long").alias("n"))))
+
+    return _with(F.sort_array(words(text)), runs)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def hashtag_tokens(text: Column) -> Column:
     """Array of the '#'-pieces of ``text`` split on spaces only, verbatim.
 

@@ -68,12 +68,11 @@ GROUP BY d.platform"""
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct text, each ASCII word and its occurrences in that text.
 
-    Texts are made distinct first (partial aggregation absorbs repeated texts),
-    and the word count groups on (text, word), which the text-partitioned
-    distinct already satisfies, so only one shuffle runs.
+    Texts are made distinct first, and each is then counted on its own: grouping
+    by text and word would hold a copy of the text for each of its words.
     """
     texts = tables.posts(spark, folder).select("text").where(F.col("text").isNotNull()).distinct()
-    return reports.word_rows(texts, keep=["text"]).groupBy("text", "word").agg(F.count(F.lit(1)).alias("n"))
+    return texts.select("text", F.inline(tokens.word_frequencies(F.col("text"))))
 
 
 WORD_TOKENS_SQL = """

@@ -664,3 +664,15 @@ def test_stream_refresh_leaderboards_brute_force(spark):
     assert list(streamed) == [end]
     counts = Counter(t[1:] for _, ts, t in arrival_tokens_py(folder) if end - timedelta(hours=12) <= ts < end)
     assert streamed[end] == leaders(counts.items())
+
+
+def test_words_are_counted_within_each_text(spark):
+    folder = tempfile.mkdtemp(prefix="words-")
+    texts = ["b a B's b", "b a B's b", "a", "", "\u00e9 !", None, "x " * 3000 + "y"]
+    spark.createDataFrame([(text,) for text in texts], "text string").write.parquet(f"{folder}/posts.parquet")
+    found = posts.word_tokens(spark, folder)
+    assert sorted((r.text, r.word, r.n) for r in found.collect()) == sorted(
+        (text, word, n) for text in set(texts) - {None}
+        for word, n in Counter(re.findall("[a-z0-9']+", text.lower())).items())
+    # the distinct texts are the only rows that are grouped: no copy of a text is held for each of its words
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
