@@ -21,6 +21,11 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
+def ensure_text(spark: SparkSession, path: str) -> None:
+    """Create an empty text at ``path`` unless there is one (so it can be read before the first batch)."""
+    spark.createDataFrame([], "value string").write.mode("ignore").text(path)
+
+
 def write_batch(partial: DataFrame, batch_id: int, path: str, partition_cols=()) -> None:
     """Write one batch's partial aggregate into its own ``batch_id`` partitions, replacing them.
 

@@ -12,7 +12,7 @@ from postlens.sources.text_lines import LINE_FEED, block_columns
 
 def arrival_stream(spark: SparkSession, folder: str, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``post_arrivals`` in ``folder`` as a stream, be it one Parquet file or a folder of part files.
+    """The table ``post_arrivals`` in ``folder`` as a stream, be it one Parquet file or a folder of part files at any depth.
 
     With ``glob``, the files with such names that land in ``folder`` instead.
     That may itself be a pattern such as ``incoming/*`` when each delivery is a
@@ -24,7 +24,7 @@ def arrival_stream(spark: SparkSession, folder: str, glob: str | None = None,
     if glob:
         return reader.option("pathGlobFilter", glob).parquet(folder)
     # a stream's path must be a folder unless it is a pattern; this one matches the table's name alone
-    return reader.parquet(f"{folder.rstrip('/')}/post_arrivals[.]parquet")
+    return reader.option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/post_arrivals[.]parquet")
 
 
 def capture_file_stream(spark: SparkSession, root: str, glob: str = "*.json",

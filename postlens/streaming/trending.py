@@ -217,6 +217,8 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
         partials.ensure_table(spark, f"{root}/current", RANKED)
     if history:
         partials.ensure_table(spark, history_path, HISTORY)
+    for dest in destinations:
+        partials.ensure_text(spark, dest)
     progress = {"latest": latest_pane_us(spark, panes_path)}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

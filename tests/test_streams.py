@@ -5,6 +5,7 @@ All arrivals below are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import re
 import string
 import tempfile
@@ -246,3 +247,24 @@ def test_refresh_leaderboards_read_a_table_of_part_files(spark):
     boards = stream_trending.stream_refresh_leaderboards(spark, arrivals_in_parts(spark)).collect()
     assert len(boards) == 26 and {r.refresh_end for r in boards} == {datetime(2024, 1, 1, 12, 30)}
     assert {r.letter: (r.hits, r.tags) for r in boards if r.hits} == {"C": (1, ["c"])}
+
+
+def no_arrivals():
+    """A folder whose ``post_arrivals`` table has no files yet."""
+    base = tempfile.mkdtemp(prefix="none-")
+    os.mkdir(f"{base}/post_arrivals.parquet")
+    return base
+
+
+def test_snapshot_is_empty_before_the_first_arrival(spark):
+    root = tempfile.mkdtemp(prefix="snapshot-")
+    assert stream_trending.latest_snapshot_publish(spark, no_arrivals(), root).collect() == []
+    assert [spark.read.text(f"{root}/snapshot/{name}").count() for name in ("primary", "local")] == [0, 0]
+
+
+def test_snapshot_is_published_from_part_files_in_folders_by_date(spark):
+    base = tempfile.mkdtemp(prefix="dated-")
+    rows = spark.createDataFrame([row for rows in DELIVERIES for row in arrivals(rows)], POST_ARRIVALS)
+    rows.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{base}/post_arrivals.parquet")
+    lines = stream_trending.latest_snapshot_publish(spark, base).collect()
+    assert [(r.line_no, r.line) for r in lines] == [(1, "(#c,1)")]
