@@ -39,6 +39,7 @@ def publish_half_days(spark: SparkSession, panes_path: str, text_path: str, labe
 def start_half_day_publishing(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the text of every half day under ``root/text`` current with an arrivals stream."""
     partials.ensure_table(stream.sparkSession, f"{root}/panes", PANES)
+    partials.ensure_text(stream.sparkSession, f"{root}/text")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -52,8 +53,10 @@ def start_half_day_publishing(stream: DataFrame, root: str, trigger: dict | None
 
 def read_half_days(spark: SparkSession, root: str) -> DataFrame:
     """``(line_id, snapshot_name, value)``: the published lines as a reader finds them, ending at LF, CR or CRLF."""
-    text = spark.read.schema("value string, snapshot_label string").text(f"{root}/text")
-    return text.select(F.monotonically_increasing_id().alias("line_id"), F.col("snapshot_label").alias("snapshot_name"), "value")
+    # the label is taken from the path, as a text without half days has no such partition column
+    text = spark.read.option("recursiveFileLookup", "true").text(f"{root}/text")
+    label = F.regexp_extract("_metadata.file_path", "/snapshot_label=([^/]+)/[^/]+$", 1)
+    return text.select(F.monotonically_increasing_id().alias("line_id"), label.alias("snapshot_name"), "value")
 
 
 def published_text_leaderboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

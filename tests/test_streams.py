@@ -268,3 +268,10 @@ def test_snapshot_is_published_from_part_files_in_folders_by_date(spark):
     rows.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{base}/post_arrivals.parquet")
     lines = stream_trending.latest_snapshot_publish(spark, base).collect()
     assert [(r.line_no, r.line) for r in lines] == [(1, "(#c,1)")]
+
+
+def test_posts_without_tags_give_no_half_day_leaderboards(spark):
+    base = tempfile.mkdtemp(prefix="plain-")
+    spark.createDataFrame(arrivals([(0, datetime(2024, 1, 1), "no tags")]), POST_ARRIVALS).write.parquet(f"{base}/post_arrivals.parquet")
+    assert half_days.published_text_leaderboard(spark, base).collect() == []
+    assert half_days.published_text_leaderboard(spark, no_arrivals()).collect() == []
