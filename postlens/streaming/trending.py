@@ -45,6 +45,12 @@ RANKED = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("rank", T.IntegerType()),
 ])
+LEADERBOARDS = T.StructType([
+    T.StructField("refresh_end", T.TimestampType()),
+    T.StructField("letter", T.StringType()),
+    T.StructField("hits", T.LongType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+])
 REFRESH = {"processingTime": "10 minutes"}
 DRAIN = {"availableNow": True}
 #: How far the stream must be past a window's end before its counts are first appended.
@@ -190,7 +196,7 @@ def window_history(spark: SparkSession, root: str) -> DataFrame:
 def refresh_leaderboard(spark: SparkSession, panes_path: str, end_us: int | None) -> DataFrame:
     """``(refresh_end, letter, hits, tags)``: the A-Z leaderboard of the list as of ``end_us``."""
     if end_us is None:
-        return spark.createDataFrame([], "refresh_end timestamp, letter string, hits bigint, tags array<string>")
+        return spark.createDataFrame([], LEADERBOARDS)
     listed = trending_at(spark, panes_path, end_us).where(F.col("tag").rlike("^#[A-Za-z]"))
     counts = listed.select(_micros(end_us).alias("refresh_end"), F.substring("tag", 2, 1 << 30).alias("tag"), "n")
     groups = spark.range(1).select(_micros(end_us).alias("refresh_end"))
@@ -217,6 +223,8 @@ def start_trending_stream(stream: DataFrame, root: str, destinations=(), history
         partials.ensure_table(spark, f"{root}/current", RANKED)
     if history:
         partials.ensure_table(spark, history_path, HISTORY)
+    if leaderboard:
+        partials.ensure_table(spark, f"{root}/leaderboards", LEADERBOARDS)
     for dest in destinations:
         partials.ensure_text(spark, dest)
     progress = {"latest": latest_pane_us(spark, panes_path)}
@@ -342,7 +350,6 @@ def stream_refresh_leaderboards(spark: SparkSession, folder: str, root: str | No
     root = root or run_dir(spark, "refresh_leaderboards")
     run_to_end(start_trending_stream(arrival_stream(spark, folder), root, leaderboard=True, current_list=False,
                                      trigger=DRAIN))
-    schema = "refresh_end timestamp, letter string, hits bigint, tags array<string>, batch_id bigint"
     last = F.max("batch_id").over(Window.partitionBy("refresh_end", "letter"))
-    return (spark.read.schema(schema).parquet(f"{root}/leaderboards").withColumn("last", last)
+    return (partials.read_batches(spark, f"{root}/leaderboards", LEADERBOARDS).withColumn("last", last)
             .where("batch_id = last").drop("batch_id", "last"))

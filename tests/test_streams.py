@@ -275,3 +275,7 @@ def test_posts_without_tags_give_no_half_day_leaderboards(spark):
     spark.createDataFrame(arrivals([(0, datetime(2024, 1, 1), "no tags")]), POST_ARRIVALS).write.parquet(f"{base}/post_arrivals.parquet")
     assert half_days.published_text_leaderboard(spark, base).collect() == []
     assert half_days.published_text_leaderboard(spark, no_arrivals()).collect() == []
+
+
+def test_there_are_no_refresh_leaderboards_before_the_first_arrival(spark):
+    assert stream_trending.stream_refresh_leaderboards(spark, no_arrivals()).collect() == []
