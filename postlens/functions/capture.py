@@ -30,7 +30,7 @@ def is_object(value: Column) -> Column:
     (``{"a":1} junk`` or a second object) is caught by reading the line as the
     only element of an array, and a stray bracket by the last character.
     """
-    ends_as_object = F.regexp_replace(value, r"[ \t\n\r]+$", "").endswith("}")
+    ends_as_object = value.endswith("}") | value.rlike(r"\}[ \t\n\r]+\z")
     alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     return F.coalesce(ends_as_object & alone, F.lit(False))
 

@@ -559,6 +559,16 @@ def test_only_one_whole_object_counts_as_an_object(spark):
     assert df.where(capture.is_object(F.col("value")) != F.col("expected")).collect() == []
 
 
+def test_the_end_of_a_line_is_checked_without_rewriting_it(spark):
+    # made up lines: only blanks, tabs and line ends may follow the object
+    lines = [('{"id":1}', True), ('{"id":1}\n', True), ('{"id":1} \r\n\t ', True), ('{"id":1}\u0085', False), ('{"id":1}\n\u2028', False),
+             ('{"id":1}\x0b', False), ('{"id":1}]', False), ('{"a":"} "} ', True), ("}", False), (" \n", False), (None, False)]
+    df = spark.createDataFrame(lines, "value string, expected boolean")
+    assert df.where(capture.is_object(F.col("value")) != F.col("expected")).collect() == []
+    plan = df.where(capture.is_object(F.col("value")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     folder = data_folder(SMALL)
     base = tables.posts(spark, folder)
