op4_document_licenses: search a text once for each license keyword

Symptom: op4_document_licenses spent half of its CPU time on the few texts that mention a license at all, 3,456 of 51,282.
Evidence: a JVM profile of those texts shows the search for keywords on top. 337 rules share 70 keywords, and each rule searched for its own. Each rule also cut the text up at its matches when it had none.
Fix: the rules stand in groups by keyword, so a text is searched once for each keyword. A text is cut up only for rules that match.
Effect: at 0.6 GB of input CPU 1715 -> 796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 152 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 14735 -> 7166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 399 -> 206 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 209 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -32,6 +32,10 @@ WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c != " ")
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
+#: Where rules match a text.
+SPANS = "array<struct<start:int,end:int,tier:int,label:string>>"
+
+
 class Rule(NamedTuple):
     """Tier 0 is an identifier or link, 1 a name with version, 2 a name or grant, 3 a mere mention."""
 
@@ -155,6 +159,14 @@ def rules() -> list[Rule]:
     return sorted(rule._replace(pattern=with_runs(rule.pattern)) for rule in found)
 
 
+def by_keyword(found: list[Rule]) -> dict[str, list[Rule]]:
+    """The rules of each keyword, so that a text is searched for the keyword once."""
+    groups: dict[str, list[Rule]] = {}
+    for rule in found:
+        groups.setdefault(rule.keyword, []).append(rule)
+    return groups
+
+
 def stems(found: list[Rule]) -> list[str]:
     """The fewest strings of which a text must hold one to match any rule or phrase."""
     named = lambda rule: "licen[sc]e" in rule.pattern.replace("licen[sc]e)?", "")
@@ -186,7 +198,8 @@ def _spans(text: Column, rule: Column) -> Column:
     The places are gathered as text, since each step of an aggregate copies all
     that it has gathered, and text is copied fastest.
     """
-    return _once(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), lambda matches: _places(text, rule, matches))
+    return _once(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), lambda matches: F.when(
+        F.size(matches) > 0, _places(text, rule, matches)).otherwise(F.array().cast(SPANS)))
 
 
 def _places(text: Column, rule: Column, matches: Column) -> Column:
@@ -241,8 +254,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     findings.  Repeated rows stay; other columns are ignored.
     """
     known = rules()
-    table = F.array(*[F.struct(F.lit(r.tier).alias("tier"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(r.pattern).alias("pattern")) for r in known])
+    table = F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*[
+        F.struct(F.lit(r.tier).alias("tier"), F.lit(r.label).alias("label"), F.lit(r.pattern).alias("pattern"))
+        for r in group]).alias("rules")) for keyword, group in by_keyword(known).items()])
     gate = reduce(or_, [_has_stem(F.col("lower"), stem) for stem in stems(known)])
     blank = lambda word: F.when(word == "", 1).otherwise(0)
     n_words = F.size("words") - blank(F.get("words", F.lit(0))) - blank(F.element_at("words", -1))
@@ -254,7 +268,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     words = F.split(F.regexp_replace(F.col("text"), "^" + BREAK, ""), BREAK)
     places = F.array(*[F.struct(F.lit(label).alias("label"), _phrase_places(F.col("words"), phrase).alias("places"))
                        for phrase, label in PHRASES.items()])
-    active = _once(F.regexp_replace("spaced", "  +", " "), lambda text: F.filter(table, lambda rule: F.contains(text, rule["keyword"])))
+    held = _once(F.regexp_replace("spaced", "  +", " "), lambda text: F.filter(table, lambda group: F.contains(text, group["keyword"])))
+    active = F.flatten(F.transform(held, lambda group: group["rules"]))
     found = (marked.withColumn("words", words)
              .withColumn("phrases", F.when(F.col("text").isNotNull(), places))
              .withColumn("found", F.when(F.col("text").isNotNull(),

@@ -63,3 +63,19 @@ def test_detections_equal_plain_regular_expressions(spark, seed):
 def test_a_long_text_with_many_matches(spark):
     found = labels_of(spark, ["see the MIT License here " * 8000, None, ""])
     assert len(found[0].detections) == 8000 and not found[1].detections and found[2].n_words == 0
+
+
+def test_a_text_is_searched_once_for_each_keyword(spark):
+    known = licenses.rules()
+    groups = licenses.by_keyword(known)
+    assert sorted(rule for group in groups.values() for rule in group) == known and len(groups) < len(known) / 4
+    plan = licenses.scan(spark.createDataFrame([(0, "")], "doc_id long, text string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[general public,") == 1
+
+
+def test_texts_with_keywords_but_no_statement(spark):
+    texts = ["an example with access to an apache helicopter", "a licence", "nothing", "", None, "an example under MPL 2.0", "an example under MPL 2.0"]
+    found = labels_of(spark, texts)
+    assert [found[i].detections for i in range(5)] == [[], [], None, None, None]
+    assert [[d.label for d in found[i].detections] for i in (5, 6)] == [["mpl-2.0"]] * 2
+    assert [found[i].score for i in range(6)] == [0.0] * 5 + [0.9]
