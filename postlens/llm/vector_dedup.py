@@ -32,6 +32,10 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
+def vector_type(df: DataFrame) -> str:
+    return df.schema["vector"].dataType.simpleString()
+
+
 def in_cells(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add the nearest pivot and the distance to it."""
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +46,7 @@ def in_cells(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cosines.argmax(1).astype(np.int32)), pa.array(away)],
                                                  [*batch.schema.names, "cell", "away"])
 
-    return classes.mapInArrow(nearest, "id long, copies long, vector array<double>, cell int, away double")
+    return classes.mapInArrow(nearest, f"id long, copies long, vector {vector_type(classes)}, cell int, away double")
 
 
 def chunk_pairs(pivots: np.ndarray, cells: list, cosine: float) -> list[tuple[int, int, int, bool]]:
@@ -85,7 +89,9 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     Rows that share an id count each; a null id is linked with nothing.  An
     empty table gives no rows; other columns are ignored.
     """
-    every = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    every = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    if vector_type(every) != "array<float>":  # single precision is half the size, and exact in the double precision of the comparisons
+        every = every.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = is_finite("vector") & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()
     every = every.withColumn("key_a", F.when(usable, F.xxhash64("vector"))).withColumn(
         "key_b", F.when(usable, F.xxhash64(F.lit(1), "vector")))

@@ -108,6 +108,19 @@ def test_vectors_equal_all_pairs(spark):
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_single_precision_vectors_stay_so_and_group_as_their_doubles_do(spark):
+    random_ = np.random.default_rng(6)
+    centers = random_.normal(size=(5, 8))
+    vectors = [[float(x) for x in (centers[i % 5] + random_.normal(scale=0.1, size=8)).astype(np.float32)] for i in range(80)]
+    vectors += [vectors[3], [0.0, 1.0] * 4, [-0.0, 1.0] * 4, None, [], [0.0] * 8, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7]
+    single = spark.createDataFrame([*enumerate(vectors), (None, vectors[0]), (7, vectors[7])], "vec_id long, embedding array<float>")
+    found = [sorted(map(repr, vector_dedup.near_duplicate_vectors(df).collect()))
+             for df in (single, single.select("vec_id", single.embedding.cast("array<double>").alias("embedding")))]
+    assert found[0] == found[1] and len(found[0]) == len(vectors) + 2
+    classes = single.selectExpr("vec_id AS id", "1L AS copies", "embedding AS vector").limit(9)
+    assert vector_dedup.in_cells(classes, vector_dedup.unit(centers)).schema["vector"].dataType.simpleString() == "array<float>"
+
+
 @pytest.mark.parametrize("chunks", [1, 2])
 def test_vector_chains_hold_together_across_tiles(monkeypatch, chunks):
     monkeypatch.setattr(cover_tree, "TILE", 4)
